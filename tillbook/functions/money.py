@@ -1,108 +1,134 @@
-"""Exact money arithmetic on top of double columns.
+"""Exact sums of money on top of double columns.
 
 Summing doubles gives a result that depends on row order, so a balance of exactly 100 could earn
-interest in one run and not in the next. Decimals fix that but cannot hold NaN, the infinities or
-huge values, which a feed may carry. :class:`Money` therefore has two parts whose sum is the value:
-a decimal for ordinary amounts, and a double, nearly always 0, for everything else.
+interest in one run and not in the next. Wide decimals fix that, but they are slow and cannot hold
+the NaN and infinities that a feed may carry.
+
+:class:`Money` splits an amount into three whole numbers instead: its units, its millionths, and
+what is left in parts of 10^-15. Doubles add whole numbers without error up to 9 * 10^15, lose only
+their last digits beyond that, and carry NaN along by themselves.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, astuple, dataclass
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-# One amount is exact to 15 decimals below 10^13, which leaves a total room for 10^22.
-_AMOUNT_LIMIT = 1e13
-_AMOUNT = "decimal(28,15)"
-_TOTAL = "decimal(38,15)"
-# Operands are narrowed first, since Spark cuts the scale of a result that needs over 38 digits.
-_ADDEND = "decimal(37,15)"
-_MULTIPLICAND = "decimal(31,15)"
-_FACTOR = "decimal(23,20)"
+# Below this, an amount's millionths fit one double; from the second on, a double has no fraction.
+_SMALL = "1e9"
+_HUGE = "1e16"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Money:
-    """A money expression. ``alias`` stores it in a column and ``Money.col`` picks it up again."""
+    """A money expression, as the SQL of its three parts.
+
+    ``Money.of("amount").sum().double()`` is an exact ``sum(amount)``. To keep a value exact from
+    one step to the next, store it with :meth:`alias` and pick it up with :meth:`col`.
+    """
 
-    exact: Column
-    rest: Column
+    units: str
+    micros: str
+    femtos: str
 
     @classmethod
-    def of(cls, amount: Column | str) -> Money:
-        """The decimal number that a double prints as. Null counts as 0."""
-        value = F.col(amount) if isinstance(amount, str) else amount
-        fits = F.abs(value) < _AMOUNT_LIMIT
-        return cls(
-            F.when(fits, value).otherwise(0.0).cast(_AMOUNT), F.when(~fits, value).otherwise(0.0)
-        )
+    def of(cls, amount: str) -> Money:
+        """The decimal number that a double column or SQL expression prints as."""
+        value = f"({amount})"
+        units = f"rint({value})"
+        micros = f"rint(({value} - {units}) * 1e6)"
+        fraction = f"CAST({value} AS DECIMAL(31, 15)) - bigint({units})"
+        femtos = f"""CASE
+            WHEN abs({value}) < {_SMALL} AND rint({value} * 1e6) / 1e6 = {value} THEN 0d
+            WHEN abs({value}) >= {_HUGE} THEN 0d
+            ELSE bigint(({fraction}) * 1e15BD) - {micros} * 1e9
+        END"""
+        return cls(units, micros, femtos)
 
     @classmethod
-    def col(cls, stored: Column | str) -> Money:
-        """The money in a column made by :meth:`alias`."""
-        value = F.col(stored) if isinstance(stored, str) else stored
-        return cls(value["exact"], value["rest"])
+    def col(cls, name: str) -> Money:
+        """The money in a column made by :meth:`alias` or :meth:`sum_over`."""
+        return cls(f"{name}.units", f"{name}.micros", f"{name}.femtos")
+
+    def struct_sql(self) -> str:
+        """SQL for the struct in which the value is stored."""
+        fields = ", ".join(f"'{name}', {part}" for name, part in asdict(self).items())
+        return f"named_struct({fields})"
+
+    def rough_sql(self) -> str:
+        """SQL for a quick double whose sign is exact, though its last digit may not be."""
+        return f"((({self.units} * 1e6 + {self.micros}) * 1e9 + {self.femtos}) / 1e15)"
 
     def alias(self, name: str) -> Column:
-        """A named struct column that keeps the value exact between steps."""
-        return F.struct(self.exact.alias("exact"), self.rest.alias("rest")).alias(name)
+        """A named column that keeps the value exact."""
+        return F.expr(f"{self.struct_sql()} AS {name}")
 
     def double(self) -> Column:
         """The nearest double, as published in tables and reports."""
-        return self.exact.cast("double") + self.rest
-
-    def decimal(self) -> Column:
-        """The value as one decimal; null if it is not finite or beyond 10^22."""
-        return self.exact.cast(_ADDEND) + self.rest.try_cast(_ADDEND)
-
-    def widened(self) -> Money:
-        """The same value in the type of a total, as the accumulator of a fold needs it."""
-        return Money(self.exact.cast(_TOTAL), self.rest)
-
-    def sum(self, over: WindowSpec | None = None) -> Money:
-        """The total of a group, or of a window frame. The total of nothing is 0."""
-        exact, rest = F.sum(self.exact), F.sum(self.rest)
-        if over is not None:
-            exact, rest = exact.over(over), rest.over(over)
-        zero = F.lit(0)
-        return Money(F.coalesce(exact, zero), F.coalesce(rest, zero))
-
-    def where(self, condition: Column) -> Money:
-        """The value where ``condition`` holds, else 0."""
-        return Money(
-            F.when(condition, self.exact).otherwise(0), F.when(condition, self.rest).otherwise(0)
+        units, micros, femtos = astuple(self)
+        return F.expr(
+            f"""CASE
+                WHEN abs({units}) < {_SMALL} AND {femtos} = 0 THEN ({units} * 1e6 + {micros}) / 1e6
+                WHEN abs({units}) >= {_HUGE} THEN {units}
+                ELSE double(
+                    bigint({units}) + bigint({micros}) * 1e-6BD
+                    + CAST({femtos} AS DECIMAL(21)) * 1e-15BD
+                )
+            END"""
         )
 
-    def times(self, factor: Column | float) -> Money:
-        """The product, exact to 18 decimals for factors below 1000 and otherwise a double."""
-        factor = F.lit(factor)
-        product = self.exact.try_cast(_MULTIPLICAND) * factor.try_cast(_FACTOR)
-        inexact = F.when(product.isNull(), self.double()).otherwise(self.rest)
-        return Money(F.coalesce(product, F.lit(0)), inexact * factor)
+    def sum(self) -> Money:
+        """Aggregate: the total of a group, 0 if it has no value."""
+        return Money(*(f"sum({part})" for part in astuple(self))).or_zero()
 
-    def is_negative(self) -> Column:
-        """Whether the value is below 0, sparing the conversion to double where it can."""
-        return F.when(self.rest == 0, self.exact < 0).otherwise(self.double() < 0)
+    def sum_over(self, frame: WindowSpec) -> Column:
+        """The total of a window frame (null if it is empty), to be picked up with :meth:`col`."""
+        fields = []
+        for name, part in asdict(self).items():
+            fields += [F.lit(name), F.expr(f"sum({part})").over(frame)]
+        return F.named_struct(*fields)
+
+    def or_zero(self) -> Money:
+        """The value, or 0 if it is null."""
+        return Money(*(f"coalesce({part}, 0d)" for part in astuple(self)))
+
+    def where(self, condition: str) -> Money:
+        """The value where a SQL ``condition`` holds, else 0."""
+        return Money(*(f"if({condition}, {part}, 0d)" for part in astuple(self)))
+
+    def times(self, count: str) -> Money:
+        """The value taken a whole number of times."""
+        return Money(*(f"({part} * ({count}))" for part in astuple(self)))
 
     def __add__(self, other: Money) -> Money:
-        return Money(self.exact.cast(_ADDEND) + other.exact.cast(_ADDEND), self.rest + other.rest)
+        return self._combine("+", other)
 
     def __sub__(self, other: Money) -> Money:
-        return Money(self.exact.cast(_ADDEND) - other.exact.cast(_ADDEND), self.rest - other.rest)
+        return self._combine("-", other)
 
-    def __divmod__(self, price: Money) -> tuple[Column, Money]:
-        """How many whole times a positive ``price`` fits, and what is then left."""
-        both_exact = (self.rest == 0) & (price.rest == 0)
-        count = F.when(both_exact, F.call_function("div", self.exact, price.exact)).otherwise(
-            F.floor(self.double() / price.double())
-        )
-        rough_left = Money.of(self.double() % price.double())
-        left = Money(
-            F.when(count == 0, self.exact)
-            .when(both_exact, self.exact % price.exact)
-            .otherwise(rough_left.exact),
-            F.when((count == 0) | both_exact, self.rest).otherwise(rough_left.rest),
-        )
-        return count, left
+    def _combine(self, operator: str, other: Money) -> Money:
+        pairs = zip(astuple(self), astuple(other), strict=True)
+        return Money(*(f"({left} {operator} {right})" for left, right in pairs))
+
+
+ZERO = Money("0d", "0d", "0d")
+
+
+def with_total(rows: DataFrame, name: str, money: Money, frame: WindowSpec) -> DataFrame:
+    """Add the column ``name``: the exact total of ``money`` over a window frame, as a double."""
+    return rows.withColumn(name, money.sum_over(frame)).withColumn(name, Money.col(name).double())
+
+
+def decimal_product(amount: str, factor: str) -> Column:
+    """The product of two double columns, exact to 18 decimals; null unless it is below 10^20.
+
+    It is for the few places where the last digit of a double product could decide something.
+    """
+    return F.expr(
+        f"""coalesce(
+            try_cast({amount} AS DECIMAL(31, 15)) * try_cast({factor} AS DECIMAL(23, 20)),
+            try_cast({amount} * {factor} AS DECIMAL(38, 18))
+        )"""
+    )

@@ -1,54 +1,68 @@
-"""Strict readers for times, dates and numbers. Unreadable values become null.
+"""Readers for columns of times, dates and numbers, however stored. Unreadable values become null.
 
 Spark's casts accept more than a ledger should (``1d`` and ``0x1p3`` as numbers, a bare time of day
-as today), so a pattern vets the text first. Results depend on neither the session's time zone nor
-its ANSI setting.
+as today), so a cheap test vets the text first. Results depend on neither the session's time zone
+nor its ANSI setting.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, FloatType, NumericType, TimestampNTZType, TimestampType
 
 from tillbook.functions import utc
 
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_DATE_PATTERN = rf"^{_DATE}\z"
-_UTC_PATTERN = rf"^{_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?Z?)?)?\z"
-_OFFSET_PATTERN = rf"^{_DATE}[ T]\d\d:\d\d:\d\d(?:\.\d+)?[+-]\d\d(?::?\d\d)?\z"
-_NUMBER_PATTERN = r"^[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)\z"
-
-
-def read_instant(field: StructField) -> Column:
-    """Read a column of ISO dates with optional time and offset. No offset means UTC."""
-    if isinstance(field.dataType, TimestampType):
-        return F.col(field.name)
-    text = _trimmed(field)
-    since_epoch = f"try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
-    return F.expr(
-        f"""CASE
-            WHEN {text} RLIKE r'{_UTC_PATTERN}'
-                THEN timestamp_micros(({since_epoch}) DIV INTERVAL 1 MICROSECOND)
-            WHEN {text} RLIKE r'{_OFFSET_PATTERN}'
-                THEN try_cast({text} AS TIMESTAMP_LTZ)
-        END"""
-    )
-
-
-def read_date(field: StructField) -> Column:
-    """Read a column of real dates written exactly ``yyyy-MM-dd``. Timestamps give the UTC date."""
-    if isinstance(field.dataType, TimestampType | TimestampNTZType):
-        return utc.date_of(read_instant(field))
-    text = f"CAST(`{field.name}` AS STRING)"
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
+_DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+# The characters of a number; the cast checks their order. Java matches a plain list fastest.
+_NUMBER_PATTERN = r"^[-+.0123456789eE]+\z"
+_NON_FINITE_WORDS = "'NaN', '+NaN', '-NaN', 'Infinity', '+Infinity', '-Infinity'"
+
+
+def read_instant(rows: DataFrame, column: str) -> Column:
+    """Read ISO dates with optional time and zone, or epoch seconds. No zone means UTC."""
+    stored = _stored_type(rows, column)
+    if isinstance(stored, TimestampType | NumericType):
+        return F.expr(f"try_cast(`{column}` AS TIMESTAMP_LTZ)")
+    if isinstance(stored, TimestampNTZType):
+        return F.expr(_as_utc(f"`{column}`"))
+    text = _trimmed(column)
+    instant = f"try_cast({text} AS TIMESTAMP_LTZ)"
+    if rows.sparkSession.conf.get("spark.sql.session.timeZone") not in _UTC_NAMES:
+        has_zone = f"right({text}, 1) > '9' OR contains({text}, '+') OR locate('-', {text}, 11) > 0"
+        local_time = f"try_cast({text} AS TIMESTAMP_NTZ)"
+        instant = f"if({has_zone}, {instant}, {_as_utc(local_time)})"
+    is_dated = f"{text} >= '0001' AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    ends_properly = f"right({text}, 1) >= '0'"
+    return F.expr(f"CASE WHEN {is_dated} AND {ends_properly} THEN {instant} END")
+
+
+def read_date(rows: DataFrame, column: str) -> Column:
+    """Read real dates written exactly ``yyyy-MM-dd``. Timestamps give their UTC date."""
+    if isinstance(_stored_type(rows, column), TimestampType | TimestampNTZType):
+        return utc.date_of(read_instant(rows, column))
+    text = f"CAST(`{column}` AS STRING)"
     return F.expr(f"CASE WHEN {text} RLIKE r'{_DATE_PATTERN}' THEN try_cast({text} AS DATE) END")
 
 
-def read_number(field: StructField) -> Column:
-    """Read a column of decimal numbers with optional sign and exponent, or NaN or Infinity."""
-    if isinstance(field.dataType, DoubleType):
-        return F.col(field.name)
-    text = _trimmed(field)
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER_PATTERN}' THEN CAST({text} AS DOUBLE) END")
+def read_number(rows: DataFrame, column: str) -> Column:
+    """Read decimal numbers with optional sign and exponent, or NaN or Infinity."""
+    stored = _stored_type(rows, column)
+    # A float goes by way of its text, or 0.1 would become 0.10000000149.
+    if isinstance(stored, NumericType) and not isinstance(stored, FloatType):
+        return F.expr(f"CAST(`{column}` AS DOUBLE)")
+    text = _trimmed(column)
+    is_number = f"{text} RLIKE r'{_NUMBER_PATTERN}' OR {text} IN ({_NON_FINITE_WORDS})"
+    return F.expr(f"CASE WHEN {is_number} THEN try_cast({text} AS DOUBLE) END")
+
+
+def _stored_type(rows: DataFrame, column: str) -> DataType:
+    return {field.name.lower(): field.dataType for field in rows.schema}[column.lower()]
+
+
+def _trimmed(column: str) -> str:
+    return f"trim(CAST(`{column}` AS STRING))"
 
 
-def _trimmed(field: StructField) -> str:
-    return f"trim(CAST(`{field.name}` AS STRING))"
+def _as_utc(local_time: str) -> str:
+    since_epoch = f"({local_time} - TIMESTAMP_NTZ '1970-01-01')"
+    return f"timestamp_micros({since_epoch} DIV INTERVAL 1 MICROSECOND)"

@@ -6,8 +6,8 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import Money
 from tillbook.functions.nonfinite import is_finite
-from tillbook.operators.interest import day_interest
 from tillbook.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -21,10 +21,14 @@ def forecast_cost(
     ``actual_cost`` is what ``payouts`` holds for the date, 0 if nothing. Payouts that are not
     finite are not learned from. The fit runs on one row per date.
     """
-    cost = day_interest()
-    bills = payouts.groupBy("date").agg(
-        cost.sum().double().alias("cost"),
-        cost.where(is_finite("interest_amount")).sum().double().alias("finite_cost"),
+    cost = Money.of("interest_amount")
+    bills = (
+        payouts.withColumn("finite", is_finite("interest_amount"))
+        .groupBy("date")
+        .agg(
+            cost.sum().double().alias("cost"),
+            cost.where("finite").sum().double().alias("finite_cost"),
+        )
     )
     day = F.col("id").cast("int")
     calendar = payouts.sparkSession.range(-7 * training_weeks, days).select(

@@ -19,7 +19,7 @@ def segment_wallets(feed: DataFrame, segments: int = 4, seed: int = 0) -> DataFr
         .groupBy("user_id")
         .agg(
             F.count_distinct("event_date").alias("active_days"),
-            (Money.of(F.abs("amount")).sum().double() / rows).alias("mean_amount"),
+            (Money.of("abs(amount)").sum().double() / rows).alias("mean_amount"),
             (F.count_if(is_outflow()) / rows).alias("outflow_share"),
         ),
         "wallet-usage",

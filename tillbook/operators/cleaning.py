@@ -1,6 +1,6 @@
 """Turn raw change rows into the typed feed that every other job starts from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingColumnsError
@@ -20,6 +20,8 @@ RAW_COLUMNS = (
 )
 FEED_COLUMNS = (*RAW_COLUMNS, "event_date")
 
+_IS_CLEAN = "user_id IS NOT NULL AND time_read IS NOT NULL AND amount_read IS NOT NULL"
+
 
 def require_feed_columns(raw: DataFrame, source: str = "the feed") -> None:
     """Raise :class:`MissingColumnsError` unless all eight feed columns are present."""
@@ -32,30 +34,29 @@ def require_feed_columns(raw: DataFrame, source: str = "the feed") -> None:
 def with_readings(raw: DataFrame) -> DataFrame:
     """The eight columns as stored, plus ``time_read``, ``amount_read`` and ``event_date``.
 
-    The added columns are null where the stored value is unreadable.
+    These are null where the stored value is unreadable. ``is_clean`` tells whether the row has a
+    user, a time and an amount.
     """
     require_feed_columns(raw)
-    stored = raw.select(*RAW_COLUMNS)
-    readings = F.struct(
-        read_instant(stored.schema["event_time"]).alias("time_read"),
-        read_number(stored.schema["amount"]).alias("amount_read"),
-    )
-    # Catalyst copies a projected expression into every filter on it, which would parse each value
-    # twice. It does not look through a generator, so this one-row generator halves the work.
-    return stored.select("*", F.inline(F.array(readings))).withColumn(
-        "event_date", utc.date_of("time_read")
+    readings = [
+        read_instant(raw, "event_time").alias("time_read"),
+        read_number(raw, "amount").alias("amount_read"),
+    ]
+    if not {("event_time", "timestamp"), ("amount", "double")} <= set(raw.dtypes):
+        # Catalyst copies a projected expression into every filter on it, which would parse each
+        # value twice. It does not look through a generator, so this one-row one halves the work.
+        readings = [F.inline(F.array(F.struct(*readings)))]
+    return (
+        raw.selectExpr(*RAW_COLUMNS)
+        .select("*", *readings)
+        .withColumns({"event_date": utc.date_of("time_read"), "is_clean": F.expr(_IS_CLEAN)})
     )
 
 
-def is_clean() -> Column:
-    """Whether a row of :func:`with_readings` has a user, a time and an amount."""
-    return F.isnotnull("user_id") & F.isnotnull("time_read") & F.isnotnull("amount_read")
-
-
 def as_feed(readings: DataFrame) -> DataFrame:
     """Project rows of :func:`with_readings` to the nine typed feed columns."""
-    typed = {"event_time": F.col("time_read"), "amount": F.col("amount_read")}
-    return readings.withColumns(typed).select(*FEED_COLUMNS)
+    typed = {"event_time": "time_read AS event_time", "amount": "amount_read AS amount"}
+    return readings.selectExpr(*(typed.get(name, name) for name in FEED_COLUMNS))
 
 
 def clean_feed(raw: DataFrame) -> DataFrame:
@@ -64,4 +65,4 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     Everything else stays as it is: repeats, updates and deletes are ordinary rows. Works on
     streams too.
     """
-    return as_feed(with_readings(raw).where(is_clean()))
+    return as_feed(with_readings(raw).where("is_clean"))

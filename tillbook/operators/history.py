@@ -4,11 +4,13 @@ The feed is summed per user and day before any window runs. A wallet that holds
 therefore reaches the window as one row per day, like any other.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
-from tillbook.operators.calendar import fill_dates, last_date
+from tillbook.functions.money import Money, with_total
+from tillbook.operators.calendar import fill_dates, latest
 from tillbook.terms import OUTFLOW_TYPES, STANDARD_TERMS, InterestTerms
 
 HISTORY_KEY = ["user_id", "date"]
@@ -26,6 +28,11 @@ def user_days_so_far() -> WindowSpec:
     return user_days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def user_days_before() -> WindowSpec:
+    """A user's rows before the current one."""
+    return user_days().rowsBetween(Window.unboundedPreceding, -1)
+
+
 def is_outflow() -> Column:
     """Whether a feed row moves money out; null if it has no type."""
     return F.col("transaction_type").isin(*OUTFLOW_TYPES)
@@ -33,33 +40,31 @@ def is_outflow() -> Column:
 
 def has_movement() -> Column:
     """Aggregate: whether a group of feed rows holds an outflow."""
-    return (F.count_if(is_outflow()) > 0).alias("has_movement")
+    return F.coalesce(F.bool_or(is_outflow()), F.lit(False)).alias("has_movement")
 
 
 def per_user_day(feed: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per user and active day, with the given aggregates of its feed rows."""
-    date = F.col("event_date").cast("date").alias("date")
-    return feed.groupBy("user_id", date).agg(*aggregates)
+    return feed.groupBy("user_id", F.expr("date(event_date) AS date")).agg(*aggregates)
 
 
 def daily_changes(feed: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each active day's exact net ``change`` (as :class:`Money`), plus any further aggregates."""
-    return per_user_day(feed, Money.of("amount").sum().alias("change"), *aggregates)
+    """Each active day's net ``change`` (as :class:`Money`), plus any further aggregates.
 
+    The rows come partitioned by user, ready for any number of windows over their days.
+    """
+    change = Money.of("amount").sum().alias("change")
+    return per_user_day(feed, change, *aggregates).repartition("user_id")
 
-def wallet_days(feed: DataFrame, *aggregates: Column) -> DataFrame:
-    """:func:`daily_changes` with the closing ``exact_balance`` and its double, ``balance``."""
-    closing = Money.col("change").sum(over=user_days_so_far())
-    return (
-        daily_changes(feed, *aggregates)
-        .select("*", closing.alias("exact_balance"))
-        .withColumn("balance", Money.col("exact_balance").double())
-    )
+
+def with_balance(changes: DataFrame) -> DataFrame:
+    """Add the closing ``balance`` to :func:`daily_changes`."""
+    return with_total(changes, "balance", Money.col("change"), user_days_so_far())
 
 
 def wallet_history(feed: DataFrame) -> DataFrame:
     """Each user's closing balance on every active day. The sign comes from the amounts alone."""
-    return wallet_days(feed).select(*HISTORY_COLUMNS)
+    return with_balance(daily_changes(feed)).select(*HISTORY_COLUMNS)
 
 
 def net_change_per_day(feed: DataFrame) -> DataFrame:
@@ -78,11 +83,26 @@ def with_previous_movement(days: DataFrame) -> DataFrame:
 
 
 def flagged_days(feed: DataFrame, *aggregates: Column) -> DataFrame:
-    """:func:`wallet_days` with ``has_movement`` and ``prev_movement``.
+    """:func:`daily_changes` with ``balance``, ``has_movement`` and ``prev_movement``.
 
     Balance and movement share one aggregation and one window, so nothing is joined.
     """
-    return with_previous_movement(wallet_days(feed, has_movement(), *aggregates))
+    return with_balance(with_previous_movement(daily_changes(feed, has_movement(), *aggregates)))
+
+
+def flagged_days_from(feed: DataFrame, first: datetime.date) -> DataFrame:
+    """The :func:`flagged_days` dated ``first`` or later.
+
+    All of a user's earlier rows are summed as one day, so the shuffle does not grow with the past.
+    """
+    eve = F.date_sub(F.lit(first), 1)
+    rows = feed.withColumns(
+        {"booked_on": F.col("event_date"), "event_date": F.greatest("event_date", eve)}
+    )
+    last_outflow = F.max(F.when(is_outflow(), F.col("booked_on")))
+    ends_with_outflow = last_outflow.eqNullSafe(F.max("booked_on")).alias("has_movement")
+    days = with_balance(with_previous_movement(daily_changes(rows, ends_with_outflow)))
+    return days.where(F.col("date") >= first).select(*FLAGGED_COLUMNS)
 
 
 def flag_history(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -100,14 +120,16 @@ def flag_history(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 def balance_every_day(feed: DataFrame) -> DataFrame:
     """A balance for every calendar day from a user's first active day to the end of the feed."""
-    days = fill_dates(wallet_history(feed), "user_id", through=last_date(feed))
+    changes = daily_changes(feed)
+    days = fill_dates(with_balance(changes), "user_id", through=latest(changes))
     return days.select(*HISTORY_COLUMNS, (~F.col("carried")).alias("active"))
 
 
 def holds_until_tomorrow() -> Column:
     """Window expression: whether the next calendar day is idle or closes at the same balance."""
-    active_tomorrow = F.lead("date").over(user_days()).eqNullSafe(F.date_add("date", 1))
-    return ~active_tomorrow | (F.lead("balance").over(user_days()) == F.col("balance"))
+    days = user_days()
+    active_tomorrow = F.lead("date").over(days).eqNullSafe(F.date_add("date", 1))
+    return ~active_tomorrow | (F.lead("balance").over(days) == F.col("balance"))
 
 
 def stable_balances(history: DataFrame, terms: InterestTerms = STANDARD_TERMS) -> DataFrame:
@@ -127,6 +149,8 @@ def add_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """
     flagged = "has_movement" in history.columns
     users = changes.select("user_id").distinct()
+    stored = F.last("balance", ignorenulls=True).over(user_days_so_far())
+    added = Money.col("change").sum_over(user_days_so_far())
     days = (
         history.join(users, "user_id", "left_semi")
         .unionByName(changes, allowMissingColumns=True)
@@ -137,10 +161,9 @@ def add_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
             Money.col("change").sum().alias("change"),
             *([F.max("has_movement").alias("has_movement")] if flagged else []),
         )
+        .withColumns({"stored": F.coalesce(stored, F.lit(0.0)), "added": added})
+        .withColumn("balance", (Money.of("stored") + Money.col("added")).double())
     )
-    before = Money.of(F.last("balance", ignorenulls=True).over(user_days_so_far()))
-    added = Money.col("change").sum(over=user_days_so_far())
-    days = days.withColumn("balance", (before + added).double())
     if flagged:
         days = with_previous_movement(days)
     return days.select(*history.columns).unionByName(history.join(users, "user_id", "left_anti"))

@@ -8,7 +8,6 @@ enter balances.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
 from tillbook.operators.history import FLAGGED_COLUMNS, HISTORY_COLUMNS
 from tillbook.operators.rates import with_daily_rate
 from tillbook.terms import STANDARD_TERMS, InterestTerms
@@ -33,15 +32,10 @@ def qualifies(
     return is_unmoved(prev_movement) & above_minimum(terms, balance)
 
 
-def day_interest(balance: str = "balance") -> Money:
-    """A balance times ``daily_rate``, unrounded."""
-    return Money.of(balance).times(F.col("daily_rate"))
-
-
 def with_interest(balances: DataFrame, rates: DataFrame | None, terms: InterestTerms) -> DataFrame:
     """Add ``daily_rate``, ``used_default`` and the ``interest_amount`` that ``balance`` earns."""
     rated = with_daily_rate(balances, rates, terms)
-    return rated.withColumn("interest_amount", day_interest().double())
+    return rated.withColumn("interest_amount", F.expr("balance * daily_rate"))
 
 
 def payouts(
@@ -55,6 +49,12 @@ def payouts(
     return paid.select(*HISTORY_COLUMNS, "daily_rate", "used_default", "interest_amount")
 
 
+def with_payout(days: DataFrame, rates: DataFrame | None, terms: InterestTerms) -> DataFrame:
+    """Add ``interest_amount`` to all flagged ``days``; it is null on those that do not pay."""
+    paid = F.when(qualifies(terms), F.col("interest_amount"))
+    return with_interest(days, rates, terms).withColumn("interest_amount", paid)
+
+
 def explain_qualification(days: DataFrame, terms: InterestTerms = STANDARD_TERMS) -> DataFrame:
     """Every flagged day with the steps that lead to paying it or not."""
     return days.select(

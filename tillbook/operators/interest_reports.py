@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
-from tillbook.operators.cleaning import as_feed, is_clean, with_readings
+from tillbook.functions.money import Money, decimal_product, with_total
+from tillbook.operators.cleaning import as_feed, with_readings
 from tillbook.operators.history import flagged_days
-from tillbook.operators.interest import day_interest, qualifies
+from tillbook.operators.interest import qualifies, with_payout
 from tillbook.operators.rates import with_daily_rate
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
@@ -15,30 +15,32 @@ def run_metrics(
     raw: DataFrame, rates: DataFrame, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
     """The counts and totals of a ledger run as one row, from a single scan of the raw feed."""
-    # Rows that cleaning drops ride along as one day of a null user, just to be counted.
-    blanked = {name: F.when(is_clean(), F.col(name)) for name in ("user_id", "event_date")}
+    # Rows that cleaning drops ride along as one empty day of a null user, just to be counted.
+    blanked = {
+        name: F.when(F.col("is_clean"), F.col(name))
+        for name in ("user_id", "event_date", "amount_read")
+    }
     rows = as_feed(with_readings(raw).withColumns(blanked))
-    days = with_daily_rate(flagged_days(rows, F.count("*").alias("rows")), rates, terms)
-    clean = F.isnotnull("user_id")
-    pays = clean & qualifies(terms)
-    totals = days.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("raw_rows"),
-        F.coalesce(F.sum(F.when(clean, F.col("rows"))), F.lit(0)).alias("clean_rows"),
-        F.count_if(clean & F.isnull("prev_movement")).alias("users"),
-        F.count_if(clean).alias("history_rows"),
-        F.count_if(pays).alias("payout_rows"),
-        day_interest().where(pays).sum().alias("interest"),
-        Money.col("change").where(clean).sum().alias("amounts"),
+    days = with_payout(flagged_days(rows, F.count("*").alias("rows")), rates, terms)
+    interest = Money.of("interest_amount").where("clean").sum()
+    totals = days.withColumn("clean", F.isnotnull("user_id")).agg(
+        F.expr("coalesce(sum(rows), 0) AS raw_rows"),
+        F.expr("coalesce(sum(rows) FILTER (WHERE clean), 0) AS clean_rows"),
+        F.expr("count_if(clean AND prev_movement IS NULL) AS users"),
+        F.expr("count_if(clean) AS history_rows"),
+        F.expr("count_if(clean AND interest_amount IS NOT NULL) AS payout_rows"),
+        interest.alias("interest"),
+        Money.col("change").sum().alias("amounts"),
     )
     return totals.select(
         "raw_rows",
         "clean_rows",
-        (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
+        F.expr("raw_rows - clean_rows AS dropped_rows"),
         "users",
         "history_rows",
         rates.agg(F.count("*")).scalar().alias("rate_rows"),
         "payout_rows",
-        (F.col("clean_rows") + F.col("payout_rows")).alias("transaction_rows"),
+        F.expr("clean_rows + payout_rows AS transaction_rows"),
         Money.col("interest").double().alias("payout_total"),
         (Money.col("interest") + Money.col("amounts")).double().alias("transactions_total"),
     )
@@ -48,23 +50,20 @@ def daily_cost(
     days: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
     """The interest bill of each date with flagged ``days``, and of its month so far."""
-    pays = qualifies(terms)
-    dates = days.groupBy("date").agg(
-        F.count("*").alias("active_users"),
-        F.count_if(pays).alias("paid_users"),
-        Money.of("balance").where(pays).sum().alias("paid"),
+    dates = (
+        days.withColumn("pays", qualifies(terms))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if("pays").alias("paid_users"),
+            Money.of("balance").where("pays").sum().double().alias("paid_balance"),
+        )
     )
-    interest = Money.col("paid").times(F.col("daily_rate"))
-    month_so_far = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
-    return with_daily_rate(dates, rates, terms).select(
-        "date",
-        "active_users",
-        "paid_users",
-        Money.col("paid").double().alias("paid_balance"),
-        "daily_rate",
-        interest.double().alias("interest_total"),
-        interest.sum(over=month_so_far).double().alias("month_to_date"),
+    bills = with_daily_rate(dates, rates, terms).select(
+        *dates.columns, "daily_rate", F.expr("paid_balance * daily_rate AS interest_total")
     )
+    month_so_far = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
+    return with_total(bills, "month_to_date", Money.of("interest_total"), month_so_far)
 
 
 def top_earners(payouts: DataFrame, places: int = 10) -> DataFrame:
@@ -72,8 +71,12 @@ def top_earners(payouts: DataFrame, places: int = 10) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so no task ranks a whole month.
     """
+    # Exact products, so that the noise of doubles cannot break a tie.
+    exact = decimal_product("balance", "daily_rate")
+    total = F.when(F.count(exact) == F.count("*"), F.try_sum(exact).cast("double"))
     earned = payouts.groupBy("user_id", F.trunc("date", "month").alias("month")).agg(
-        day_interest().sum().double().alias("interest_total"), F.count("*").alias("paid_days")
+        F.coalesce(total, F.sum("interest_amount")).alias("interest_total"),
+        F.count("*").alias("paid_days"),
     )
     ranking = Window.partitionBy("month").orderBy(F.desc("interest_total"), "user_id")
     return (
@@ -89,7 +92,8 @@ def audit_sample(payouts: DataFrame, per_day: int = 20, seed: int = 0) -> DataFr
     Payouts are ranked by a hash of seed, date and user. As in :func:`top_earners`, only each
     task's best candidates are shuffled.
     """
-    lottery = Window.partitionBy("date").orderBy(F.xxhash64(F.lit(seed), "date", "user_id"), "user_id")
+    ticket = F.xxhash64(F.lit(seed), "date", "user_id")
+    lottery = Window.partitionBy("date").orderBy(ticket, "user_id")
     drawn = payouts.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_day)
     sizes = payouts.groupBy("date").agg(F.count("*").alias("day_payouts"))
     return drawn.join(sizes, "date").select(

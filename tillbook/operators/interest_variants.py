@@ -5,25 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
+from tillbook.functions.money import Money, decimal_product
 from tillbook.functions.nonfinite import is_finite
-from tillbook.operators.calendar import fill_dates, last_date
+from tillbook.operators.calendar import fill_dates, latest
 from tillbook.operators.history import (
     HISTORY_KEY,
+    daily_changes,
     flagged_days,
+    has_movement,
     holds_until_tomorrow,
     user_days,
     user_days_so_far,
+    with_balance,
 )
 from tillbook.operators.interest import (
     PAYOUT_COLUMNS,
     above_minimum,
-    day_interest,
     is_unmoved,
     payouts,
     with_interest,
 )
-from tillbook.operators.intraday import held_balances
 from tillbook.operators.rates import with_daily_rate
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
@@ -34,7 +35,7 @@ _COMPOUND_DECIMALS = 8
 def calendar_day_payouts(
     feed: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
-    """Pay active days unless the calendar day before, not the previous active day, had an outflow."""
+    """Pay active days unless the calendar day before had an outflow; earlier ones don't count."""
     days = flagged_days(feed).withColumn("prev_movement", _moved_yesterday())
     return payouts(days, rates, terms).select(*PAYOUT_COLUMNS)
 
@@ -43,21 +44,25 @@ def every_day_payouts(
     feed: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
     """The calendar-day rule applied to idle days too, so that untouched money keeps earning."""
-    active = flagged_days(feed).withColumns(
+    changes = daily_changes(feed, has_movement())
+    active = with_balance(changes).withColumns(
         {"prev_movement": _moved_yesterday(), "active_on": F.col("date")}
     )
     follows_outflow = F.col("has_movement") & (F.datediff("date", "active_on") == 1)
-    days = fill_dates(active, "user_id", through=last_date(feed)).withColumn(
+    days = fill_dates(active, "user_id", through=latest(changes)).withColumn(
         "prev_movement", F.when(F.col("carried"), follows_outflow).otherwise(F.col("prev_movement"))
     )
     return payouts(days, rates, terms).select(*PAYOUT_COLUMNS)
 
 
 def lowest_balance_payouts(
-    feed: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
+    held: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
-    """Pay every calendar day on the money that stayed in the wallet for all of its 24 hours."""
-    paid = with_interest(held_balances(feed).where(above_minimum(terms)), rates, terms)
+    """Pay every calendar day on the money that stayed in the wallet for all of its 24 hours.
+
+    ``held`` comes from ``intraday.held_balances``.
+    """
+    paid = with_interest(held.where(above_minimum(terms)), rates, terms)
     return paid.select(*HISTORY_KEY, F.col("balance").alias("held_balance"), "interest_amount")
 
 
@@ -71,7 +76,11 @@ def compounded_payouts(
     """
 
     def pays(balance: Column) -> Column:
-        return F.round(balance, _COMPOUND_DECIMALS) > terms.minimum_balance
+        minimum = terms.minimum_balance
+        # Rounding is slow, and can only matter close to the minimum.
+        return (balance > minimum + 1) | (
+            (balance > minimum - 1) & (F.round(balance, _COMPOUND_DECIMALS) > minimum)
+        )
 
     def accrue(earned: Column, day: Column) -> Column:
         so_far = F.element_at(earned, -1)
@@ -105,16 +114,16 @@ def in_whole_cents(payouts: DataFrame) -> DataFrame:
 
     Payouts on a balance that is not finite are left out.
     """
-    accrued = day_interest().sum(over=user_days_so_far()).times(100.0)
+    accrued = F.sum(decimal_product("balance", "daily_rate")).over(user_days_so_far())
     whole = F.floor("accrued_cents")
     paid_before = F.coalesce(F.lag(whole).over(user_days()), F.lit(0))
     return (
         payouts.where(is_finite("balance"))
-        .withColumn("accrued_cents", accrued.decimal())
+        .withColumn("accrued_cents", accrued * 100)
         .select(
             *HISTORY_KEY,
             (whole - paid_before).try_cast("long").alias("paid_cents"),
-            F.pmod("accrued_cents", 1).cast("double").alias("carried_cents"),
+            (F.col("accrued_cents") - whole).cast("double").alias("carried_cents"),
         )
     )
 
@@ -130,12 +139,12 @@ def compare_unmoved_rules(
     }
     judged = days.withColumns(verdicts).where(above_minimum(terms))
     return (
-        with_daily_rate(judged, rates, terms)
+        with_interest(judged, rates, terms)
         .groupBy(*verdicts)
         .agg(
             F.count("*").alias("user_days"),
             F.count_distinct("user_id").alias("user_count"),
-            day_interest().sum().double().alias("interest_total"),
+            Money.of("interest_amount").sum().double().alias("interest_total"),
         )
     )
 
@@ -151,11 +160,11 @@ def cost_by_minimum_balance(
     # A day is first summed under the highest threshold it clears; only those sums are spread over
     # the lower thresholds.
     cleared = F.coalesce(*(F.when(F.col("balance") > m, m) for m in sorted(minimums, reverse=True)))
-    unmoved = with_daily_rate(days.where(is_unmoved()), rates, terms)
+    unmoved = with_interest(days.where(is_unmoved()), rates, terms)
     paid = (
         unmoved.where(F.col("balance") > min(minimums))
         .groupBy("user_id", cleared.alias("cleared"))
-        .agg(F.count("*").alias("days"), day_interest().sum().alias("interest"))
+        .agg(F.count("*").alias("days"), Money.of("interest_amount").sum().alias("interest"))
         .withColumn("threshold", F.explode(thresholds))
         .where(F.col("threshold") <= F.col("cleared"))
     )

@@ -1,16 +1,17 @@
 """Balances between day ends. Rows at the same instant always apply together.
 
-A single wallet may hold far more rows than one task can sort. Its instants are therefore cut into
-minutes: one window runs inside each minute, and another over the minutes' totals.
+An ordinary wallet takes one window. A crowded one (see ``split_crowded``) may hold far more rows
+than one task can sort, so it is summed per instant and cut into minutes: one window runs inside
+each minute, and another over the minutes' totals.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions import utc
-from tillbook.functions.money import Money
-from tillbook.operators.calendar import fill_dates, last_date
-from tillbook.operators.history import HISTORY_KEY
+from tillbook.functions.money import Money, with_total
+from tillbook.operators.calendar import fill_dates
+from tillbook.operators.history import HISTORY_KEY, user_days
 from tillbook.operators.skew import CROWDED_ROWS, lookup_table, split_crowded
 from tillbook.sources.scratch import materialize
 
@@ -18,78 +19,76 @@ MINUTE_KEY = ["user_id", "minute"]
 _INSTANT_KEY = ["user_id", "event_time"]
 
 
-def within_minutes(steps: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``minute`` and ``so_far``, the sum of ``change`` from its start through each step."""
-    so_far = Window.partitionBy(*MINUTE_KEY).orderBy(*order)
-    return (
-        steps.withColumn("minute", utc.period_number("event_time", utc.MINUTE))
-        .repartition(*MINUTE_KEY)
-        .select("*", Money.col("change").sum(over=so_far).alias("so_far"))
-    )
+def earlier_minutes() -> WindowSpec:
+    """A user's minutes before the current one."""
+    minutes = Window.partitionBy("user_id").orderBy("minute")
+    return minutes.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def minute_balances(steps: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per minute of :func:`within_minutes`: its ``change``, ``opening`` and ``lowest`` balance."""
-    minutes = steps.groupBy(*MINUTE_KEY).agg(
-        Money.col("change").sum().alias("change"),
-        F.min_by("so_far", Money.col("so_far").double()).alias("dip"),
-        *aggregates,
-    )
-    opening = Money.col("change").sum(over=earlier_minutes())
-    return minutes.select("*", opening.alias("opening")).select(
-        "*", (Money.col("opening") + Money.col("dip")).alias("lowest")
+def within_minutes(steps: DataFrame, *order: str) -> DataFrame:
+    """Add ``minute``, each step's ``place`` in it and ``so_far``, its ``change`` up to there."""
+    in_order = Window.partitionBy(*MINUTE_KEY).orderBy(*order)
+    return steps.withColumn("minute", utc.period_number("event_time", utc.MINUTE)).withColumns(
+        {"place": F.row_number().over(in_order), "so_far": Money.col("change").sum_over(in_order)}
     )
 
 
-def earlier_minutes() -> WindowSpec:
-    """A user's minutes before the current one."""
-    minutes = Window.partitionBy("user_id").orderBy("minute")
-    return minutes.rowsBetween(Window.unboundedPreceding, -1)
+def minute_balances(steps: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per minute of :func:`within_minutes`.
+
+    ``change`` and ``opening`` are :class:`Money`; ``lowest`` and ``closing`` are doubles.
+    """
+    change, opening = Money.col("change"), Money.col("opening")
+    return (
+        steps.groupBy(*MINUTE_KEY)
+        .agg(
+            change.sum().alias("change"),
+            F.min_by("so_far", Money.col("so_far").double()).alias("dip"),
+            *aggregates,
+        )
+        .withColumn("before", change.sum_over(earlier_minutes()))
+        .select("*", Money.col("before").or_zero().alias("opening"))
+        .withColumn("lowest", (opening + Money.col("dip")).double())
+        .withColumn("closing", (opening + change).double())
+    )
 
 
 def balance_after_each_row(
     feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int = CROWDED_ROWS
 ) -> DataFrame:
-    """Every feed row with ``balance_after``, the wallet's balance once its instant has passed.
-
-    Ordinary wallets take one window; only crowded ones (see ``split_crowded``) are cut up.
-    """
+    """Every feed row with ``balance_after``, the wallet's balance once its instant has passed."""
     rows = feed.select(*_INSTANT_KEY, "cdc_sequence_num", "amount")
     ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
-    through_instant = Window.partitionBy("user_id").orderBy("event_time")
-    result = ordinary.withColumn(
-        "balance_after", Money.of("amount").sum(over=through_instant).double()
-    )
     if crowded is None:
-        return result
+        return _with_balance_after(ordinary)
     instants = _instants(crowded)
     openings = minute_balances(instants).select(*MINUTE_KEY, "opening")
     balances = instants.join(openings, MINUTE_KEY).select(
         *_INSTANT_KEY, (Money.col("opening") + Money.col("so_far")).double().alias("balance_after")
     )
-    return result.unionByName(crowded.join(balances, _INSTANT_KEY))
+    return _with_balance_after(ordinary).unionByName(crowded.join(balances, _INSTANT_KEY))
 
 
-def held_balances(feed: DataFrame) -> DataFrame:
-    """The lowest ``balance`` of each wallet on every calendar day from its first to the feed's last.
+def held_balances(
+    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Each wallet's lowest ``balance`` on every calendar day from its first to the feed's last.
 
     It counts the balance brought into the day, so it is the money that stayed all 24 hours.
     """
-    minutes = minute_balances(_instants(feed))
-    opening = Money.col("opening")
-    date = utc.date_of(F.timestamp_seconds(F.col("minute") * utc.MINUTE))
-    days = minutes.groupBy("user_id", date.alias("date")).agg(
-        F.min(F.least(opening.double(), Money.col("lowest").double())).alias("lowest"),
-        F.max_by((opening + Money.col("change")).double(), "minute").alias("closing"),
-    )
-    held = F.when(F.col("carried"), F.col("closing")).otherwise(F.col("lowest"))
-    every_day = fill_dates(days, "user_id", through=last_date(feed))
-    return every_day.select(*HISTORY_KEY, held.alias("balance"))
+    ordinary, crowded = split_crowded(feed, crowded_rows, sized_by)
+    last_date = feed.agg(F.max("event_date")).scalar()
+    balance = F.col("balance_after")
+    instants = _with_balance_after(ordinary).withColumns({"lowest": balance, "closing": balance})
+    held = _lowest_per_day(instants, last_date)
+    if crowded is None:
+        return held
+    minutes = minute_balances(_instants(crowded), F.min("event_time").alias("event_time"))
+    return held.unionByName(_lowest_per_day(minutes, last_date))
 
 
 def account_balances(feed: DataFrame, instant: Column) -> DataFrame:
     """The balance of every account, and of its owner's whole wallet, at an ``instant``."""
-    # A join rather than a window, since nothing bounds the accounts of one owner.
     accounts = materialize(
         feed.where(F.col("event_time") <= instant)
         .groupBy("user_id", "account_id")
@@ -101,6 +100,7 @@ def account_balances(feed: DataFrame, instant: Column) -> DataFrame:
         "accounts",
     )
     total = Money.col("total")
+    # A join rather than a window, since nothing bounds the accounts of one owner.
     wallets = lookup_table(accounts, "user_id", total.sum().double().alias("wallet_balance"))
     return accounts.join(wallets, "user_id").select(
         "user_id",
@@ -112,6 +112,23 @@ def account_balances(feed: DataFrame, instant: Column) -> DataFrame:
     )
 
 
+def _with_balance_after(feed: DataFrame) -> DataFrame:
+    through_instant = Window.partitionBy("user_id").orderBy("event_time")
+    return with_total(feed, "balance_after", Money.of("amount"), through_instant)
+
+
 def _instants(feed: DataFrame) -> DataFrame:
     changes = feed.groupBy(*_INSTANT_KEY).agg(Money.of("amount").sum().alias("change"))
     return within_minutes(changes, "event_time")
+
+
+def _lowest_per_day(spans: DataFrame, last_date: Column) -> DataFrame:
+    """Reduce spans of time, each with its ``lowest`` and ``closing`` balance, to calendar days."""
+    days = spans.groupBy("user_id", utc.date_of("event_time").alias("date")).agg(
+        F.min("lowest").alias("lowest"), F.max_by("closing", "event_time").alias("closing")
+    )
+    opening = F.lag("closing", default=0.0).over(user_days())
+    days = days.withColumn("lowest", F.least("lowest", opening))
+    held = F.when(F.col("carried"), F.col("closing")).otherwise(F.col("lowest"))
+    every_day = fill_dates(days, "user_id", through=last_date)
+    return every_day.select(*HISTORY_KEY, held.alias("balance"))

@@ -10,7 +10,7 @@ bounded size, each starting from the balance the previous one left.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
+from tillbook.functions.money import ZERO, Money
 from tillbook.functions.nonfinite import is_finite
 from tillbook.operators.intraday import MINUTE_KEY, earlier_minutes, minute_balances, within_minutes
 from tillbook.operators.skew import CROWDED_ROWS, split_crowded
@@ -18,9 +18,9 @@ from tillbook.sources.scratch import materialize
 
 LEG_STEPS = 500_000
 
-# A step stands for ``rows`` feed rows that add up to ``change``. If it can be refused at all, they
-# are equal debits of size ``debit``; otherwise ``debit`` is 0. Steps sort in replay order.
-_STEP = ("event_time", "debit", "rows", "change")
+# A step is the same ``money`` taken some ``times``. ``debit`` is its size if it is negative and
+# else 0, so that steps sort in replay order.
+_STEP = ("event_time", "debit", "times", "money")
 
 
 def replay_with_guard(
@@ -34,91 +34,121 @@ def replay_with_guard(
     At one instant greater amounts go first. A refused row is not tried again. Only finite amounts
     count. ``sized_by`` and ``crowded_rows`` are as in ``split_crowded``.
     """
-    debit = F.greatest(-F.col("amount"), F.lit(0.0)).alias("debit")
-    rows = feed.where(is_finite("amount")).select("user_id", "event_time", debit, "amount")
+    rows = feed.where(is_finite("amount")).select("user_id", "event_time", "amount")
     ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
-    steps = ordinary.select("*", F.lit(1).alias("rows"), Money.of("amount").alias("change"))
-    wallets = _in_order(steps).select("user_id", _fold(_empty_wallet()).alias("wallet"))
+    steps = ordinary.repartition("user_id").select(
+        "*", _debit(), F.lit(1).alias("times"), Money.of("amount").alias("money")
+    )
+    wallets = (
+        steps.groupBy("user_id")
+        .agg(F.count("*").alias("rows"), _steps_in_order())
+        .select("user_id", "rows", _fold(_empty_wallet()).alias("wallet"))
+    )
     if crowded is not None:
         wallets = wallets.unionByName(_replay_in_legs(_condense(crowded, leg_steps)))
-    wallet = F.col("wallet")
     return wallets.select(
         "user_id",
-        wallet["accepted_rows"].alias("accepted_rows"),
-        wallet["refused_rows"].alias("refused_rows"),
-        Money.col(wallet["refused"]).double().alias("refused_amount"),
-        Money.col(wallet["balance"]).double().alias("final_balance"),
+        (F.col("rows") - F.col("wallet.refused_rows")).alias("accepted_rows"),
+        "wallet.refused_rows",
+        Money.col("wallet.refused").double().alias("refused_amount"),
+        Money.col("wallet.balance").double().alias("final_balance"),
     )
 
 
 def _condense(rows: DataFrame, leg_steps: int) -> DataFrame:
-    """Steps that replay to the same result as ``rows``, each with the number of its ``leg``."""
-    merged = rows.groupBy("user_id", "event_time", "debit").agg(
+    """Steps that replay to the same result, each with its ``leg`` and the ``rows`` it replaces."""
+    merged = rows.groupBy("user_id", "event_time", _debit()).agg(
         F.count("*").alias("rows"), Money.of("amount").sum().alias("change")
     )
     steps = within_minutes(merged, "event_time", "debit")
-    minutes = minute_balances(
-        steps,
-        F.min("event_time").alias("event_time"),
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("steps"),
-    )
-    lowest = Money.col("lowest").double()
-    record_low = F.least(F.min(lowest).over(earlier_minutes()), F.lit(0.0))
+    record_low = F.least(F.min("lowest").over(earlier_minutes()), F.lit(0.0))
     steps_kept = F.when(F.col("doubtful"), F.col("steps")).otherwise(1)
-    steps_before = F.coalesce(F.sum(steps_kept).over(earlier_minutes()), F.lit(0))
-    minutes = minutes.withColumn("doubtful", lowest < record_low).withColumn(
-        "leg", F.floor(steps_before / leg_steps)
+    minutes = (
+        minute_balances(
+            steps,
+            F.min("event_time").alias("event_time"),
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("steps"),
+        )
+        .withColumn("doubtful", F.col("lowest") < record_low)
+        .withColumn("steps_before", F.coalesce(F.sum(steps_kept).over(earlier_minutes()), F.lit(0)))
+        .select(*MINUTE_KEY, "event_time", "rows", "change", "doubtful", "steps_before")
+    )
+    minutes = materialize(minutes, "guard-minutes")
+    safe = minutes.where("NOT doubtful").withColumns({"debit": F.lit(0.0), "place": F.lit(1)})
+    doubtful = steps.join(minutes.where("doubtful").select(*MINUTE_KEY, "steps_before"), MINUTE_KEY)
+    # Credits and safe minutes pass as one sum. Equal debits stay countable, as only some may fit.
+    money = Money.col("change").where("debit = 0") - Money.of("debit")
+    return safe.unionByName(doubtful, allowMissingColumns=True).select(
+        "user_id",
+        F.floor((F.col("steps_before") + F.col("place") - 1) / leg_steps).alias("leg"),
+        "rows",
+        "event_time",
+        "debit",
+        F.when(F.col("debit") > 0, F.col("rows")).otherwise(1).alias("times"),
+        money.alias("money"),
     )
-    safe = minutes.where(~F.col("doubtful")).withColumn("debit", F.lit(0.0))
-    doubtful = steps.join(minutes.where("doubtful").select(*MINUTE_KEY, "leg"), MINUTE_KEY)
-    columns = ["user_id", "leg", *_STEP]
-    return safe.select(*columns).unionByName(doubtful.select(*columns))
 
 
 def _replay_in_legs(steps: DataFrame) -> DataFrame:
     steps = materialize(steps, "guard-steps", "leg")
-    wallets = steps.select("user_id").distinct().withColumn("wallet", _empty_wallet())
+    wallets = (
+        steps.groupBy("user_id")
+        .agg(F.sum("rows").alias("rows"))
+        .withColumn("wallet", F.expr(_empty_wallet()))
+    )
     for leg in range((steps.agg(F.max("leg")).first()[0] or 0) + 1):
-        started = wallets.join(_in_order(steps.where(F.col("leg") == leg)), "user_id", "left")
-        after = F.coalesce(_fold(F.col("wallet")), "wallet")
-        wallets = materialize(started.select("user_id", after.alias("wallet")), "guard-wallets")
+        lists = steps.where(F.col("leg") == leg).groupBy("user_id").agg(_steps_in_order())
+        after = wallets.join(lists, "user_id", "left").select(
+            "user_id", "rows", F.coalesce(_fold("wallet"), "wallet").alias("wallet")
+        )
+        wallets = materialize(after, "guard-wallets")
     return wallets
 
 
-def _in_order(steps: DataFrame) -> DataFrame:
-    ordered = F.sort_array(F.collect_list(F.struct(*_STEP)))
-    return steps.groupBy("user_id").agg(ordered.alias("steps"))
+def _debit() -> Column:
+    return F.expr("if(amount < 0, -amount, 0d) AS debit")
+
 
+def _steps_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps")
 
-def _wallet(balance: Money, refused: Money, accepted_rows: Column, refused_rows: Column) -> Column:
-    return F.struct(
-        balance.widened().alias("balance"),
-        refused.widened().alias("refused"),
-        accepted_rows.cast("long").alias("accepted_rows"),
-        refused_rows.cast("long").alias("refused_rows"),
+
+def _wallet(balance: Money, refused: Money, refused_rows: str) -> str:
+    """SQL for the state that the fold carries."""
+    return (
+        f"named_struct('balance', {balance.struct_sql()}, 'refused', {refused.struct_sql()}, "
+        f"'refused_rows', bigint({refused_rows}))"
     )
 
 
-def _empty_wallet() -> Column:
-    nothing = Money.of(F.lit(0.0))
-    return _wallet(nothing, nothing, F.lit(0), F.lit(0))
+def _empty_wallet() -> str:
+    return _wallet(ZERO, ZERO, "0")
+
 
+def _fold(start: str) -> Column:
+    """The state after applying the list ``steps`` to the state ``start``."""
+    balance, refused = Money.col("state.balance"), Money.col("state.refused")
+    money = Money.col("step.money")
 
-def _fold(start: Column) -> Column:
-    return F.aggregate("steps", start, _apply_step)
+    def covers(times: str) -> str:
+        return f"{(balance + money.times(times)).rough_sql()} >= 0"
 
+    def accept(times: str) -> str:
+        others = f"step.times - ({times})"
+        return _wallet(
+            balance + money.times(times),
+            refused + money.times(others),
+            f"state.refused_rows + {others}",
+        )
 
-def _apply_step(wallet: Column, step: Column) -> Column:
-    balance, refused = Money.col(wallet["balance"]), Money.col(wallet["refused"])
-    accepted_rows, refused_rows = wallet["accepted_rows"], wallet["refused_rows"]
-    unguarded = balance + Money.col(step["change"])
-    covered, left = divmod(balance, Money.of(step["debit"]))
-    partly = _wallet(
-        left,
-        refused + unguarded - left,
-        accepted_rows + covered,
-        refused_rows + step["rows"] - covered,
+    # The quotient is rough, so the nearest count is put to the exact test.
+    nearest = f"rint({balance.rough_sql()} / step.debit)"
+    affordable = f"{nearest} - if({covers(nearest)}, 0, 1)"
+    return F.expr(
+        f"""aggregate(steps, {start}, (state, step) -> CASE
+            WHEN {covers("step.times")} THEN {accept("step.times")}
+            WHEN {covers("1")} THEN {accept(affordable)}
+            ELSE {accept("0")}
+        END)"""
     )
-    wholly = _wallet(unguarded, refused, accepted_rows + step["rows"], refused_rows)
-    return F.when(unguarded.is_negative(), partly).otherwise(wholly)

@@ -42,7 +42,7 @@ def value_counts(raw: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> D
 
 def daily_counts(raw: DataFrame) -> DataFrame:
     """Rows per UTC date, in date order. Unreadable times count under a null date."""
-    date = utc.date_of(read_instant(raw.schema["event_time"]))
+    date = utc.date_of(read_instant(raw, "event_time"))
     return (
         raw.where(F.isnotnull("event_time"))
         .groupBy(date.alias("event_date"))

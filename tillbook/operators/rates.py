@@ -18,8 +18,8 @@ def no_rates(spark: SparkSession) -> DataFrame:
 def usable_rates(published: DataFrame) -> DataFrame:
     """The typed ``(date, rate)`` of every row in which both are readable, repeats included."""
     return published.select(
-        read_date(published.schema["date"]).alias("date"),
-        read_number(published.schema["rate"]).alias("rate"),
+        read_date(published, "date").alias("date"),
+        read_number(published, "rate").alias("rate"),
     ).where(F.isnotnull("date") & F.isnotnull("rate"))
 
 
@@ -34,10 +34,11 @@ def with_daily_rate(
     rows: DataFrame, rates: DataFrame | None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
     """Add the ``daily_rate`` that applies on each row's date, and whether it is the default."""
+    default = F.lit(float(terms.default_rate))
     if rates is None:
-        rates = no_rates(rows.sparkSession)
+        return rows.withColumns({"daily_rate": default, "used_default": F.lit(True)})
     applied = {
-        "daily_rate": F.coalesce("published_rate", F.lit(float(terms.default_rate))),
+        "daily_rate": F.coalesce("published_rate", default),
         "used_default": F.isnull("published_rate"),
     }
     rated = with_published_rate(rows, rates, "published_rate")

@@ -3,19 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
+from tillbook.functions.money import Money, with_total
 from tillbook.functions.nonfinite import is_finite
-from tillbook.operators.calendar import fill_dates, fill_months, last_date
+from tillbook.operators.calendar import fill_dates, fill_months, latest
 from tillbook.operators.history import (
-    flagged_days,
+    daily_changes,
+    has_movement,
     per_user_day,
     user_days,
+    user_days_before,
     user_days_so_far,
-    wallet_days,
-    wallet_history,
+    with_balance,
+    with_previous_movement,
 )
-from tillbook.operators.interest import above_minimum, day_interest, qualifies
-from tillbook.operators.rates import with_daily_rate
+from tillbook.operators.interest import above_minimum, with_payout
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
 _FLOWS = ("money_in", "money_out")
@@ -25,25 +26,31 @@ def monthly_statements(
     feed: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
 ) -> DataFrame:
     """A statement per user for every month from their first to the feed's last, idle ones too."""
-    days = with_daily_rate(flagged_days(feed, *_sum_flows()), rates, terms)
-    active = days.groupBy("user_id", F.trunc("date", "month").alias("month")).agg(
-        *(Money.col(flow).sum().double().alias(flow) for flow in _FLOWS),
-        F.max_by("balance", "date").alias("closing_balance"),
-        day_interest().where(qualifies(terms)).sum().double().alias("interest_total"),
-    )
+    flows = per_user_day(feed, has_movement(), *_sum_flows()).repartition("user_id")
+    net = Money.col("money_in") + Money.col("money_out")
+    days = with_total(with_previous_movement(flows), "balance", net, user_days_so_far())
     user_months = Window.partitionBy("user_id").orderBy("month")
-    opened = active.withColumn("opening", F.lag("closing_balance", default=0.0).over(user_months))
+    active_months = (
+        with_payout(days, rates, terms)
+        .groupBy("user_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            *(Money.col(flow).sum().double().alias(flow) for flow in _FLOWS),
+            F.max_by("balance", "date").alias("closing_balance"),
+            Money.of("interest_amount").sum().double().alias("interest_total"),
+        )
+        .withColumn("opening_balance", F.lag("closing_balance", default=0.0).over(user_months))
+    )
 
     def unless_idle(name: str, idle_value: Column | float = 0.0) -> Column:
-        return F.when(F.col("carried"), idle_value).otherwise(F.col(name))
+        return F.when(F.col("carried"), idle_value).otherwise(F.col(name)).alias(name)
 
-    return fill_months(opened, "user_id", through=last_date(feed)).select(
+    return fill_months(active_months, "user_id", through=latest(flows)).select(
         "user_id",
         "month",
-        unless_idle("opening", F.col("closing_balance")).alias("opening_balance"),
-        *(unless_idle(flow).alias(flow) for flow in _FLOWS),
+        unless_idle("opening_balance", F.col("closing_balance")),
+        *map(unless_idle, _FLOWS),
         "closing_balance",
-        unless_idle("interest_total").alias("interest_total"),
+        unless_idle("interest_total"),
     )
 
 
@@ -53,49 +60,45 @@ def funds_held(feed: DataFrame, terms: InterestTerms = STANDARD_TERMS) -> DataFr
     Only how each active day moves the totals is summed, so idle days are never spelled out.
     """
     states = {
-        "wallets": F.isnotnull("balance"),
-        "wallets_over_100": above_minimum(terms),
-        "wallets_overdrawn": F.col("balance") < 0,
-    }
-    moves = {
-        name: state.cast("int") - F.lag(state.cast("int"), default=0).over(user_days())
-        for name, state in states.items()
+        "wallets": F.isnotnull("balance").cast("int"),
+        "wallets_over_100": above_minimum(terms).cast("int"),
+        "wallets_overdrawn": (F.col("balance") < 0).cast("int"),
     }
+    days = user_days()
+    moves = {name: state - F.lag(state, default=0).over(days) for name, state in states.items()}
+    change = Money.col("change")
+    so_far = Window.orderBy("date")
     dates = (
-        wallet_days(feed)
+        with_balance(daily_changes(feed))
         .withColumns(moves)
         .groupBy("date")
-        .agg(Money.col("change").sum().alias("change"), *(F.sum(name).alias(name) for name in moves))
+        .agg(change.sum().alias("change"), *(F.sum(name).alias(name) for name in states))
+        .withColumns({name: F.sum(name).over(so_far) for name in states})
     )
-    so_far = Window.orderBy("date")
-    totals = dates.select(
-        "date",
-        Money.col("change").sum(over=so_far).double().alias("total_balance"),
-        *(F.sum(name).over(so_far).alias(name) for name in moves),
-    )
-    return fill_dates(totals).select(
+    return fill_dates(with_total(dates, "total_balance", change, so_far)).select(
         "date", "wallets", "total_balance", "wallets_over_100", "wallets_overdrawn"
     )
 
 
 def overdraft_spells(feed: DataFrame) -> DataFrame:
     """Each run of a user's active days that close below 0, and the day that ended it."""
-    overdrawn = F.col("balance") < 0
+    changes = daily_changes(feed)
+    solvent = F.col("balance") >= 0
     # Numbering days by the solvent days before them puts a spell and its recovery in one group.
-    earlier_days = user_days().rowsBetween(Window.unboundedPreceding, -1)
     spells = (
-        wallet_history(feed)
-        .withColumn("spell", F.count_if(~overdrawn).over(earlier_days))
+        with_balance(changes)
+        .withColumn("spell", F.count_if(solvent).over(user_days_before()))
+        .withColumn("was_solvent", F.lag(solvent, default=True).over(user_days()))
+        .where(~(solvent & F.col("was_solvent")))
         .groupBy("user_id", "spell")
         .agg(
             F.min("date").alias("start_date"),
-            F.max(F.when(~overdrawn, F.col("date"))).alias("recovered_on"),
+            F.max(F.when(solvent, F.col("date"))).alias("recovered_on"),
             F.min("balance").alias("lowest_balance"),
         )
-        .where(F.col("lowest_balance") < 0)
         .drop("spell")
     )
-    end = F.coalesce("recovered_on", F.date_add(last_date(feed), 1))
+    end = F.coalesce("recovered_on", F.date_add(latest(changes), 1))
     return spells.withColumn("days_overdrawn", F.datediff(end, "start_date"))
 
 
@@ -106,7 +109,7 @@ def dormant_wallets(
     wallets = feed.groupBy("user_id").agg(
         F.max("event_date").alias("last_active"), Money.of("amount").sum().double().alias("balance")
     )
-    idle = F.datediff(last_date(feed), "last_active").alias("idle_days")
+    idle = F.datediff(latest(wallets, "last_active"), "last_active").alias("idle_days")
     return wallets.select("user_id", "last_active", idle, "balance").where(
         (F.col("idle_days") >= idle_days) & above_minimum(terms)
     )
@@ -118,19 +121,25 @@ def deposit_ages(feed: DataFrame) -> DataFrame:
     A deposit is untouched by as much as the deposits through it exceed all spending, so no
     replay is needed. Only finite amounts count.
     """
-    paid_in = Money.col("money_in")
+    finite = feed.withColumn("amount", F.when(is_finite("amount"), F.col("amount")))
+    flows = per_user_day(finite, *_sum_flows()).repartition("user_id")
     all_days = user_days().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    unspent = paid_in.sum(over=user_days_so_far()) + Money.col("money_out").sum(over=all_days)
+    totals = {
+        "paid_so_far": Money.col("money_in").sum_over(user_days_so_far()),
+        "spent": Money.col("money_out").sum_over(all_days),
+    }
+    paid_in = Money.col("money_in").double()
+    unspent = (Money.col("paid_so_far") + Money.col("spent")).double()
     return (
-        per_user_day(feed.where(is_finite("amount")), *_sum_flows())
+        flows.withColumns(totals)
         .select(
             "user_id",
             F.col("date").alias("deposit_date"),
-            paid_in.double().alias("paid_in"),
-            F.least(paid_in.double(), unspent.double()).alias("remaining"),
+            paid_in.alias("paid_in"),
+            F.least(paid_in, unspent).alias("remaining"),
         )
         .where(F.col("remaining") > 0)
-        .withColumn("age_days", F.datediff(last_date(feed), "deposit_date"))
+        .withColumn("age_days", F.datediff(latest(flows), "deposit_date"))
     )
 
 
@@ -156,6 +165,6 @@ def _sum_flows() -> list[Column]:
     """Aggregates: the exact sums of the positive and of the negative amounts."""
     amount = Money.of("amount")
     return [
-        amount.where(F.col("amount") > 0).sum().alias("money_in"),
-        amount.where(F.col("amount") < 0).sum().alias("money_out"),
+        amount.where("amount > 0").sum().alias("money_in"),
+        amount.where("amount < 0").sum().alias("money_out"),
     ]

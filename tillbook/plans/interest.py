@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import interest_reports, interest_variants
 from tillbook.operators.history import flag_history, flagged_days
 from tillbook.operators.interest import PAYOUT_COLUMNS, explain_qualification, payouts
+from tillbook.operators.intraday import held_balances
 from tillbook.operators.rates import audit_rates
 from tillbook.operators.restatement import rate_adjustments
 from tillbook.sources.inputs import RATE_CORRECTIONS, RATES, STORED_HISTORY, Inputs
@@ -63,7 +64,8 @@ def interest_every_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def interest_lowest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payouts if only the money that stayed for all 24 hours of a day earns."""
     inputs = Inputs(spark, data_dir)
-    return interest_variants.lowest_balance_payouts(inputs.feed(), inputs.rates())
+    held = held_balances(inputs.feed(), sized_by=inputs.raw_feed())
+    return interest_variants.lowest_balance_payouts(held, inputs.rates())
 
 
 def interest_compounded(spark: SparkSession, data_dir: str) -> DataFrame:
