@@ -80,8 +80,8 @@ def _present_runs(raw: DataFrame) -> DataFrame:
 
     def numbers_without(neighbour: Column) -> Column:
         edges = F.col("present").bitwiseAND(F.bitwise_not(neighbour))
-        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(edges, place) == 1)
-        return F.transform(places, lambda place: F.col("base") + place)
+        bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(edges, place) == 1)
+        return F.transform(bits, lambda place: F.col("base") + place)
 
     return words.select(
         numbers_without(F.shiftleft("present", 1)).alias("low"),
@@ -94,34 +94,60 @@ def _with_previous_high(spans: DataFrame, *within: str) -> DataFrame:
     return spans.select("low", previous.alias("previous_high"))
 
 
-def with_log_date(feed: DataFrame, date: Column) -> DataFrame:
-    """Add ``log_date``: the latest ``date`` among rows whose sequence number is at most the row's.
+def log_positions(feed: DataFrame, reached: str = "event_date") -> DataFrame:
+    """Where the capture log passes each ``event_date``, if every row takes it to date ``reached``.
 
-    That running maximum steps up at most once per calendar date. Instead of sorting the feed, each
-    row looks its number up in the list of steps. It is null for rows without a number.
+    ``reached_at`` is the lowest sequence number that takes it to that very date, and
+    ``overtaken_at`` the lowest that takes it further. The feed is never sorted.
     """
-    later_dates = Window.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    steps = (
-        feed.groupBy(date.alias("date"))
+    later_dates = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        feed.groupBy("event_date", F.col(reached).alias("reached"))
         .agg(F.min("cdc_sequence_num").alias("number"))
-        .dropna()
-        .withColumn("overtaken", F.min("number").over(later_dates) <= F.col("number"))
-        .where(~F.col("overtaken").eqNullSafe(True))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "date"))).alias("steps"))
-        .select(F.struct(F.col("steps.number").alias("numbers"), F.col("steps.date").alias("dates")))
-        .scalar()
+        .selectExpr("stack(2, reached, number, event_date, NULL) AS (event_date, number)")
+        .where(F.isnotnull("event_date"))
+        .groupBy("event_date")
+        .agg(F.min("number").alias("reached_at"))
+        .withColumn("overtaken_at", F.min("reached_at").over(later_dates))
     )
-    reached = count_at_most(F.col("steps.numbers"), F.col("cdc_sequence_num"))
-    return (
-        feed.withColumn("steps", steps)
-        .withColumn("log_date", F.get("steps.dates", reached - 1))
-        .drop("steps")
+
+
+def with_overtaken(feed: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``overtaken``: whether, by :func:`log_positions`, the log had left the row's date."""
+    # One row per calendar date, so it is safe to broadcast.
+    limits = F.broadcast(positions.select("event_date", "overtaken_at"))
+    overtaken = (F.col("cdc_sequence_num") >= F.col("overtaken_at")).eqNullSafe(True)
+    return feed.join(limits, "event_date", "left").select(
+        *feed.columns, overtaken.alias("overtaken")
     )
 
 
 def lateness(feed: DataFrame) -> DataFrame:
-    """Rows and users per source system and number of days by which they trail the capture log."""
-    placed = with_log_date(feed.where(F.isnotnull("cdc_sequence_num")), F.col("event_date"))
-    return placed.groupBy(
-        "source_system", F.datediff("log_date", "event_date").alias("days_late")
-    ).agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+    """Rows and users per source system and number of days by which they trail the capture log.
+
+    The log's date steps up at most once per calendar day. Only overtaken rows, which are few, look
+    their sequence number up in the list of those steps.
+    """
+    numbered = feed.where(F.isnotnull("cdc_sequence_num"))
+    positions = log_positions(numbered)
+    steps = (
+        positions.where("overtaken_at IS NULL OR overtaken_at > reached_at")
+        .agg(F.sort_array(F.collect_list(F.struct("reached_at", "event_date"))).alias("steps"))
+        .selectExpr("named_struct('numbers', steps.reached_at, 'dates', steps.event_date)")
+        .scalar()
+    )
+    passed = count_at_most(F.col("steps.numbers"), F.col("cdc_sequence_num"))
+    days_late = F.datediff(F.get("steps.dates", passed - 1), "event_date")
+
+    def if_overtaken(name: str) -> Column:
+        return F.when(F.col("overtaken"), F.col(name)).alias(name)
+
+    return (
+        with_overtaken(numbered, positions)
+        .groupBy("source_system", "user_id", *map(if_overtaken, ("event_date", "cdc_sequence_num")))
+        .count()
+        .withColumn("steps", F.when(F.isnotnull("event_date"), steps))
+        .withColumn("days_late", F.when(F.isnotnull("event_date"), days_late).otherwise(0))
+        .groupBy("source_system", "days_late")
+        .agg(F.sum("count").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+    )

@@ -28,8 +28,12 @@ def earlier_minutes() -> WindowSpec:
 def within_minutes(steps: DataFrame, *order: str) -> DataFrame:
     """Add ``minute``, each step's ``place`` in it and ``so_far``, its ``change`` up to there."""
     in_order = Window.partitionBy(*MINUTE_KEY).orderBy(*order)
-    return steps.withColumn("minute", utc.period_number("event_time", utc.MINUTE)).withColumns(
-        {"place": F.row_number().over(in_order), "so_far": Money.col("change").sum_over(in_order)}
+    return (
+        steps.withColumn("minute", utc.period_number("event_time", utc.MINUTE))
+        # A join would add this filter to one side only, and its sides could not share a shuffle.
+        .where(F.isnotnull("minute"))
+        .withColumn("place", F.row_number().over(in_order))
+        .withColumn("so_far", Money.col("change").sum_over(in_order))
     )
 
 

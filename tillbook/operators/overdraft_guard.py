@@ -1,13 +1,16 @@
 """Replay the ledger in time order, refusing every debit that the wallet cannot cover.
 
-Each decision depends on all earlier ones, so a wallet's steps are folded one after another, and
-wallets run in parallel. No fold is handed an unbounded list. A crowded wallet is first condensed
-in parallel: a debit can only be refused where the plain running total falls to a new low below
-zero, so every minute without such a low becomes a single step. What remains is folded in legs of
-bounded size, each starting from the balance the previous one left.
+A wallet's guarded balance is its plain running total plus all that has been refused. Only a debit
+that leaves the plain total below zero can therefore be refused, and windows find those. Each of
+these decisions depends on the earlier ones, so they are folded one after another.
+
+No fold is handed an unbounded list. A crowded wallet's debits are folded in legs of bounded size,
+each starting from what the previous one refused.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ZERO, Money
@@ -18,9 +21,9 @@ from tillbook.sources.scratch import materialize
 
 LEG_STEPS = 500_000
 
-# A step is the same ``money`` taken some ``times``. ``debit`` is its size if it is negative and
-# else 0, so that steps sort in replay order.
-_STEP = ("event_time", "debit", "times", "money")
+# A step is one ``debit`` (a positive size) made some ``times``, and the plain ``total`` after that.
+# Steps sort in replay order.
+_STEP = ("event_time", "debit", "place", "times", "total")
 
 
 def replay_with_guard(
@@ -34,121 +37,122 @@ def replay_with_guard(
     At one instant greater amounts go first. A refused row is not tried again. Only finite amounts
     count. ``sized_by`` and ``crowded_rows`` are as in ``split_crowded``.
     """
-    rows = feed.where(is_finite("amount")).select("user_id", "event_time", "amount")
-    ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
-    steps = ordinary.repartition("user_id").select(
-        "*", _debit(), F.lit(1).alias("times"), Money.of("amount").alias("money")
-    )
-    wallets = (
-        steps.groupBy("user_id")
-        .agg(F.count("*").alias("rows"), _steps_in_order())
-        .select("user_id", "rows", _fold(_empty_wallet()).alias("wallet"))
+    rows = feed.where(is_finite("amount")).selectExpr(
+        "user_id", "event_time", "amount", "if(amount < 0, -amount, 0d) AS debit"
     )
+    ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
+    wallets = _replay_at_once(ordinary)
     if crowded is not None:
-        wallets = wallets.unionByName(_replay_in_legs(_condense(crowded, leg_steps)))
+        wallets = wallets.unionByName(_replay_in_legs(crowded, leg_steps))
+    refused = Money.col("refused.money")
     return wallets.select(
         "user_id",
-        (F.col("rows") - F.col("wallet.refused_rows")).alias("accepted_rows"),
-        "wallet.refused_rows",
-        Money.col("wallet.refused").double().alias("refused_amount"),
-        Money.col("wallet.balance").double().alias("final_balance"),
+        F.expr("rows - refused.times AS accepted_rows"),
+        F.expr("refused.times AS refused_rows"),
+        (ZERO - refused).double().alias("refused_amount"),
+        (Money.col("total") + refused).double().alias("final_balance"),
     )
 
 
-def _condense(rows: DataFrame, leg_steps: int) -> DataFrame:
-    """Steps that replay to the same result, each with its ``leg`` and the ``rows`` it replaces."""
-    merged = rows.groupBy("user_id", "event_time", _debit()).agg(
-        F.count("*").alias("rows"), Money.of("amount").sum().alias("change")
-    )
-    steps = within_minutes(merged, "event_time", "debit")
-    record_low = F.least(F.min("lowest").over(earlier_minutes()), F.lit(0.0))
-    steps_kept = F.when(F.col("doubtful"), F.col("steps")).otherwise(1)
-    minutes = (
-        minute_balances(
-            steps,
-            F.min("event_time").alias("event_time"),
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("steps"),
+def _replay_at_once(rows: DataFrame) -> DataFrame:
+    """Each wallet's number of ``rows``, their ``total`` and what was ``refused``."""
+    in_order = Window.partitionBy("user_id").orderBy("event_time", "debit")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumns(
+            {
+                "times": F.lit(1),
+                "total": Money.of("amount").sum_over(so_far),
+                "place": F.row_number().over(in_order),
+                "is_last": F.isnull(F.lead("debit").over(in_order)),
+            }
         )
-        .withColumn("doubtful", F.col("lowest") < record_low)
-        .withColumn("steps_before", F.coalesce(F.sum(steps_kept).over(earlier_minutes()), F.lit(0)))
-        .select(*MINUTE_KEY, "event_time", "rows", "change", "doubtful", "steps_before")
-    )
-    minutes = materialize(minutes, "guard-minutes")
-    safe = minutes.where("NOT doubtful").withColumns({"debit": F.lit(0.0), "place": F.lit(1)})
-    doubtful = steps.join(minutes.where("doubtful").select(*MINUTE_KEY, "steps_before"), MINUTE_KEY)
-    # Credits and safe minutes pass as one sum. Equal debits stay countable, as only some may fit.
-    money = Money.col("change").where("debit = 0") - Money.of("debit")
-    return safe.unionByName(doubtful, allowMissingColumns=True).select(
-        "user_id",
-        F.floor((F.col("steps_before") + F.col("place") - 1) / leg_steps).alias("leg"),
-        "rows",
-        "event_time",
-        "debit",
-        F.when(F.col("debit") > 0, F.col("rows")).otherwise(1).alias("times"),
-        money.alias("money"),
+        .withColumn("doubtful", F.expr(f"debit > 0 AND {Money.col('total').rough_sql()} < 0"))
+        .where("doubtful OR is_last")
+        .groupBy("user_id")
+        .agg(
+            F.max("place").cast("long").alias("rows"),
+            F.max_by("total", "place").alias("total"),
+            _doubtful_steps(),
+        )
+        .select("user_id", "rows", "total", _fold(_refusals(ZERO, "0")).alias("refused"))
     )
 
 
-def _replay_in_legs(steps: DataFrame) -> DataFrame:
-    steps = materialize(steps, "guard-steps", "leg")
-    wallets = (
-        steps.groupBy("user_id")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("wallet", F.expr(_empty_wallet()))
+def _replay_in_legs(rows: DataFrame, leg_steps: int) -> DataFrame:
+    """Like :func:`_replay_at_once` for wallets of any size.
+
+    What has been refused always makes up for the lowest plain total so far. Minutes that reach no
+    new low are therefore settled without looking at their steps.
+    """
+    merged = rows.groupBy("user_id", "event_time", "debit").agg(
+        F.count("*").alias("times"), Money.of("amount").sum().alias("change")
+    )
+    steps = within_minutes(merged, "event_time", "debit")
+    minutes = materialize(_minutes(steps), "guard-minutes")
+    wallets = minutes.groupBy("user_id").agg(
+        F.sum("rows").alias("rows"),
+        Money.col("change").sum().alias("total"),
+        F.expr(_refusals(ZERO, "0")).alias("refused"),
     )
-    for leg in range((steps.agg(F.max("leg")).first()[0] or 0) + 1):
-        lists = steps.where(F.col("leg") == leg).groupBy("user_id").agg(_steps_in_order())
-        after = wallets.join(lists, "user_id", "left").select(
-            "user_id", "rows", F.coalesce(_fold("wallet"), "wallet").alias("wallet")
+    longest = minutes.agg(F.max(F.col("steps_before") + F.col("steps"))).first()[0]
+    if not longest:
+        return wallets
+    legs = materialize(_deal_into_legs(steps, minutes, leg_steps), "guard-steps", "leg")
+    for leg in range(math.ceil(longest / leg_steps)):
+        lists = legs.where(F.col("leg") == leg).groupBy("user_id").agg(_doubtful_steps())
+        after = wallets.join(lists, "user_id", "left").withColumn(
+            "refused", F.coalesce(_fold("refused"), "refused")
         )
-        wallets = materialize(after, "guard-wallets")
+        wallets = materialize(after.drop("steps"), "guard-wallets")
     return wallets
 
 
-def _debit() -> Column:
-    return F.expr("if(amount < 0, -amount, 0d) AS debit")
-
-
-def _steps_in_order() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps")
+def _minutes(steps: DataFrame) -> DataFrame:
+    """Each minute, with the number of its ``steps`` to be replayed and of those before it."""
+    record_low = F.least(F.min("lowest").over(earlier_minutes()), F.lit(0.0))
+    return (
+        minute_balances(steps, F.sum("times").alias("rows"), F.count("*").alias("steps"))
+        .withColumn("steps", F.when(F.col("lowest") <= record_low, F.col("steps")).otherwise(0))
+        .withColumn("steps_before", F.coalesce(F.sum("steps").over(earlier_minutes()), F.lit(0)))
+        .select(*MINUTE_KEY, "rows", "opening", "change", "steps", "steps_before")
+    )
 
 
-def _wallet(balance: Money, refused: Money, refused_rows: str) -> str:
-    """SQL for the state that the fold carries."""
+def _deal_into_legs(steps: DataFrame, minutes: DataFrame, leg_steps: int) -> DataFrame:
+    unsettled = minutes.where("steps > 0").select(*MINUTE_KEY, "opening", "steps_before")
+    total = Money.col("opening") + Money.col("so_far")
     return (
-        f"named_struct('balance', {balance.struct_sql()}, 'refused', {refused.struct_sql()}, "
-        f"'refused_rows', bigint({refused_rows}))"
+        steps.join(unsettled, MINUTE_KEY)
+        .select("*", total.alias("total"))
+        .withColumn("doubtful", F.expr(f"debit > 0 AND {total.rough_sql()} < 0"))
+        .withColumn("leg", F.floor((F.col("steps_before") + F.col("place") - 1) / leg_steps))
+        .where("doubtful")
+        .select("user_id", "leg", "doubtful", *_STEP)
     )
 
 
-def _empty_wallet() -> str:
-    return _wallet(ZERO, ZERO, "0")
+def _doubtful_steps() -> Column:
+    """Aggregate: the steps that may have to be refused, in replay order."""
+    return F.sort_array(F.collect_list(F.when(F.col("doubtful"), F.struct(*_STEP)))).alias("steps")
 
 
-def _fold(start: str) -> Column:
-    """The state after applying the list ``steps`` to the state ``start``."""
-    balance, refused = Money.col("state.balance"), Money.col("state.refused")
-    money = Money.col("step.money")
-
-    def covers(times: str) -> str:
-        return f"{(balance + money.times(times)).rough_sql()} >= 0"
-
-    def accept(times: str) -> str:
-        others = f"step.times - ({times})"
-        return _wallet(
-            balance + money.times(times),
-            refused + money.times(others),
-            f"state.refused_rows + {others}",
-        )
+def _refusals(money: Money, times: str) -> str:
+    """SQL for the state of the fold: the money refused, and in how many rows."""
+    return f"named_struct('money', {money.struct_sql()}, 'times', bigint({times}))"
+
 
-    # The quotient is rough, so the nearest count is put to the exact test.
-    nearest = f"rint({balance.rough_sql()} / step.debit)"
-    affordable = f"{nearest} - if({covers(nearest)}, 0, 1)"
+def _fold(start: str) -> Column:
+    """The refusals after replaying the list ``steps``, beginning with those of ``start``."""
+    refused, debit = Money.col("state.money"), Money.of("step.debit")
+    balance = Money.col("step.total") + refused
+    # The fewest debits that make up the shortfall. Dividing is rough, so the result is tested.
+    nearest = f"rint(-{balance.rough_sql()} / step.debit)"
+    needed = f"{nearest} + if({(balance + debit.times(nearest)).rough_sql()} < 0, 1, 0)"
+    refuse = _refusals(refused + debit.times("n"), "state.times + n")
     return F.expr(
         f"""aggregate(steps, {start}, (state, step) -> CASE
-            WHEN {covers("step.times")} THEN {accept("step.times")}
-            WHEN {covers("1")} THEN {accept(affordable)}
-            ELSE {accept("0")}
+            WHEN {balance.rough_sql()} >= 0 THEN state
+            ELSE transform(array(if(step.times = 1, 1, {needed})), n -> {refuse})[0]
         END)"""
     )

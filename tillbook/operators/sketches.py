@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money
+from tillbook.functions.money import Money, with_total
 from tillbook.functions.nonfinite import from_stand_in, is_finite, to_stand_in
 from tillbook.operators.calendar import fill_dates, fill_months
 from tillbook.sources.scratch import materialize
@@ -52,8 +52,8 @@ def month_end_balance_quantiles(
         ),
         "monthly-changes",
     )
-    closing = Money.col("change").sum(over=Window.partitionBy("user_id").orderBy("month"))
-    active = changes.select("user_id", "month", closing.double().alias("balance"))
+    so_far = Window.partitionBy("user_id").orderBy("month")
+    active = with_total(changes, "balance", Money.col("change"), so_far)
     # One row per calendar month.
     months = F.broadcast(changes.select("month").distinct())
     balances = fill_months(active, "user_id", through=changes.agg(F.max("month")).scalar()).join(

@@ -1,12 +1,15 @@
 """Spark session set-up for the command line. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every column costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -14,3 +17,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``settings`` applied, such as ``spark.hadoop.fs.s3a.*`` options."""
     chosen = {**_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("tillbook").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen its own."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

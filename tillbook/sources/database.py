@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,18 @@ log = logging.getLogger(__name__)
 
 _COPY_ATTEMPTS = 3
 
+# For embedded trial databases: writers queue for a table rather than fight over its pages, and
+# nothing waits for the disk.
+_DERBY_PROPERTIES = {
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageSize": "32768",
+    "derby.storage.logBufferSize": "1048576",
+    "derby.storage.logSwitchInterval": "67108864",
+    "derby.storage.checkpointInterval": "134217728",
+    "derby.system.durability": "test",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -59,10 +72,15 @@ class Database:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise RuntimeError("executors cannot reach an embedded database: set TILLBOOK_JDBC_URL")
-        folder = scratch.new_path(spark, "database").removeprefix("file:")
-        os.makedirs(folder)
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/log")
-        return cls(f"jdbc:derby:{folder}/ledger;create=true", connections=8)
+        location = urlparse(scratch.new_path(spark, "database"))
+        if location.scheme not in ("", "file"):
+            raise RuntimeError("an embedded database needs scratch space on a mounted file system")
+        os.makedirs(location.path)
+        properties = spark._jvm.System.getProperties()
+        properties.putIfAbsent("derby.stream.error.file", f"{location.path}/log")
+        for name, value in _DERBY_PROPERTIES.items():
+            properties.putIfAbsent(name, value)
+        return cls(f"jdbc:derby:{location.path}/ledger;create=true", connections=4)
 
     def read(self, spark: SparkSession, table: str, split_by: str = "date") -> DataFrame:
         """Read a table through parallel connections, each taking a range of ``split_by``."""
@@ -111,10 +129,6 @@ class Database:
         finally:
             connection.close()
 
-    @property
-    def _is_postgresql(self) -> bool:
-        return self.url.startswith("jdbc:postgresql:")
-
     def _options(self, table: str) -> dict:
         options = {
             "url": self.url,
@@ -125,14 +139,15 @@ class Database:
             "numPartitions": self.connections,
             "batchsize": self.batch_size,
             "fetchsize": self.batch_size,
-            # Lets PostgreSQL take text for columns of other types, such as uuid.
-            "stringtype": "unspecified" if self._is_postgresql else None,
         }
+        if self.url.startswith("jdbc:postgresql:"):
+            # Take text for columns of other types, such as uuid, and send batches as one statement.
+            options.update(stringtype="unspecified", reWriteBatchedInserts="true")
         return {name: value for name, value in options.items() if value is not None}
 
     def _convert_doubles(self, rows: DataFrame, convert: Callable[[Column], Column]) -> DataFrame:
-        """PostgreSQL stores NaN and the infinities; most databases need finite stand-ins."""
-        if self._is_postgresql:
+        """Derby has no NaN or infinities and gets stand-ins. Others get the real values."""
+        if not self.url.startswith("jdbc:derby:"):
             return rows
         doubles = [name for name, kind in rows.dtypes if kind == "double"]
         return rows.withColumns({name: convert(F.col(name)) for name in doubles})

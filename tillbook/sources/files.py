@@ -1,5 +1,8 @@
 """Small marker files on whatever file system Spark reads: local, HDFS or an object store."""
 
+from __future__ import annotations
+
+import copy
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,6 +22,12 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> Folder:
+        """A folder inside this one, which need not exist."""
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def has(self, name: str = "") -> bool:
         """Whether the entry exists; without a name, whether the folder does."""
         return self._fs.exists(self._child(name))
@@ -31,6 +40,11 @@ class Folder:
         """Whether any entry matches a glob pattern."""
         return bool(self._fs.globStatus(self._child(pattern)))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return [entry.getPath().getName() for entry in found]
+
     def has_data(self) -> bool:
         """Whether the path is a file, or a folder that holds more than hidden and marker files."""
         return self.is_file() or self.has_match("[!_.]*")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.session import preferring
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import cached
 
@@ -19,6 +20,9 @@ _SCHEMA = "schema.json"
 _STAMP = "stamp.json"
 _PENDING = "pending.json"
 
+# Opening a file takes longer than filling a small one, so even a small write should be shared out.
+_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+
 
 class Table:
     """A folder of data files partitioned by one date or bucket column, with a single writer.
@@ -34,17 +38,35 @@ class Table:
         self.path = path
         self.partition = partition
         self.file_format = file_format
-        self._markers = Folder(spark, f"{path}/_markers")
+        self._folder = Folder(spark, path)
+        self._markers = self._folder.subfolder("_markers")
 
     def exists(self) -> bool:
         """Whether the table has been written, by this library or by anything else."""
-        return self._markers.has(_SCHEMA) or self._has_partition("*")
+        return self._markers.has(_SCHEMA) or not self.is_new()
+
+    def is_new(self) -> bool:
+        """Whether no partition has been written yet."""
+        return not self._folder.has_match(f"{self.partition}=*")
 
     def declare(self, schema: StructType) -> None:
         """Record the columns unless they are known, so that the table can be read while empty."""
         if self._schema() is None:
             self._markers.write_marker(_SCHEMA, schema.jsonValue())
 
+    def partitions(self) -> set[str]:
+        """The partitions that have a folder, as text."""
+        return {name.partition("=")[2] for name in self._folder.names(f"{self.partition}=*")}
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions into which ``rows`` fall."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+
+    def among(self, partitions: Collection) -> str:
+        """A SQL condition that holds for the rows of ``partitions``."""
+        values = ", ".join(f"'{value}'" for value in partitions)
+        return f"`{self.partition}` IN ({values})" if values else "false"
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or only those of some ``partitions``."""
         schema = self._schema()
@@ -57,15 +79,6 @@ class Table:
             rows = rows.where(self.among(partitions))
         return rows if schema is None else rows.select(*schema.names)
 
-    def among(self, partitions: Collection) -> str:
-        """A SQL condition that holds for the rows of ``partitions``."""
-        values = ", ".join(f"'{value}'" for value in partitions)
-        return f"`{self.partition}` IN ({values})" if values else "false"
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
-
     def overwrite(
         self, rows: DataFrame, columns: list[str] | None = None, **measures: Column
     ) -> dict:
@@ -73,11 +86,11 @@ class Table:
 
         Returns ``row_count`` and the named aggregates, all taken during the write.
         """
-        return self._write(rows, "overwrite", {"partitionOverwriteMode": "static"}, measures, columns)
+        return self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, leaving the stored ones as they are, and return how many."""
-        return self._write(rows, "append", {}, {})["row_count"]
+        return self._write(rows, "append", {})["row_count"]
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> int:
         """Replace the partitions that ``rows`` fall into, and return the number of rows.
@@ -86,9 +99,9 @@ class Table:
         as ``rows`` do not come from this table; for rows that do, use :meth:`rewrite`.
         """
         filled = {"filled": F.collect_set(F.col(self.partition).cast("string"))}
-        written = self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"}, filled)
+        written = self._write(rows, "overwrite", filled, partitionOverwriteMode="dynamic")
         for value in {str(value) for value in partitions} - set(written["filled"]):
-            if self._has_partition(value):
+            if self._folder.has(f"{self.partition}={value}"):
                 self._empty_partition(value, rows.limit(0))
         return written["row_count"]
 
@@ -98,16 +111,22 @@ class Table:
         """:meth:`replace` for rows computed from this very table, safe against a stop at any point.
 
         The rows are staged in full before the table is touched, so :meth:`recover` can finish an
-        interrupted rewrite. Call it, or :meth:`has_applied`, before reading the table.
+        interrupted rewrite. Call it, or :meth:`has_applied`, before reading the table. A new table
+        has nothing to lose, so its first load is written directly and undone if it is cut short.
         """
-        stage = f"stage-{uuid.uuid4().hex}"
+        if self.is_new():
+            self.declare(rows.schema)
+            self._markers.write_marker(_PENDING, {"change_id": change_id, "stage": None})
+            self.append(rows)
+            self._finish(change_id)
+            return
         pending = {
-            "change_id": change_id or stage,
-            "stage": stage,
+            "change_id": change_id,
+            "stage": f"stage-{uuid.uuid4().hex}",
             "schema": rows.schema.jsonValue(),
             "partitions": [str(value) for value in partitions],
         }
-        with self._markers.new_subfolder(stage) as stage_path:
+        with self._markers.new_subfolder(pending["stage"]) as stage_path:
             rows.write.parquet(f"{stage_path}/rows")
             self._markers.write_marker(_PENDING, pending)
             self._publish(pending)
@@ -128,15 +147,20 @@ class Table:
             self.rewrite(kept.unionByName(changes))
 
     def recover(self) -> None:
-        """Finish a rewrite that was staged but not completely published."""
+        """Finish a :meth:`rewrite` that was cut short, or undo it if it was the first load."""
         pending = self._markers.read_marker(_PENDING)
-        if pending and not self._markers.has(_applied(pending["change_id"])):
+        if not pending or self._is_marked(pending["change_id"]):
+            return
+        if pending["stage"]:
             self._publish(pending)
+        else:
+            self.replace(self.read().limit(0), self.partitions())
+            self._finish(None)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the rewrite with this id is in the table, after recovering from any stop."""
         self.recover()
-        return self._markers.has(_applied(change_id))
+        return self._is_marked(change_id)
 
     def stamp(self, note: dict) -> None:
         """Attach a note to the current contents. The next :meth:`overwrite` drops it."""
@@ -150,15 +174,23 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
         staged = reader.parquet(f"{self._markers.path}/{pending['stage']}/rows")
         self.replace(staged, pending["partitions"])
-        self._markers.write_marker(_applied(pending["change_id"]), {})
+        self._finish(pending["change_id"])
+
+    def _finish(self, change_id: str | None) -> None:
+        if change_id is not None:
+            self._markers.write_marker(_applied(change_id), {})
+        self._markers.write_marker(_PENDING, {})
+
+    def _is_marked(self, change_id: str | None) -> bool:
+        return change_id is not None and self._markers.has(_applied(change_id))
 
     def _write(
         self,
         rows: DataFrame,
         mode: str,
-        options: dict[str, str],
         measures: dict[str, Column],
         columns: list[str] | None = None,
+        **options: str,
     ) -> dict:
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
@@ -170,7 +202,8 @@ class Table:
             .select(*(columns or rows.columns))
         )
         writer = output.write.format(self.file_format).mode(mode).options(**options)
-        writer.partitionBy(self.partition).save(self.path)
+        with preferring(rows.sparkSession, *_SMALLEST_TASK):
+            writer.partitionBy(self.partition).save(self.path)
         self.declare(output.schema)
         return observation.get
 
@@ -187,9 +220,6 @@ class Table:
         stored = self._markers.read_marker(_SCHEMA)
         return None if stored is None else StructType.fromJson(stored)
 
-    def _has_partition(self, value: str) -> bool:
-        return Folder(self.spark, self.path).has_match(f"{self.partition}={value}")
-
 
 def _applied(change_id: str) -> str:
     return f"applied/{quote(change_id, safe='')}.json"

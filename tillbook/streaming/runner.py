@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillbook.session import preferring
 from tillbook.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,10 @@ _POLL_SECONDS = 5
 
 
 def watch(
-    spark: SparkSession, path: str, schema: str = RAW_FEED_SCHEMA, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str = RAW_FEED_SCHEMA,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one single file, as a stream."""
     reader = spark.readStream.schema(schema)
@@ -77,15 +81,9 @@ class Runner:
 
         The state goes to RocksDB unless the session has chosen a store.
         """
-        settings = aggregation.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return self.for_each_batch(aggregation, process)
         # A stream copies the settings as it starts, so the session can be put back at once.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with preferring(aggregation.sparkSession, _STATE_STORE, _ROCKSDB):
             return self.for_each_batch(aggregation, process)
-        finally:
-            settings.unset(_STATE_STORE)
 
 
 def follow(query: StreamingQuery) -> None:
