@@ -66,7 +66,7 @@ class LedgerSources:
 
 @dataclass
 class RunReport:
-    """Per table: the figures taken as it was ``written``, and the rows ``copied`` to the database."""
+    """Per table: the figures taken as it was ``written``, and the rows ``copied`` to a database."""
 
     run_id: str
     written: dict[str, dict] = field(default_factory=dict)
@@ -88,7 +88,7 @@ def write_transactions(table: Table, transactions: DataFrame) -> dict:
     """Overwrite the transactions. Returns ``row_count`` and ``total``, which is 0 without rows."""
     with step(f"write {TRANSACTIONS}"):
         figures = table.overwrite(transactions, total=Money.of("interest_amount").sum().double())
-    log.info("%s holds %d rows totalling %.2f", TRANSACTIONS, figures["row_count"], figures["total"])
+    log.info("%s holds %d rows worth %.2f", TRANSACTIONS, figures["row_count"], figures["total"])
     return figures
 
 

@@ -59,8 +59,9 @@ def report_quality(predictions: DataFrame) -> dict[str, float]:
     if not constant_error:
         log.warning("outflow risk cannot be judged on a week with a single outcome")
         return {}
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     quality = {
-        "area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored),
+        "area_under_roc": evaluator.evaluate(scored),
         "squared_error": squared_error,
         "constant_error": constant_error,
     }
@@ -91,8 +92,9 @@ def _fit(examples: DataFrame) -> Column:
         return F.lit((positives + 1) / (size + 2))
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
     labelled = assembled.select("features", F.col("had_outflow").cast("double").alias("label"))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
     with cached(labelled):
-        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(labelled)
+        model = regression.fit(labelled)
     log_odds = F.lit(round(model.intercept, _WEIGHT_DECIMALS))
     for name, weight in zip(_FEATURES, model.coefficients, strict=True):
         log_odds += F.col(name) * round(float(weight), _WEIGHT_DECIMALS)

@@ -24,7 +24,8 @@ def segment_wallets(feed: DataFrame, segments: int = 4, seed: int = 0) -> DataFr
         ),
         "wallet-usage",
     )
-    axes = [F.log1p("active_days"), F.log1p(to_stand_in(F.col("mean_amount"))), F.col("outflow_share")]
+    mean_amount = to_stand_in(F.col("mean_amount"))
+    axes = [F.log1p("active_days"), F.log1p(mean_amount), F.col("outflow_share")]
     spreads = usage.agg(*map(F.stddev_pop, axes)).first()
     scaled = [axis / spread for axis, spread in zip(axes, spreads, strict=True) if spread]
     if not scaled:

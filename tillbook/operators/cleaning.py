@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import MissingColumnsError
 from tillbook.functions import utc
+from tillbook.functions.evaluation import once
 from tillbook.functions.parsing import read_instant, read_number
 
 # The columns that every feed must have, in the order of the clean feed.
@@ -42,10 +43,9 @@ def with_readings(raw: DataFrame) -> DataFrame:
         read_instant(raw, "event_time").alias("time_read"),
         read_number(raw, "amount").alias("amount_read"),
     ]
+    # A feed that is stored typed needs no parsing, and filters on its times should reach the scan.
     if not {("event_time", "timestamp"), ("amount", "double")} <= set(raw.dtypes):
-        # Catalyst copies a projected expression into every filter on it, which would parse each
-        # value twice. It does not look through a generator, so this one-row one halves the work.
-        readings = [F.inline(F.array(F.struct(*readings)))]
+        readings = [once(*readings)]
     return (
         raw.selectExpr(*RAW_COLUMNS)
         .select("*", *readings)

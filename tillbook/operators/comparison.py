@@ -1,11 +1,14 @@
-"""Compare two versions or copies of a table."""
+"""Compare two versions or copies of a table, or the two tables of a ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.history import HISTORY_KEY
+from tillbook.functions.money import Money
+from tillbook.operators.history import HISTORY_KEY, user_days
+from tillbook.operators.interest import above_minimum, with_interest
 from tillbook.operators.skew import repeat_rows
 from tillbook.operators.versions import DELETE, INSERT
+from tillbook.terms import STANDARD_TERMS, InterestTerms
 
 
 def row_surplus(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -40,3 +43,38 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
         F.count_if(F.isnull("source")).alias("surplus"),
     )
     return counts.withColumn("in_sync", F.greatest("differing", "missing", "surplus") == 0)
+
+
+def audit_ledger(
+    history: DataFrame,
+    transactions: DataFrame,
+    rates: DataFrame | None = None,
+    terms: InterestTerms = STANDARD_TERMS,
+    tolerance: float = 1e-6,
+) -> DataFrame:
+    """Per date, for how many users the two tables agree, disagree, or only one of them has rows.
+
+    They agree if the day's transactions add up to its change of balance, with or without the payout
+    that the balance would earn. The feed is not needed. Money that is not finite never agrees.
+    """
+    booked = transactions.groupBy(*HISTORY_KEY).agg(
+        Money.of("interest_amount").sum().alias("booked")
+    )
+    days = history.withColumn("opening", F.lag("balance", default=0.0).over(user_days()))
+    excess = Money.of("opening") + Money.col("booked") - Money.of("balance")
+    is_payout = above_minimum(terms) & (F.expr("abs(excess - interest_amount)") <= tolerance)
+    agrees = (F.abs("excess") <= tolerance) | is_payout
+    counts = (
+        with_interest(days, rates, terms)
+        .join(booked, HISTORY_KEY, "full")
+        .withColumn("excess", F.expr(excess.rough_sql()))
+        .groupBy("date")
+        .agg(
+            F.count_if(agrees).alias("agreeing"),
+            F.count_if(~agrees).alias("disagreeing"),
+            F.count_if(F.isnull("booked")).alias("only_in_history"),
+            F.count_if(F.isnull("balance")).alias("only_in_transactions"),
+        )
+    )
+    faults = F.greatest("disagreeing", "only_in_history", "only_in_transactions")
+    return counts.withColumn("in_order", faults == 0)

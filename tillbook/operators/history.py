@@ -87,7 +87,7 @@ def flagged_days(feed: DataFrame, *aggregates: Column) -> DataFrame:
 
     Balance and movement share one aggregation and one window, so nothing is joined.
     """
-    return with_balance(with_previous_movement(daily_changes(feed, has_movement(), *aggregates)))
+    return with_previous_movement(with_balance(daily_changes(feed, has_movement(), *aggregates)))
 
 
 def flagged_days_from(feed: DataFrame, first: datetime.date) -> DataFrame:
@@ -101,7 +101,7 @@ def flagged_days_from(feed: DataFrame, first: datetime.date) -> DataFrame:
     )
     last_outflow = F.max(F.when(is_outflow(), F.col("booked_on")))
     ends_with_outflow = last_outflow.eqNullSafe(F.max("booked_on")).alias("has_movement")
-    days = with_balance(with_previous_movement(daily_changes(rows, ends_with_outflow)))
+    days = with_previous_movement(with_balance(daily_changes(rows, ends_with_outflow)))
     return days.where(F.col("date") >= first).select(*FLAGGED_COLUMNS)
 
 

@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import Money, decimal_product, with_total
+from tillbook.operators.calendar import fill_dates, latest
 from tillbook.operators.cleaning import as_feed, with_readings
-from tillbook.operators.history import flagged_days
+from tillbook.operators.history import (
+    daily_changes,
+    flagged_days,
+    has_movement,
+    with_balance,
+    with_previous_movement,
+)
 from tillbook.operators.interest import qualifies, with_payout
 from tillbook.operators.rates import with_daily_rate
 from tillbook.terms import STANDARD_TERMS, InterestTerms
@@ -66,6 +73,38 @@ def daily_cost(
     return with_total(bills, "month_to_date", Money.of("interest_total"), month_so_far)
 
 
+def effective_rates(
+    feed: DataFrame, rates: DataFrame | None = None, terms: InterestTerms = STANDARD_TERMS
+) -> DataFrame:
+    """The daily rate that each wallet's money really earned in each month.
+
+    Only active days pay, so this is usually far below the published rate. ``average_balance`` is
+    taken over all of the wallet's calendar ``days`` in the month, overdrawn ones counting as 0.
+    """
+    changes = daily_changes(feed, has_movement())
+    days = with_payout(with_previous_movement(with_balance(changes)), rates, terms)
+    months = (
+        fill_dates(days, "user_id", through=latest(changes))
+        .withColumn("earned", F.when(~F.col("carried"), F.col("interest_amount")))
+        .groupBy("user_id", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            F.count("earned").alias("paid_days"),
+            Money.of("balance").where("balance > 0").sum().double().alias("held"),
+            Money.of("earned").sum().double().alias("interest_total"),
+        )
+    )
+    return months.select(
+        "user_id",
+        "month",
+        "days",
+        "paid_days",
+        (F.col("held") / F.col("days")).alias("average_balance"),
+        "interest_total",
+        F.try_divide("interest_total", "held").alias("effective_rate"),
+    )
+
+
 def top_earners(payouts: DataFrame, places: int = 10) -> DataFrame:
     """Each month's highest earners; ties go to the smaller user id.
 

@@ -164,7 +164,7 @@ def cost_by_minimum_balance(
     paid = (
         unmoved.where(F.col("balance") > min(minimums))
         .groupBy("user_id", cleared.alias("cleared"))
-        .agg(F.count("*").alias("days"), Money.of("interest_amount").sum().alias("interest"))
+        .agg(F.count("*").alias("days"), F.sum("interest_amount").alias("interest"))
         .withColumn("threshold", F.explode(thresholds))
         .where(F.col("threshold") <= F.col("cleared"))
     )
@@ -177,7 +177,7 @@ def cost_by_minimum_balance(
         .agg(
             F.sum("days").alias("payout_rows"),
             F.count_distinct("user_id").alias("user_count"),
-            Money.col("interest").sum().double().alias("interest_total"),
+            Money.of("interest").sum().double().alias("interest_total"),
         )
     )
 

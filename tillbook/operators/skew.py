@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The most rows of one wallet, or copies of one row, that a single task is given.
 CROWDED_ROWS = 100_000
 # Up to this many crowded wallets are split off by a filter, and more by a join.
-_LISTED_WALLETS = 1_000
+LISTED_WALLETS = 1_000
 
 
 def split_crowded(
@@ -18,13 +18,13 @@ def split_crowded(
     natural one, since counting it reads a single column and parses nothing.
     """
     counted = feed if sized_by is None else sized_by
-    sizes = counted.where(F.isnotnull("user_id")).groupBy("user_id").count()
-    crowded = sizes.where(F.col("count") > limit).select("user_id")
-    listed = [row.user_id for row in crowded.take(_LISTED_WALLETS + 1)]
+    sizes = lookup_table(counted.dropna(subset="user_id"), "user_id", F.count("*").alias("rows"))
+    crowded = sizes.where(F.col("rows") > limit).select("user_id")
+    listed = [row.user_id for row in crowded.take(LISTED_WALLETS + 1)]
     if not listed:
         return feed, None
-    if len(listed) > _LISTED_WALLETS:
-        return feed.join(crowded, "user_id", "left_anti"), feed.join(crowded, "user_id", "left_semi")
+    if len(listed) > LISTED_WALLETS:
+        return feed.join(crowded, "user_id", "anti"), feed.join(crowded, "user_id", "semi")
     is_crowded = F.col("user_id").isin(listed)
     return feed.where(~is_crowded), feed.where(is_crowded)
 

@@ -28,7 +28,7 @@ def monthly_statements(
     """A statement per user for every month from their first to the feed's last, idle ones too."""
     flows = per_user_day(feed, has_movement(), *_sum_flows()).repartition("user_id")
     net = Money.col("money_in") + Money.col("money_out")
-    days = with_total(with_previous_movement(flows), "balance", net, user_days_so_far())
+    days = with_previous_movement(with_total(flows, "balance", net, user_days_so_far()))
     user_months = Window.partitionBy("user_id").orderBy("month")
     active_months = (
         with_payout(days, rates, terms)
@@ -128,18 +128,18 @@ def deposit_ages(feed: DataFrame) -> DataFrame:
         "paid_so_far": Money.col("money_in").sum_over(user_days_so_far()),
         "spent": Money.col("money_out").sum_over(all_days),
     }
-    paid_in = Money.col("money_in").double()
-    unspent = (Money.col("paid_so_far") + Money.col("spent")).double()
+    paid_in, unspent = Money.col("money_in"), Money.col("paid_so_far") + Money.col("spent")
     return (
         flows.withColumns(totals)
+        .where(f"{paid_in.rough_sql()} > 0 AND {unspent.rough_sql()} > 0")
+        .withColumn("paid_in", paid_in.double())
         .select(
             "user_id",
             F.col("date").alias("deposit_date"),
-            paid_in.alias("paid_in"),
-            F.least(paid_in, unspent).alias("remaining"),
+            "paid_in",
+            F.least("paid_in", unspent.double()).alias("remaining"),
+            F.datediff(latest(flows), "date").alias("age_days"),
         )
-        .where(F.col("remaining") > 0)
-        .withColumn("age_days", F.datediff(latest(flows), "deposit_date"))
     )
 
 

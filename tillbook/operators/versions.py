@@ -93,7 +93,8 @@ def commit_summary(base: DataFrame, changes: DataFrame) -> DataFrame:
 def _states(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Base rows and changes alike as the state a row has from its ``commit_version`` on."""
     present = F.col("change_type") != DELETE
-    changed = changes.withColumns({"present": present, "balance": F.when(present, F.col("balance"))})
+    balance = F.when(present, F.col("balance"))
+    changed = changes.withColumns({"present": present, "balance": balance})
     initial = with_version(base).withColumn("present", F.lit(True))
     return initial.unionByName(changed, allowMissingColumns=True)
 

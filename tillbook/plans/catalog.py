@@ -6,7 +6,16 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from tillbook.plans import balances, estimates, feed, incremental, interest, ledger, streams, versions
+from tillbook.plans import (
+    balances,
+    estimates,
+    feed,
+    incremental,
+    interest,
+    ledger,
+    streams,
+    versions,
+)
 
 AREAS = (ledger, feed, balances, interest, incremental, versions, streams, estimates)
 

@@ -22,8 +22,8 @@ def ingest_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stored type and missing values of every column of the raw feeds."""
     inputs = Inputs(spark, data_dir)
-    main, kiosk = (profiling.column_profile(inputs.table(name), name) for name in (FEED, KIOSK_FEED))
-    return main.unionByName(kiosk)
+    main = profiling.column_profile(inputs.table(FEED), FEED)
+    return main.unionByName(profiling.column_profile(inputs.table(KIOSK_FEED), KIOSK_FEED))
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def profile_preview(spark: SparkSession, data_dir: str, *, rows: int = 5) -> Dat
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and faulty rows apart, and return the faulty ones with their reason."""
-    valid, quarantine = new_table(spark, "valid", "event_date"), new_table(spark, "faulty", "reason")
+    valid = new_table(spark, "valid", "event_date")
+    quarantine = new_table(spark, "faulty", "reason")
     quarantine_feed(Inputs(spark, data_dir).raw_feed(), valid, quarantine)
     return quarantine.read()
 

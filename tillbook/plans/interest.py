@@ -9,7 +9,7 @@ from tillbook.operators.history import flag_history, flagged_days
 from tillbook.operators.interest import PAYOUT_COLUMNS, explain_qualification, payouts
 from tillbook.operators.intraday import held_balances
 from tillbook.operators.rates import audit_rates
-from tillbook.operators.restatement import rate_adjustments
+from tillbook.operators.restatement import operation_adjustments, rate_adjustments
 from tillbook.sources.inputs import RATE_CORRECTIONS, RATES, STORED_HISTORY, Inputs
 from tillbook.sources.rates import load_rates
 
@@ -49,6 +49,12 @@ def interest_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_adjustments(interest_payouts(spark, data_dir), corrections)
 
 
+def interest_operation_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The interest paid wrongly because repeats, updates and deletes were summed as new rows."""
+    inputs = Inputs(spark, data_dir)
+    return operation_adjustments(inputs.feed(), inputs.rates())
+
+
 def interest_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payouts if only an outflow on the previous calendar day disqualifies."""
     inputs = Inputs(spark, data_dir)
@@ -99,6 +105,12 @@ def daily_interest_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return interest_reports.daily_cost(flagged_days(inputs.feed()), inputs.rates())
 
 
+def interest_effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet's average balance per month, and the daily rate that it really earned."""
+    inputs = Inputs(spark, data_dir)
+    return interest_reports.effective_rates(inputs.feed(), inputs.rates())
+
+
 def top_earners_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users who earn the most interest in each month."""
     return interest_reports.top_earners(interest_payouts(spark, data_dir))

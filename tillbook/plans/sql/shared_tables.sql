@@ -130,7 +130,7 @@ standing AS (
     FROM (SELECT *, coalesce(upper(trim(cdc_operation, ' ')) = 'DELETE', false) AS deleted FROM feed)
     QUALIFY NOT deleted AND row_number() OVER (
         PARTITION BY user_id, account_id, event_time
-        ORDER BY cdc_sequence_num DESC NULLS LAST, deleted DESC, amount DESC) = 1
+        ORDER BY cdc_sequence_num DESC NULLS LAST, deleted DESC, amount DESC, outflow DESC) = 1
 ),
 transfers AS (
     SELECT event_time, abs(feed.amount) AS amount,

@@ -6,7 +6,6 @@ from tillbook.jobs.ledger import Ledger
 from tillbook.sources.database import Database
 from tillbook.sources.scratch import new_path
 from tillbook.sources.tables import Table
-from tillbook.streaming.runner import Runner
 
 
 def new_table(spark: SparkSession, label: str, partition: str = "date") -> Table:
@@ -19,11 +18,6 @@ def new_ledger(spark: SparkSession) -> Ledger:
     return Ledger(spark, new_path(spark, "ledger"))
 
 
-def new_runner(spark: SparkSession) -> Runner:
-    """A runner that streams all files that have arrived, and then stops."""
-    return Runner(new_path(spark, "stream-checkpoint"))
-
-
 def target_database(spark: SparkSession) -> Database:
     """The database that the environment names, or else a new embedded one."""
     return Database.from_environment() or Database.embedded(spark)

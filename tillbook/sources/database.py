@@ -18,6 +18,7 @@ from tillbook.sources import scratch
 
 log = logging.getLogger(__name__)
 
+URL_VARIABLE = "TILLBOOK_JDBC_URL"
 _COPY_ATTEMPTS = 3
 
 # For embedded trial databases: writers queue for a table rather than fight over its pages, and
@@ -51,7 +52,7 @@ class Database:
         ``TILLBOOK_JDBC_USER``, ``_PASSWORD``, ``_CLASS``, ``_CONNECTIONS`` and ``_BATCH_SIZE`` are
         optional.
         """
-        url = environment.get("TILLBOOK_JDBC_URL")
+        url = environment.get(URL_VARIABLE)
         if not url:
             return None
         return cls(
@@ -71,7 +72,7 @@ class Database:
         """
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
-            raise RuntimeError("executors cannot reach an embedded database: set TILLBOOK_JDBC_URL")
+            raise RuntimeError(f"executors cannot reach an embedded database: set {URL_VARIABLE}")
         location = urlparse(scratch.new_path(spark, "database"))
         if location.scheme not in ("", "file"):
             raise RuntimeError("an embedded database needs scratch space on a mounted file system")
