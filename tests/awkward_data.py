@@ -33,7 +33,12 @@ SCHEMAS = {
     "rate_corrections": _RATES,
     "stored_history": pa.schema(_HISTORY),
     "history_changes": pa.schema(
-        {**_HISTORY, "change_type": pa.string(), "commit_version": pa.int64(), "committed_at": _INSTANT}
+        {
+            **_HISTORY,
+            "change_type": pa.string(),
+            "commit_version": pa.int64(),
+            "committed_at": _INSTANT,
+        }
     ),
     "change_messages": MESSAGES,
 }
@@ -52,11 +57,14 @@ _DAYS = [
 _NEXT_DAYS = [*_DAYS[4:], *(datetime.date(2025, 6, day) for day in (1, 1, 2, 3, 3, 4))]
 _CLOCKS = ["", " 10:00:00", "T10:00:00.000Z", "T07:00:00-03:00", " 10:00:00.000001", " 00:14:59"]
 _CLOCKS += [" 00:15:00", " 02:30:00", " 10:00:30", "T23:30:00.5-03:00", "T01:00:00+05:30"]
-_BAD_TIMES = [None, "", "soon", "2025-02-30 10:00:00", "01/05/2025", "2025-05-01 25:00:00", "10:00:00"]
-_SIZES = ["100", "100.00", "0.1", "0.2", "99.7", "50", "0", "250.5", "1e2", "0.0001", ".5", "150000"]
+_BAD_TIMES = [None, "", "soon", "2025-02-30 10:00:00", "01/05/2025"]
+_BAD_TIMES += ["2025-05-01 25:00:00", "10:00:00"]
+_SIZES = ["100", "100.00", "0.1", "0.2", "99.7", "50", "0", "250.5"]
+_SIZES += ["1e2", "0.0001", ".5", "150000"]
 _BAD_AMOUNTS = [None, "", "1,5", "(2)", "$3", "−4", "1d", "0x10", "n/a"]
 _TYPES = ["DEPOSIT", "TRANSFER_IN", "TRANSFER_IN", "WITHDRAWAL", "TRANSFER_OUT"]
 _ODD_TYPES = [None, "", "withdrawal", "WITHDRAWAL ", "DEPÓSITO", "INTEREST"]
+_ODD_SOURCES = [None, "", "APP", "agência"]
 _OPERATIONS = ["INSERT"] * 8 + ["UPDATE", "DELETE", " delete ", "SNAPSHOT", None]
 
 
@@ -116,7 +124,7 @@ def feed_rows(
             "transaction_type": mostly(kind, _ODD_TYPES),
             "cdc_operation": draw.choice(_OPERATIONS),
             "cdc_sequence_num": mostly(number, [None]),
-            "source_system": mostly(draw.choice(["app", "bank"]), [None, "", "APP", "agência"], 0.1),
+            "source_system": mostly(draw.choice(["app", "bank"]), _ODD_SOURCES, 0.1),
         }
         rows += [row] * mostly(1, [2, 3])
     return rows
@@ -158,7 +166,8 @@ def _kiosk_rows(draw: random.Random) -> list[dict]:
 
 def _rate_rows(draw: random.Random, count: int) -> list[dict]:
     dates = [*map(str, _DAYS), None, "2025-05-02 00:00:00", " 2025-05-03", "2025-04-31"]
-    rates = ["0.001", "0.0010", "1.2E-3", " 0.0009 ", "0.00123457", "0", "-0.001", "1%", "0,1", None]
+    rates = ["0.001", "0.0010", "1.2E-3", " 0.0009 ", "0.00123457", "0", "-0.001"]
+    rates += ["1%", "0,1", None]
     return [{"date": draw.choice(dates), "rate": draw.choice(rates)} for _ in range(count)]
 
 

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -26,3 +28,23 @@ def awkward_dir(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> Path:
     return awkward_data.write_empty(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request) -> Iterator[Callable]:
+    """Run the cases of a parametrized test in threads, as one small query leaves most cores idle.
+
+    ``side_by_side(request, check)`` starts ``check(**parameters)`` for every selected case of the
+    test, and returns or raises what it does for the current one.
+    """
+    pool, outcomes = ThreadPoolExecutor(6), {}
+
+    def outcome(test: pytest.FixtureRequest, check: Callable) -> object:
+        if test.node not in outcomes:
+            for item in request.session.items:
+                if item.function is test.function:
+                    outcomes[item] = pool.submit(check, **item.callspec.params)
+        return outcomes[test.node].result()
+
+    yield outcome
+    pool.shutdown(cancel_futures=True)

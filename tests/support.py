@@ -2,9 +2,10 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -34,7 +35,8 @@ def local_session(scratch: Path) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "200")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -46,16 +48,33 @@ def local_session(scratch: Path) -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session of its own on the same cluster, so that other tests keep their settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of the process."""
+
+
+def stop_after(owner: object, method: str) -> AbstractContextManager:
+    """Make a method raise :class:`Stopped` once it has done its work."""
+    original = getattr(owner, method)
+
+    def work_and_stop(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, method, work_and_stop)
+
+
+def data_files(folder: str) -> set[Path]:
+    files = set(Path(folder).rglob("*.parquet"))
+    assert files
+    return files
 
 
 def may(day: int) -> datetime.date:
@@ -122,9 +141,16 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that it ended up with."""
+    """Run a query and return the physical plan that it ended up with, subqueries included."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    kept, skipped_from = [], None
+    for line in rows._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is not None and depth >= skipped_from:
+            continue
+        skipped_from = depth if "== Initial Plan ==" in line else None
+        kept.append(line)
+    return "\n".join(kept)
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -1,15 +1,17 @@
 """Every query that SQL can state returns exactly that, on realistic, awkward and empty inputs."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import assert_same_rows, query_files
+from tests.support import assert_same_rows, query_files, session_with
 from tillbook.plans.catalog import named_queries, sql_definitions
 
 QUERIES = named_queries()
 DEFINITIONS = sql_definitions()
 
 
-def check(spark, name, folder):
+def check(spark, folder, name):
     result = QUERIES[name](spark, str(folder))
     expected = query_files(folder, DEFINITIONS[name])
     assert result.columns == expected.column_names
@@ -17,16 +19,21 @@ def check(spark, name, folder):
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def utc_spark(spark):
+    return session_with(spark, {"spark.sql.session.timeZone": "UTC"})
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_realistic_input(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+def test_on_realistic_input(request, side_by_side, utc_spark, data_root, name):
+    side_by_side(request, partial(check, utc_spark, data_root / "sf0.001"))
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_input(spark, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
+def test_on_awkward_input(request, side_by_side, spark, awkward_dir, name):
+    assert side_by_side(request, partial(check, spark, awkward_dir)) > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_input(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_on_empty_input(request, side_by_side, spark, empty_dir, name):
+    side_by_side(request, partial(check, spark, empty_dir))
