@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, entry, feed_of, query_files, rows_of
+from tests.support import assert_same_rows, entry, feed_of, query_files, rows_of, session_with
 from tillbook.operators import skew
 from tillbook.operators.components import connected_components
 from tillbook.operators.interest_variants import lowest_balance_payouts
@@ -21,7 +21,7 @@ DEFINITIONS = sql_definitions()
 
 @pytest.mark.parametrize("listed_wallets", [1000, 1], ids=["split by filter", "split by join"])
 def test_balance_after_each_row(spark, awkward_dir, monkeypatch, listed_wallets):
-    monkeypatch.setattr(skew, "LISTED_WALLETS", listed_wallets)
+    monkeypatch.setattr(skew, "LISTED_GROUPS", listed_wallets)
     result = balance_after_each_row(Inputs(spark, str(awkward_dir)).feed(), crowded_rows=8)
     assert_same_rows(result, query_files(awkward_dir, DEFINITIONS["running_balance_per_event"]))
 
@@ -65,6 +65,21 @@ def test_overdraft_guard_on_a_crowded_wallet_that_stays_solvent(spark):
     assert rows_of(replay_with_guard(feed_of(spark, rows), crowded_rows=1)) == [(1, 3, 0, 0, 4)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_huge_group_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "LANE_ROWS", 100)
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    session = session_with(spark, settings)
+    rows = session.range(3000, numPartitions=8).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id END AS key"
+    )
+    lookup = session.range(2000).selectExpr("id AS key", "-id AS value")
+    joined = skew.salted_join(rows, lookup, ["key"], skew.group_sizes(rows, "key"), how)
+    assert_same_rows(joined, rows.join(lookup, "key", how))
+    placed = Counter(rows_of(joined.select("key", F.spark_partition_id())))
+    assert max(placed.values()) <= 500
+
+
 def test_many_copies_of_a_row_are_dealt_out_to_several_tasks(spark):
     counts = spark.createDataFrame([("many", 1001), ("one", 1)], "name string, times long")
     copies = skew.repeat_rows(counts, F.col("times"), share=100)

@@ -13,7 +13,7 @@ from tillbook.functions.money import Money
 from tillbook.jobs.steps import step
 from tillbook.operators.history import FLAGGED_COLUMNS, HISTORY_COLUMNS, flagged_days
 from tillbook.operators.interest import payouts
-from tillbook.operators.transactions import all_transactions
+from tillbook.operators.transactions import transactions_to_store
 from tillbook.sources.database import Database
 from tillbook.sources.feed import read_feed
 from tillbook.sources.rates import load_rates
@@ -96,7 +96,7 @@ def store_transactions(sources: LedgerSources, table: Table) -> dict:
     """Rebuild the transactions table alone. Returns the figures of :func:`write_transactions`."""
     feed, rates = sources.load(table.spark)
     paid = payouts(flagged_days(feed), rates, sources.terms)
-    return write_transactions(table, all_transactions(feed, paid))
+    return write_transactions(table, transactions_to_store(feed, paid))
 
 
 def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
@@ -136,7 +136,7 @@ def run_ledger(
     report = RunReport(run_id or uuid.uuid4().hex)
     feed, rates = sources.load(ledger.spark)
     with cached(flagged_days(feed).select(*FLAGGED_COLUMNS)) as days:
-        transactions = all_transactions(feed, payouts(days, rates, sources.terms))
+        transactions = transactions_to_store(feed, payouts(days, rates, sources.terms))
         writes = ((HISTORY, write_history, days), (TRANSACTIONS, write_transactions, transactions))
         for name, write, rows in writes:
             table = ledger.tables[name]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs.steps import step
 from tillbook.operators.messages import DECODED_COLUMNS, dead_letters, decode_messages
+from tillbook.operators.skew import with_lane
 from tillbook.operators.validation import FAULTS, split_by_validity
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
@@ -19,7 +20,7 @@ def quarantine_feed(raw: DataFrame, valid_table: Table, quarantine: Table) -> di
 
     Returns the number of rows per reason, and under ``"valid"`` that of the valid rows.
     """
-    valid, faulty = split_by_validity(raw)
+    valid, faulty = map(with_lane, split_by_validity(raw))
     with step("write valid rows"):
         counts = {"valid": valid_table.overwrite(valid)["row_count"]}
     with step("write quarantine"):

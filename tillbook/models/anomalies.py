@@ -4,11 +4,12 @@ A row is judged only by the wallet's earlier days. The verdict is therefore know
 closes, before interest is paid, and an odd row cannot make itself look normal.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import utc
-from tillbook.operators.history import HISTORY_KEY, is_outflow, per_user_day, user_days
+from tillbook.operators.history import HISTORY_KEY, is_outflow, per_user_day, user_days_before
+from tillbook.operators.skew import group_sizes, salted_join
 
 # Timing is learned as counts in this many equal parts of the UTC day.
 _DAY_PARTS = 6
@@ -19,14 +20,18 @@ _DIRECTIONS = ("in", "out")
 
 
 def unusual_transactions(
-    feed: DataFrame, min_history: int = 10, max_deviations: float = 3.5, rarest_share: float = 0.005
+    feed: DataFrame,
+    min_history: int = 10,
+    max_deviations: float = 3.5,
+    rarest_share: float = 0.005,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of a validated feed that are far too large for their wallet, or come at an odd time.
 
     ``amount_score`` is how many standard deviations the log size lies above the wallet's earlier
     rows in the same direction; it needs ``min_history`` of them. ``time_share`` is the smoothed
     share of its earlier rows in the same part of the day. ``reason`` is ``amount``, ``time`` or
-    ``amount_and_time``.
+    ``amount_and_time``. ``sized_by`` is as in ``split_crowded``.
     """
     rows = feed.withColumns(
         {
@@ -43,8 +48,9 @@ def unusual_transactions(
     earlier_rows = F.col("rows_in") + F.col("rows_out")
     too_large = F.when(F.col("amount_score") > max_deviations, "amount")
     odd_time = F.when(F.col("time_share") < rarest_share, "time")
+    sizes = group_sizes(feed if sized_by is None else sized_by, "user_id")
     return (
-        rows.join(_habits(rows), HISTORY_KEY)
+        salted_join(rows, _habits(rows), HISTORY_KEY, sizes)
         .select(
             "user_id",
             "event_time",
@@ -69,7 +75,7 @@ def _habits(rows: DataFrame) -> DataFrame:
         tallies[f"rows_{direction}"] = F.count_if(matches)
         tallies[f"sizes_{direction}"] = F.sum(size)
         tallies[f"squares_{direction}"] = F.sum(size * size)
-    earlier_days = user_days().rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = user_days_before()
     return (
         per_user_day(rows, *(tally.alias(name) for name, tally in tallies.items()))
         .select(*HISTORY_KEY, *(F.sum(name).over(earlier_days).alias(name) for name in tallies))

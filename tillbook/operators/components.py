@@ -2,13 +2,14 @@
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The edge count never grows, and long chains need only a
-logarithmic number of passes in practice.
+logarithmic number of passes in practice. Every component ends as a star around its smallest node,
+so the joins are salted.
 """
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import lookup_table
+from tillbook.operators.skew import group_sizes, salted_join
 from tillbook.sources.scratch import materialize
 
 
@@ -21,8 +22,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     settled = False
     while not settled:
         progress = Observation()
-        rewired = _small_star(_large_star(edges)).observe(progress, F.max("moved").alias("moved"))
-        edges = materialize(rewired.select("high", "low"), "edges")
+        rewired = _small_star(_large_star(edges), group_sizes(edges, "high"))
+        observed = rewired.observe(progress, F.max("moved").alias("moved"))
+        edges = materialize(observed.select("high", "low"), "edges")
         settled = not progress.get.get("moved")
     roots = edges.select("low").distinct().select("low", "low")
     return edges.union(roots).toDF("node", "component")
@@ -31,16 +33,16 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own smallest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select(
+    return salted_join(edges, lowest, ["low"], group_sizes(edges, "low"), "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, sizes: DataFrame) -> DataFrame:
     """Tie every node, and each of its smaller neighbours, to the smallest of them."""
     stays = F.col("low") == F.col("lowest")
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        salted_join(edges, _lowest_neighbours(edges), ["high"], sizes)
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),
@@ -52,4 +54,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return lookup_table(edges, "high", F.min("low").alias("lowest"))
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))

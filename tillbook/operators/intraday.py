@@ -12,7 +12,7 @@ from tillbook.functions import utc
 from tillbook.functions.money import Money, with_total
 from tillbook.operators.calendar import fill_dates
 from tillbook.operators.history import HISTORY_KEY, user_days
-from tillbook.operators.skew import CROWDED_ROWS, lookup_table, split_crowded
+from tillbook.operators.skew import CROWDED_ROWS, group_sizes, salted_join, split_crowded
 from tillbook.sources.scratch import materialize
 
 MINUTE_KEY = ["user_id", "minute"]
@@ -30,8 +30,6 @@ def within_minutes(steps: DataFrame, *order: str) -> DataFrame:
     in_order = Window.partitionBy(*MINUTE_KEY).orderBy(*order)
     return (
         steps.withColumn("minute", utc.period_number("event_time", utc.MINUTE))
-        # A join would add this filter to one side only, and its sides could not share a shuffle.
-        .where(F.isnotnull("minute"))
         .withColumn("so_far", Money.col("change").sum_over(in_order))
         .withColumn("place", F.row_number().over(in_order))
     )
@@ -65,12 +63,14 @@ def balance_after_each_row(
     ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
     if crowded is None:
         return _with_balance_after(ordinary)
-    instants = _instants(crowded)
-    openings = minute_balances(instants).select(*MINUTE_KEY, "opening")
-    balances = instants.join(openings, MINUTE_KEY).select(
+    instants = materialize(_instants(crowded), "instants")
+    steps = within_minutes(instants, "event_time")
+    openings = minute_balances(steps).select(*MINUTE_KEY, "opening")
+    balances = steps.join(openings, MINUTE_KEY).select(
         *_INSTANT_KEY, (Money.col("opening") + Money.col("so_far")).double().alias("balance_after")
     )
-    return _with_balance_after(ordinary).unionByName(crowded.join(balances, _INSTANT_KEY))
+    crowded = salted_join(crowded, balances, _INSTANT_KEY, sizes=instants)
+    return _with_balance_after(ordinary).unionByName(crowded)
 
 
 def held_balances(
@@ -87,7 +87,8 @@ def held_balances(
     held = _lowest_per_day(instants, last_date)
     if crowded is None:
         return held
-    minutes = minute_balances(_instants(crowded), F.min("event_time").alias("event_time"))
+    steps = within_minutes(_instants(crowded), "event_time")
+    minutes = minute_balances(steps, F.min("event_time").alias("event_time"))
     return held.unionByName(_lowest_per_day(minutes, last_date))
 
 
@@ -105,8 +106,8 @@ def account_balances(feed: DataFrame, instant: Column) -> DataFrame:
     )
     total = Money.col("total")
     # A join rather than a window, since nothing bounds the accounts of one owner.
-    wallets = lookup_table(accounts, "user_id", total.sum().double().alias("wallet_balance"))
-    return accounts.join(wallets, "user_id").select(
+    wallets = accounts.groupBy("user_id").agg(total.sum().double().alias("wallet_balance"))
+    return salted_join(accounts, wallets, ["user_id"], group_sizes(accounts, "user_id")).select(
         "user_id",
         "account_id",
         total.double().alias("account_balance"),
@@ -122,8 +123,9 @@ def _with_balance_after(feed: DataFrame) -> DataFrame:
 
 
 def _instants(feed: DataFrame) -> DataFrame:
-    changes = feed.groupBy(*_INSTANT_KEY).agg(Money.of("amount").sum().alias("change"))
-    return within_minutes(changes, "event_time")
+    return feed.groupBy(*_INSTANT_KEY).agg(
+        Money.of("amount").sum().alias("change"), F.count("*").alias("rows")
+    )
 
 
 def _lowest_per_day(spans: DataFrame, last_date: Column) -> DataFrame:

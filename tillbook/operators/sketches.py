@@ -9,22 +9,27 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import Money, with_total
 from tillbook.functions.nonfinite import from_stand_in, is_finite, to_stand_in
 from tillbook.operators.calendar import fill_dates, fill_months
+from tillbook.operators.skew import LANE, with_lane
 from tillbook.sources.scratch import materialize
 
 # 2^15 registers: a standard error of about 0.6%.
 _HLL_BITS = 15
-# Quantiles are off by at most one part in this many of the ranks.
-_QUANTILE_ACCURACY = 5_000
+# With this size, 99 in 100 quantiles are off by less than 0.06% of the ranks.
+_QUANTILE_SIZE = 5_000
 # Counts from this many counters are off by less than 0.1% of the rows.
 _HEAVY_COUNTERS = 4_096
+_MERGE_LANES = 1_024
 
 
 def active_users(feed: DataFrame) -> DataFrame:
     """Estimated distinct users on every date the feed spans, and in the 30 days ending on it."""
-    daily = feed.groupBy(F.col("event_date").alias("date")).agg(
-        F.hll_sketch_agg("user_id", _HLL_BITS).alias("users")
+    daily = _sketch(
+        feed.withColumnRenamed("event_date", "date"),
+        "date",
+        build=F.hll_sketch_agg("user_id", _HLL_BITS),
+        merge=F.hll_union_agg("sketch"),
     )
-    every_date = fill_dates(daily).withColumn("users", F.when(~F.col("carried"), F.col("users")))
+    every_date = fill_dates(daily).withColumn("users", F.when(~F.col("carried"), F.col("sketch")))
     month = F.hll_union_agg("users", True).over(Window.orderBy("date").rowsBetween(-29, 0))
     return every_date.select(
         "date",
@@ -76,24 +81,41 @@ def heavy_users(feed: DataFrame, share: float = 0.01) -> DataFrame:
     if share < 0.004:
         raise ValueError(f"a share of {share} is within the error of the counts")
     cut = 0.75 * share
-    top = F.call_function(
-        "approx_top_k", F.col("user_id"), F.lit(math.ceil(2 / share)), F.lit(_HEAVY_COUNTERS)
-    )
-    return (
-        feed.groupBy(F.col("event_date").alias("date"))
-        .agg(top.alias("top"), F.count("*").alias("day_rows"))
-        .select("date", F.inline("top").alias("user_id", "estimated_rows"), "day_rows")
-        .where(F.col("estimated_rows") >= F.col("day_rows") * cut)
+    daily = _sketch(
+        feed.withColumnRenamed("event_date", "date"),
+        "date",
+        build=F.expr(f"approx_top_k_accumulate(user_id, {_HEAVY_COUNTERS})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {_HEAVY_COUNTERS})"),
     )
+    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
+    return daily.select(
+        "date", F.inline(top).alias("user_id", "estimated_rows"), F.col("size").alias("day_rows")
+    ).where(F.col("estimated_rows") >= F.col("day_rows") * cut)
 
 
 def _quantiles(rows: DataFrame, group: str, value: Column, percentiles: Sequence[int]) -> DataFrame:
     """Per group and ``percentile``: the group's ``size`` and the ``value`` found there."""
-    values = F.percentile_approx(value, [p / 100 for p in percentiles], _QUANTILE_ACCURACY)
+    build = F.kll_sketch_agg_double(value, _QUANTILE_SIZE)
+    merge = F.kll_merge_agg_double("sketch", _QUANTILE_SIZE)
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percentiles]))
     return (
-        rows.groupBy(group)
-        .agg(F.count("*").alias("size"), values.alias("value"))
-        .withColumn("percentile", F.lit(list(percentiles)))
+        _sketch(rows, group, build, merge)
+        .withColumns({"percentile": F.lit(list(percentiles)), "value": values})
         .select(group, "size", F.inline(F.arrays_zip("percentile", "value")))
         .select(group, "percentile", "size", "value")
     )
+
+
+def _sketch(rows: DataFrame, group: str, build: Column, merge: Column) -> DataFrame:
+    """Each group's ``sketch`` and ``size``.
+
+    A large input yields a million partial sketches of one group, too many for one task. They are
+    merged lane by lane first.
+    """
+    return (
+        with_lane(rows, _MERGE_LANES)
+        .groupBy(group, LANE)
+        .agg(build.alias("sketch"), F.count("*").alias("size"))
+        .groupBy(group)
+        .agg(merge.alias("sketch"), F.sum("size").alias("size"))
+    )

@@ -1,12 +1,64 @@
-"""Tools for work that cannot be summed up before the shuffle, where one key may be huge."""
+"""Tools for work that cannot be summed up before the shuffle, where one key may be huge.
+
+Adaptive execution splits large shuffle partitions by their compressed size, and so overlooks even
+millions of copies of one row. Such groups are salted here with a *lane*.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of one wallet, or copies of one row, that a single task is given.
+LANE = "lane"
+# The most rows of one wallet, or copies of one row, that a single task is given to work through.
 CROWDED_ROWS = 100_000
-# Up to this many crowded wallets are split off by a filter, and more by a join.
-LISTED_WALLETS = 1_000
+# The rows of one key for which a join opens another lane.
+LANE_ROWS = 25_000
+# Only this many of the largest groups are singled out. No other can hold 0.1% of the rows.
+LISTED_GROUPS = 1_000
+
+
+def lane(lanes: Column | int) -> Column:
+    """A salt below ``lanes``, taken from the task that holds the row.
+
+    Unlike a hash it separates equal rows, and unlike a random number it is the same on a retry.
+    """
+    return F.pmod(F.spark_partition_id(), lanes)
+
+
+def with_lane(rows: DataFrame, lanes: int = 16) -> DataFrame:
+    """Add a :func:`lane`, by which a ``Table`` shares out the writing of each partition."""
+    return rows.withColumn(LANE, lane(lanes))
+
+
+def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
+    """The number of ``rows`` for each value of ``keys`` without a null."""
+    return rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("rows"))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which a huge group of ``rows`` is spread over many tasks.
+
+    ``sizes`` are :func:`group_sizes` for some or all of the ``keys``. They decide how many lanes a
+    group gets, and to how many its ``lookup`` rows are copied, but never affect the result.
+    """
+    sized_keys = [name for name in sizes.columns if name in keys]
+    lanes = F.least(F.ceil(F.col("rows") / LANE_ROWS), F.lit(_shuffle_tasks(rows))).cast("int")
+    largest = F.broadcast(
+        sizes.where(F.col("rows") > LANE_ROWS)
+        .orderBy(F.desc("rows"), *sized_keys)
+        .limit(LISTED_GROUPS)
+        .select(*sized_keys, lanes.alias("lanes"))
+    )
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(largest, sized_keys, "left").withColumn(LANE, salt).drop("lanes")
+
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return salted(rows, lane(lanes)).join(copies, [*keys, LANE], how).drop(LANE)
 
 
 def split_crowded(
@@ -17,26 +69,17 @@ def split_crowded(
     ``sized_by`` may give any superset of the feed's rows to count instead. The raw feed is the
     natural one, since counting it reads a single column and parses nothing.
     """
-    counted = feed if sized_by is None else sized_by
-    sizes = lookup_table(counted.dropna(subset="user_id"), "user_id", F.count("*").alias("rows"))
-    crowded = sizes.where(F.col("rows") > limit).select("user_id")
-    listed = [row.user_id for row in crowded.take(LISTED_WALLETS + 1)]
+    sizes = group_sizes(feed if sized_by is None else sized_by, "user_id")
+    too_large = sizes.where(F.col("rows") > limit)
+    listed = [row.user_id for row in too_large.orderBy(F.desc("rows")).take(LISTED_GROUPS)]
     if not listed:
         return feed, None
-    if len(listed) > LISTED_WALLETS:
-        return feed.join(crowded, "user_id", "anti"), feed.join(crowded, "user_id", "semi")
-    is_crowded = F.col("user_id").isin(listed)
-    return feed.where(~is_crowded), feed.where(is_crowded)
-
-
-def lookup_table(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """``aggregates`` per ``key``, for joining back to rows in which one key may be huge.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    plain ``groupBy`` would reuse its own. Returning the key as an aggregate forces a fresh one.
-    """
-    grouped = rows.groupBy(F.col(key).alias("group"))
-    return grouped.agg(F.min(key).alias(key), *aggregates).drop("group")
+    is_listed = F.col("user_id").isin(listed)
+    others, crowded = feed.where(~is_listed), feed.where(is_listed)
+    if len(listed) < LISTED_GROUPS:
+        return others, crowded
+    also_crowded = others.join(too_large, "user_id", "left_semi")
+    return others.join(too_large, "user_id", "left_anti"), crowded.unionByName(also_crowded)
 
 
 def repeat_rows(rows: DataFrame, times: Column, share: int = CROWDED_ROWS) -> DataFrame:
@@ -44,5 +87,9 @@ def repeat_rows(rows: DataFrame, times: Column, share: int = CROWDED_ROWS) -> Da
     shares = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(share))))
     copies = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(share)))
     # An explicit count, or adaptive execution would merge these few rows back into one task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return shares.repartition(tasks).withColumn("copy", F.explode(copies)).select(*rows.columns)
+    dealt = shares.repartition(_shuffle_tasks(rows))
+    return dealt.withColumn("copy", F.explode(copies)).select(*rows.columns)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import with_lane
+
 # ``interest_amount`` holds deposits and withdrawals as well as payouts.
 TRANSACTION_COLUMNS = ["user_id", "date", "interest_amount"]
 PAYOUT_ENTRY_TYPE = "INTEREST"
@@ -20,6 +22,12 @@ def all_transactions(feed: DataFrame, payouts: DataFrame) -> DataFrame:
     return feed_entries(feed).unionByName(payouts.select(*TRANSACTION_COLUMNS))
 
 
+def transactions_to_store(feed: DataFrame, payouts: DataFrame) -> DataFrame:
+    """:func:`all_transactions` for a ``Table``. Only the feed rows can repeat and need a lane."""
+    entries = with_lane(feed_entries(feed))
+    return entries.unionByName(payouts.select(*TRANSACTION_COLUMNS), allowMissingColumns=True)
+
+
 def detailed_transactions(feed: DataFrame, payouts: DataFrame) -> DataFrame:
     """The transactions with time, account and kind kept, so that payouts can be told apart."""
     entries = feed.select(

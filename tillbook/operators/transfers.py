@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.nonfinite import is_finite
 from tillbook.operators.components import connected_components
-from tillbook.operators.skew import lookup_table
+from tillbook.operators.skew import group_sizes, salted_join
 from tillbook.terms import TRANSFER_IN, TRANSFER_OUT
 
 _TRANSFER_KEY = ("event_time", "amount")
@@ -44,8 +44,10 @@ def wallet_groups(feed: DataFrame) -> DataFrame:
         .agg(_sole("sender").alias("sender"), _sole("receiver").alias("receiver"))
     )
     members = connected_components(links, "sender", "receiver").toDF("user_id", "group_id")
-    sizes = lookup_table(members, "group_id", F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+    sizes = group_sizes(members, "group_id")
+    return salted_join(members, sizes, ["group_id"], sizes).select(
+        "user_id", "group_id", F.col("rows").alias("group_size")
+    )
 
 
 def _legs(feed: DataFrame) -> DataFrame:

@@ -60,5 +60,6 @@ def wallet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that pass validation but do not fit their wallet's amounts or timing."""
-    valid, _ = split_by_validity(Inputs(spark, data_dir).raw_feed())
-    return anomalies.unusual_transactions(valid)
+    raw = Inputs(spark, data_dir).raw_feed()
+    valid, _ = split_by_validity(raw)
+    return anomalies.unusual_transactions(valid, sized_by=raw)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.skew import LANE
 from tillbook.session import preferring
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import cached
@@ -28,7 +29,8 @@ class Table:
     """A folder of data files partitioned by one date or bucket column, with a single writer.
 
     The partition column is never null, and the calendar or the bucket count bounds its values, so
-    lists of partitions may be held in Python.
+    lists of partitions may be held in Python. Rows that may repeat without limit should come with a
+    lane (see ``skew.with_lane``), which is not stored.
     """
 
     def __init__(
@@ -115,7 +117,7 @@ class Table:
         has nothing to lose, so its first load is written directly and undone if it is cut short.
         """
         if self.is_new():
-            self.declare(rows.schema)
+            self.declare(rows.drop(LANE).schema)
             self._markers.write_marker(_PENDING, {"change_id": change_id, "stage": None})
             self.append(rows)
             self._finish(change_id)
@@ -196,10 +198,12 @@ class Table:
         aggregates = [measure.alias(name) for name, measure in measures.items()]
         # Rebalancing gathers a small partition in one file but spreads a large one over many tasks.
         # Measuring after that shuffle keeps the figures exact when tasks are retried.
+        spread_by = [name for name in (self.partition, LANE) if name in rows.columns]
         output = (
-            rows.hint("rebalance", self.partition)
+            rows.hint("rebalance", *spread_by)
             .observe(observation, F.count("*").alias("row_count"), *aggregates)
             .select(*(columns or rows.columns))
+            .drop(LANE)
         )
         writer = output.write.format(self.file_format).mode(mode).options(**options)
         with preferring(rows.sparkSession, *_SMALLEST_TASK):
