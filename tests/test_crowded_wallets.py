@@ -22,6 +22,7 @@ DEFINITIONS = sql_definitions()
 @pytest.mark.parametrize("listed_wallets", [1000, 1], ids=["split by filter", "split by join"])
 def test_balance_after_each_row(spark, awkward_dir, monkeypatch, listed_wallets):
     monkeypatch.setattr(skew, "LISTED_GROUPS", listed_wallets)
+    monkeypatch.setattr(skew, "LANE_ROWS", 2)
     result = balance_after_each_row(Inputs(spark, str(awkward_dir)).feed(), crowded_rows=8)
     assert_same_rows(result, query_files(awkward_dir, DEFINITIONS["running_balance_per_event"]))
 
@@ -77,7 +78,7 @@ def test_a_salted_join_spreads_a_huge_group_and_changes_no_row(spark, monkeypatc
     joined = skew.salted_join(rows, lookup, ["key"], skew.group_sizes(rows, "key"), how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
     placed = Counter(rows_of(joined.select("key", F.spark_partition_id())))
-    assert max(placed.values()) <= 500
+    assert max(placed.values()) == 1000 / 8
 
 
 def test_many_copies_of_a_row_are_dealt_out_to_several_tasks(spark):
@@ -88,7 +89,9 @@ def test_many_copies_of_a_row_are_dealt_out_to_several_tasks(spark):
     assert max(Counter(placed).values()) <= 200
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("lane_rows", [1000, 250], ids=["plain joins", "salted joins"])
+def test_components_of_chains_stars_and_tangles(spark, monkeypatch, lane_rows):
+    monkeypatch.setattr(skew, "LANE_ROWS", lane_rows)
     draw = random.Random(4)
     chain = draw.sample(range(200), 200)
     links = list(zip(chain, chain[1:], strict=False))

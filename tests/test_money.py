@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
-from tillbook.functions.money import Money, decimal_product, with_total
+from tillbook.functions.money import Money, decimal_product, product, with_total
 
 
 def totals(spark, groups: list[list[str | None]]) -> list[float]:
@@ -86,6 +86,18 @@ def test_arithmetic_stays_exact(spark):
     assert tuple(result.first()) == (0, 0, 0.3)
 
 
+def test_products_of_ordinary_balances_and_rates_are_the_nearest_double(spark):
+    draw = random.Random(3)
+    factors = [
+        (Fraction(draw.randrange(10**9), 10**4), Fraction(draw.randrange(10**5), 10**8))
+        for _ in range(2000)
+    ]
+    cases = [(float(balance), float(rate), float(balance * rate)) for balance, rate in factors]
+    cases += [(a, b, a * b) for a, b in [(1 / 3, 1e-9), (1e305, 0.5), (math.inf, 0.1)]]
+    rows = spark.createDataFrame(cases, "balance double, rate double, expected double")
+    assert rows.where(product("balance", "rate") != F.col("expected")).collect() == []
+
+
 def test_decimal_product(spark):
     rows = spark.createDataFrame(
         [(0, 100.07, 0.0011), (1, 1e18, 0.5), (2, math.nan, 0.001), (3, 1e30, 0.001)],

@@ -56,6 +56,7 @@ def test_filters_reach_the_files(plan_of):
         "history_every_day",
         "interest_effective_rates",
         "interest_every_day",
+        "interest_late_adjustments",
         "interest_operation_adjustments",
         "interest_threshold_costs",
         "ledger_run_metrics",

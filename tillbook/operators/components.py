@@ -1,15 +1,14 @@
 """Connected components of an undirected graph.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). The edge count never grows, and long chains need only a
-logarithmic number of passes in practice. Every component ends as a star around its smallest node,
-so the joins are salted.
+MapReduce and Beyond" (2014). They turn every component into a star around its smallest node. The
+edge count never grows, and long chains need only a logarithmic number of passes in practice.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import group_sizes, salted_join
+from tillbook.operators import skew
 from tillbook.sources.scratch import materialize
 
 
@@ -19,37 +18,39 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     edges = materialize(edges.distinct(), "edges")
-    settled = False
-    while not settled:
-        progress = Observation()
-        rewired = _small_star(_large_star(edges), group_sizes(edges, "high"))
-        observed = rewired.observe(progress, F.max("moved").alias("moved"))
-        edges = materialize(observed.select("high", "low"), "edges")
-        settled = not progress.get.get("moved")
+    while (shape := _shape(edges)).tangled:
+        edges = materialize(_rewire(edges, has_hubs=shape.top_degree > skew.LANE_ROWS), "edges")
     roots = edges.select("low").distinct().select("low", "low")
     return edges.union(roots).toDF("node", "component")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of every edge on to that node's own smallest neighbour."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return salted_join(edges, lowest, ["low"], group_sizes(edges, "low"), "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
+def _shape(edges: DataFrame) -> Row:
+    """Whether the graph is still ``tangled`` rather than all stars, and its ``top_degree``."""
+    return (
+        edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), F.bool_or("is_high").alias("is_high"))
+        .selectExpr("bool_or(is_high AND degree > 1) AS tangled", "max(degree) AS top_degree")
+        .first()
     )
 
 
-def _small_star(edges: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Tie every node, and each of its smaller neighbours, to the smallest of them."""
-    stays = F.col("low") == F.col("lowest")
+def _rewire(edges: DataFrame, has_hubs: bool) -> DataFrame:
+    """One large-star and one small-star step."""
+
+    def join_on(end: str, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        if has_hubs:
+            return skew.salted_join(rows, lookup, [end], skew.group_sizes(edges, end), how)
+        return rows.join(lookup, end, how)
+
+    # Move the low end of every edge on to that node's own smallest neighbour.
+    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
+    moved = join_on("low", edges, onward, "left").selectExpr("high", "nvl(lowest, low) AS low")
+    # Tie every node, and each of its smaller neighbours, to the smallest of them.
     return (
-        salted_join(edges, _lowest_neighbours(edges), ["high"], sizes)
-        .select(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | ~stays).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+        join_on("high", moved, _lowest_neighbours(moved), "inner")
+        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        .distinct()
     )
 
 

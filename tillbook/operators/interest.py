@@ -8,6 +8,7 @@ enter balances.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import product
 from tillbook.operators.history import FLAGGED_COLUMNS, HISTORY_COLUMNS
 from tillbook.operators.rates import with_daily_rate
 from tillbook.terms import STANDARD_TERMS, InterestTerms
@@ -35,7 +36,7 @@ def qualifies(
 def with_interest(balances: DataFrame, rates: DataFrame | None, terms: InterestTerms) -> DataFrame:
     """Add ``daily_rate``, ``used_default`` and the ``interest_amount`` that ``balance`` earns."""
     rated = with_daily_rate(balances, rates, terms)
-    return rated.withColumn("interest_amount", F.expr("balance * daily_rate"))
+    return rated.withColumn("interest_amount", product("balance", "daily_rate"))
 
 
 def payouts(

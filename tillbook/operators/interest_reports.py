@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import Money, decimal_product, with_total
+from tillbook.functions.money import Money, decimal_product, product, with_total
 from tillbook.operators.calendar import fill_dates, latest
 from tillbook.operators.cleaning import as_feed, with_readings
 from tillbook.operators.history import (
@@ -67,7 +67,7 @@ def daily_cost(
         )
     )
     bills = with_daily_rate(dates, rates, terms).select(
-        *dates.columns, "daily_rate", F.expr("paid_balance * daily_rate AS interest_total")
+        *dates.columns, "daily_rate", product("paid_balance", "daily_rate").alias("interest_total")
     )
     month_so_far = Window.partitionBy(F.trunc("date", "month")).orderBy("date")
     return with_total(bills, "month_to_date", Money.of("interest_total"), month_so_far)

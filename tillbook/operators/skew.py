@@ -4,8 +4,6 @@ Adaptive execution splits large shuffle partitions by their compressed size, and
 millions of copies of one row. Such groups are salted here with a *lane*.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,28 +35,37 @@ def group_sizes(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: list[str], sizes: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which a huge group of ``rows`` is spread over many tasks.
 
     ``sizes`` are :func:`group_sizes` for some or all of the ``keys``. They decide how many lanes a
-    group gets, and to how many its ``lookup`` rows are copied, but never affect the result.
+    group gets, and to how many its ``lookup`` rows are copied, but never affect the result. The
+    keys must have the same types on both sides.
     """
+    large = sizes.where(F.col("rows") > LANE_ROWS)
+    if large.isEmpty():
+        return rows.join(lookup, keys, how)
+    tasks = _shuffle_tasks(rows)
     sized_keys = [name for name in sizes.columns if name in keys]
-    lanes = F.least(F.ceil(F.col("rows") / LANE_ROWS), F.lit(_shuffle_tasks(rows))).cast("int")
-    largest = F.broadcast(
-        sizes.where(F.col("rows") > LANE_ROWS)
-        .orderBy(F.desc("rows"), *sized_keys)
-        .limit(LISTED_GROUPS)
-        .select(*sized_keys, lanes.alias("lanes"))
-    )
+    needed = F.least(F.ceil(F.col("rows") / LANE_ROWS), F.lit(tasks)).cast("int").alias("lanes")
+    largest = large.orderBy(F.desc("rows"), *sized_keys).limit(LISTED_GROUPS)
     lanes = F.coalesce("lanes", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(largest, sized_keys, "left").withColumn(LANE, salt).drop("lanes")
+        # A group's lanes go to consecutive tasks, where hashing them could let several collide.
+        task = F.pmod(F.hash(*keys).cast("long") + F.col("salt"), tasks).cast("int")
+        return (
+            side.join(F.broadcast(largest.select(*sized_keys, needed)), sized_keys, "left")
+            .withColumn("salt", salt)
+            .select(*side.columns, task.alias(LANE))
+            .repartitionById(tasks, LANE)
+        )
 
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return salted(rows, lane(lanes)).join(copies, [*keys, LANE], how).drop(LANE)
+    matches_nothing = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    spread = salted(rows, lane(F.when(matches_nothing, tasks).otherwise(lanes)))
+    return spread.join(copies.hint("merge"), [*keys, LANE], how).drop(LANE)
 
 
 def split_crowded(
@@ -86,10 +93,10 @@ def repeat_rows(rows: DataFrame, times: Column, share: int = CROWDED_ROWS) -> Da
     """Repeat each row a positive number of ``times``, dealing large counts out to many tasks."""
     shares = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(share))))
     copies = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(share)))
-    # An explicit count, or adaptive execution would merge these few rows back into one task.
     dealt = shares.repartition(_shuffle_tasks(rows))
     return dealt.withColumn("copy", F.explode(copies)).select(*rows.columns)
 
 
 def _shuffle_tasks(rows: DataFrame) -> int:
+    """For ``repartition``: without a count, adaptive execution would merge the shares again."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
