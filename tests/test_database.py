@@ -15,7 +15,7 @@ from tillbook.jobs.ledger import (
     copy_to_database,
     run_ledger,
 )
-from tillbook.jobs.replication import DatabaseCopy
+from tillbook.jobs.replication import COPY_TABLE, DatabaseCopy
 from tillbook.operators.history import HISTORY_COLUMNS
 from tillbook.operators.versions import apply_log
 from tillbook.sources.database import Database
@@ -52,6 +52,7 @@ def test_settings_come_from_the_environment_and_secrets_stay_out_of_logs():
         }
     )
     assert (database.user, database.password, database.connections) == ("clerk", "made-up", 3)
+    assert database.jdbc_class == "org.postgresql.Driver"
     assert "made-up" not in repr(database)
 
 
@@ -104,7 +105,7 @@ def test_exports_bring_the_copy_to_each_newest_version_once(spark, awkward_dir,
         assert not copy.export(base, changes.where(f"commit_version <= {version}")).isEmpty()
         assert copy.version() == version
         expected = apply_log(base, changes, through=version).select(*HISTORY_COLUMNS)
-        assert_same_rows(database.read(spark, HISTORY), expected)
+        assert_same_rows(database.read(spark, COPY_TABLE), expected)
     assert copy.export(base, changes).isEmpty()
 
 
@@ -116,7 +117,7 @@ def test_a_failed_export_changes_neither_rows_nor_marker(spark, database):
     changes = spark.createDataFrame(
         [(1, may(1), -5.0, "update", 1)], f"{columns}, change_type string, commit_version long"
     )
-    copy = DatabaseCopy(spark, database)
+    copy = DatabaseCopy(spark, database, HISTORY)
     copy.load(base, changes, version=0)
     with pytest.raises(StepFailedError):
         copy.export(base, changes)

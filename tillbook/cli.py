@@ -176,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     export = command(_export)
     export.add_argument("--base", required=True, help="version 0 of the history")
     export.add_argument("--changes", required=True, help="its log of changes")
-    export.add_argument("--database-table", default=ledger.HISTORY)
+    export.add_argument("--database-table", default=replication.COPY_TABLE)
 
     stream = command(_stream, _add_terms)
     stream.add_argument("job", choices=STREAM_JOBS)

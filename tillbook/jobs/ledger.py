@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
     Tables left by different runs are refused, so a half-finished run never reaches the database.
     """
     with step("check stored tables"):
-        runs = {name: table.read_stamp().get("run_id") for name, table in ledger.tables.items()}
+        runs = {name: _run_of(table) for name, table in ledger.tables.items()}
         if len(set(runs.values())) > 1:
             raise InconsistentStateError(f"the tables come from different runs: {runs}")
     copied = {}
@@ -134,20 +135,32 @@ def run_ledger(
         StepFailedError: naming the step that failed.
     """
     report = RunReport(run_id or uuid.uuid4().hex)
-    feed, rates = sources.load(ledger.spark)
-    with cached(flagged_days(feed).select(*FLAGGED_COLUMNS)) as days:
-        transactions = transactions_to_store(feed, payouts(days, rates, sources.terms))
-        writes = ((HISTORY, write_history, days), (TRANSACTIONS, write_transactions, transactions))
-        for name, write, rows in writes:
-            table = ledger.tables[name]
-            if table.read_stamp().get("run_id") == report.run_id:
-                log.info("%s is already complete for run %s", name, report.run_id)
-            else:
-                table.stamp({"run_id": report.run_id, "figures": write(table, rows)})
-            report.written[name] = table.read_stamp()["figures"]
-            if name == stop_after:
-                log.warning("run %s stops after %s", report.run_id, name)
-                return report
-    if database is not None:
+    tables = {HISTORY: ledger.history} if stop_after == HISTORY else ledger.tables
+    due = [name for name, table in tables.items() if _run_of(table) != report.run_id]
+    log.info("run %s has to write: %s", report.run_id, ", ".join(due) or "nothing")
+    if due:
+        _write_tables(sources, ledger, due, report.run_id)
+    report.written = {name: table.read_stamp()["figures"] for name, table in tables.items()}
+    if stop_after is not None:
+        log.warning("run %s stops after %s", report.run_id, stop_after)
+    elif database is not None:
         report.copied = copy_to_database(ledger, database)
     return report
+
+
+def _write_tables(sources: LedgerSources, ledger: Ledger, due: list[str], run_id: str) -> None:
+    """Write the tables that are ``due``, stamping each with the run as soon as it is complete."""
+    feed, rates = sources.load(ledger.spark)
+    days = flagged_days(feed).select(*FLAGGED_COLUMNS)
+    with cached(days) if len(due) > 1 else nullcontext():
+        if HISTORY in due:
+            figures = write_history(ledger.history, days)
+            ledger.history.stamp({"run_id": run_id, "figures": figures})
+        if TRANSACTIONS in due:
+            rows = transactions_to_store(feed, payouts(days, rates, sources.terms))
+            figures = write_transactions(ledger.transactions, rows)
+            ledger.transactions.stamp({"run_id": run_id, "figures": figures})
+
+
+def _run_of(table: Table) -> str | None:
+    return table.read_stamp().get("run_id")

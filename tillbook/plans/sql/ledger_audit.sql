@@ -1,8 +1,7 @@
 WITH days AS (
     SELECT user_id, date, balance, balance * coalesce(rate, 0.001) AS payout,
         lag(balance, 1, 0) OVER (PARTITION BY user_id ORDER BY date) AS opening
-    FROM versioned_history LEFT JOIN rates USING (date)
-    WHERE version = 2
+    FROM stored_history LEFT JOIN rates USING (date)
 ),
 compared AS (
     SELECT date, balance, booked, opening + booked - balance AS excess,

@@ -19,6 +19,7 @@ from tillbook.sources import scratch
 log = logging.getLogger(__name__)
 
 URL_VARIABLE = "TILLBOOK_JDBC_URL"
+_POSTGRESQL = "jdbc:postgresql:"
 _COPY_ATTEMPTS = 3
 
 # For embedded trial databases: writers queue for a table rather than fight over its pages, and
@@ -55,11 +56,13 @@ class Database:
         url = environment.get(URL_VARIABLE)
         if not url:
             return None
+        # JDBC does not find a class on its own if the jar was added with ``--jars``.
+        usual_class = "org.postgresql.Driver" if url.startswith(_POSTGRESQL) else None
         return cls(
             url,
             user=environment.get("TILLBOOK_JDBC_USER"),
             password=environment.get("TILLBOOK_JDBC_PASSWORD"),
-            jdbc_class=environment.get("TILLBOOK_JDBC_CLASS"),
+            jdbc_class=environment.get("TILLBOOK_JDBC_CLASS", usual_class),
             connections=int(environment.get("TILLBOOK_JDBC_CONNECTIONS", cls.connections)),
             batch_size=int(environment.get("TILLBOOK_JDBC_BATCH_SIZE", cls.batch_size)),
         )
@@ -141,7 +144,7 @@ class Database:
             "batchsize": self.batch_size,
             "fetchsize": self.batch_size,
         }
-        if self.url.startswith("jdbc:postgresql:"):
+        if self.url.startswith(_POSTGRESQL):
             # Take text for columns of other types, such as uuid, and send batches as one statement.
             options.update(stringtype="unspecified", reWriteBatchedInserts="true")
         return {name: value for name, value in options.items() if value is not None}

@@ -76,7 +76,8 @@ class Table:
         # Delta keeps its own schema and refuses to be given one.
         if schema is not None and self.file_format != "delta":
             reader = reader.schema(schema)
-        rows = reader.load(self.path)
+        folders = self._folders_of(partitions or ())
+        rows = reader.load(folders, basePath=self.path) if folders else reader.load(self.path)
         if partitions is not None:
             rows = rows.where(self.among(partitions))
         return rows if schema is None else rows.select(*schema.names)
@@ -160,10 +161,14 @@ class Table:
             self._finish(None)
 
     def has_applied(self, change_id: str) -> bool:
-        """Whether the rewrite with this id is in the table, after recovering from any stop."""
+        """Whether the change with this id is in the table, after recovering from any stop."""
         self.recover()
         return self._is_marked(change_id)
 
+    def mark_applied(self, change_id: str) -> None:
+        """Record a change for :meth:`has_applied`. The next :meth:`overwrite` forgets it."""
+        self._markers.write_marker(_applied(change_id), {})
+
     def stamp(self, note: dict) -> None:
         """Attach a note to the current contents. The next :meth:`overwrite` drops it."""
         self._markers.write_marker(_STAMP, note)
@@ -172,6 +177,13 @@ class Table:
         """The note from :meth:`stamp`; empty if there is none."""
         return self._markers.read_marker(_STAMP) or {}
 
+    def _folders_of(self, partitions: Collection) -> list[str]:
+        """Folders to read instead of listing the whole table; none if a log names its files."""
+        if self._folder.has_match("_{delta_log,spark_metadata}"):
+            return []
+        names = {f"{self.partition}={value}" for value in partitions}
+        return [f"{self.path}/{name}" for name in sorted(names) if self._folder.has(name)]
+
     def _publish(self, pending: dict) -> None:
         reader = self.spark.read.schema(StructType.fromJson(pending["schema"]))
         staged = reader.parquet(f"{self._markers.path}/{pending['stage']}/rows")
@@ -180,7 +192,7 @@ class Table:
 
     def _finish(self, change_id: str | None) -> None:
         if change_id is not None:
-            self._markers.write_marker(_applied(change_id), {})
+            self.mark_applied(change_id)
         self._markers.write_marker(_PENDING, {})
 
     def _is_marked(self, change_id: str | None) -> bool:
