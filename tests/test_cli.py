@@ -3,12 +3,14 @@
 import json
 import shlex
 
+import pyarrow as pa
 import pytest
 
-from tests.support import entry, may, rows_of, write_table
+from tests.support import RAW_SCHEMA, entry, may, rows_of, write_table
 from tillbook import cli
 from tillbook.plans.catalog import named_queries
 from tillbook.sources.database import URL_VARIABLE, Database
+from tillbook.streaming.runner import RAW_FEED_SCHEMA
 
 
 @pytest.fixture
@@ -56,6 +58,17 @@ def test_commands_on_single_tables(spark, tillbook, feed, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/e").count() == 1
 
 
+def test_user_ids_may_be_text(spark, tillbook, tmp_path):
+    schema = RAW_SCHEMA.set(1, pa.field("user_id", pa.string()))
+    feed = write_table(tmp_path / "feed.parquet", [entry("u-1", 1, 200)], schema)
+    tillbook(f"run --feed {feed} --ledger {tmp_path}/ledger")
+    declared = RAW_FEED_SCHEMA.replace("user_id bigint", "user_id string")
+    folders = f"--source {feed} --target {tmp_path}/live --checkpoint {tmp_path}/checkpoint"
+    tillbook(f"stream wallet-history {folders} --schema '{declared}'")
+    for table in ("ledger/wallet_history", "live"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{table}")) == [("u-1", 200, may(1))]
+
+
 def test_a_second_export_sends_nothing(spark, tillbook, awkward_dir, monkeypatch):
     monkeypatch.setenv(URL_VARIABLE, Database.embedded(spark).url)
     base, changes = awkward_dir / "stored_history.parquet", awkward_dir / "history_changes.parquet"

@@ -18,6 +18,7 @@ from tillbook.operators.history import (
 )
 from tillbook.operators.interest import payouts
 from tillbook.operators.interest_reports import top_earners
+from tillbook.operators.restatement import transactions_difference
 from tillbook.operators.transactions import all_transactions
 from tillbook.sources.inputs import Inputs
 from tillbook.sources.rates import load_rates, read_rates
@@ -109,9 +110,10 @@ def test_the_highest_rate_of_a_date_applies_once(spark, tmp_path, caplog):
     )
 
 
-def test_typed_rates_are_usable(spark, tmp_path):
-    path = write_table(tmp_path / "rates.parquet", [{"date": may(1), "rate": 0.002}], None)
-    assert rows_of(read_rates(spark, path)) == [(may(1), 0.002)]
+@pytest.mark.parametrize("name", ["", "rates.parquet", "*.parquet"])
+def test_typed_rates_are_found_by_folder_file_or_pattern(spark, tmp_path, name):
+    write_table(tmp_path / "rates.parquet", [{"date": may(1), "rate": 0.002}], None)
+    assert rows_of(read_rates(spark, f"{tmp_path}/{name}")) == [(may(1), 0.002)]
 
 
 @pytest.mark.parametrize("location", [None, "absent", "only-markers", "no-rate.parquet"])
@@ -129,6 +131,11 @@ def test_unreadable_rates_fail_rather_than_pay_the_default(spark, tmp_path):
         read_rates(spark, str(tmp_path))
 
 
+def test_an_overturned_payout_and_an_equal_late_deposit_cancel_in_the_export(spark):
+    feed, late = feed_of(spark, [entry(1, 1, 350)]), feed_of(spark, [entry(1, 1, "0.35")])
+    assert_same_rows(transactions_difference(feed, late), [(1, may(1), 0.35035, "insert")])
+
+
 def test_compounding_can_lift_a_balance_over_the_minimum(spark):
     feed = feed_of(spark, [entry(1, 1, 1000), entry(1, 2, -900)])
     assert_same_rows(

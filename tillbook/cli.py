@@ -119,9 +119,14 @@ def _export(spark: SparkSession, args: Arguments) -> dict:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job over the files that land in a folder."""
-    runner = Runner(args.checkpoint, args.interval)
     settings = StreamSettings(
-        args.source, args.target, runner, args.files_per_batch, args.rates, _terms(args)
+        sources=args.source,
+        target=args.target,
+        runner=Runner(args.checkpoint, args.interval),
+        files_per_batch=args.files_per_batch,
+        rates_path=args.rates,
+        terms=_terms(args),
+        schema=args.schema,
     )
     follow(STREAM_JOBS[args.job](spark, settings).query)
 
@@ -185,6 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="a folder that all executors share")
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--schema", help='if not the usual one: "event_time timestamp, ..."')
 
     query = command(_query, _add_output)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")

@@ -121,21 +121,10 @@ def with_total(rows: DataFrame, name: str, money: Money, frame: WindowSpec) -> D
     return rows.withColumn(name, money.sum_over(frame)).withColumn(name, Money.col(name).double())
 
 
-def product(amount: str, factor: str) -> Column:
-    """The product of two double columns without binary noise: 0.103, not 0.10300000000000001.
-
-    Nothing is rounded away: a result only moves to a number of 12 decimals that lies within the
-    error of the multiplication.
-    """
-    noisy = f"({amount} * {factor})"
-    clean = f"rint({noisy} * 1e12) / 1e12"
-    return F.expr(f"if(abs({clean} - {noisy}) <= abs({noisy}) * 5e-16, {clean}, {noisy})")
-
-
 def decimal_product(amount: str, factor: str) -> Column:
     """The product of two double columns, exact to 18 decimals; null unless it is below 10^20.
 
-    It is slower than :func:`product`, and for sums whose last digit could decide something.
+    It is for the few sums in which the last digit of a double product could decide something.
     """
     return F.expr(
         f"""coalesce(

@@ -74,6 +74,11 @@ class RunReport:
     copied: dict[str, int] = field(default_factory=dict)
 
 
+def run_of(table: Table) -> str | None:
+    """The id of the run that completed a table, if one did."""
+    return table.read_stamp().get("run_id")
+
+
 def write_history(table: Table, days: DataFrame) -> dict:
     """Overwrite the history with flagged ``days``. Returns ``row_count`` and ``user_count``."""
     with step(f"write {HISTORY}"):
@@ -106,7 +111,7 @@ def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
     Tables left by different runs are refused, so a half-finished run never reaches the database.
     """
     with step("check stored tables"):
-        runs = {name: _run_of(table) for name, table in ledger.tables.items()}
+        runs = {name: run_of(table) for name, table in ledger.tables.items()}
         if len(set(runs.values())) > 1:
             raise InconsistentStateError(f"the tables come from different runs: {runs}")
     copied = {}
@@ -136,7 +141,7 @@ def run_ledger(
     """
     report = RunReport(run_id or uuid.uuid4().hex)
     tables = {HISTORY: ledger.history} if stop_after == HISTORY else ledger.tables
-    due = [name for name, table in tables.items() if _run_of(table) != report.run_id]
+    due = [name for name, table in tables.items() if run_of(table) != report.run_id]
     log.info("run %s has to write: %s", report.run_id, ", ".join(due) or "nothing")
     if due:
         _write_tables(sources, ledger, due, report.run_id)
@@ -160,7 +165,3 @@ def _write_tables(sources: LedgerSources, ledger: Ledger, due: list[str], run_id
             rows = transactions_to_store(feed, payouts(days, rates, sources.terms))
             figures = write_transactions(ledger.transactions, rows)
             ledger.transactions.stamp({"run_id": run_id, "figures": figures})
-
-
-def _run_of(table: Table) -> str | None:
-    return table.read_stamp().get("run_id")

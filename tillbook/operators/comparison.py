@@ -1,5 +1,7 @@
 """Compare two versions or copies of a table, or the two tables of a ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +13,33 @@ from tillbook.operators.versions import DELETE, INSERT
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
 
-def row_surplus(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each distinct row whose count differs, with the ``surplus`` of ``new`` over ``old``."""
+def row_surplus(old: DataFrame, new: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row whose count differs, with the ``surplus`` of ``new`` over ``old``.
+
+    Columns that the comparison is ``ignoring`` are taken from the side that has the surplus.
+    """
+    surplus = F.sum("side")
+    carried = (
+        F.when(surplus > 0, F.max_by(name, "side")).otherwise(F.min_by(name, "side")).alias(name)
+        for name in ignoring
+    )
     return (
-        new.withColumn("surplus", F.lit(1))
-        .unionByName(old.withColumn("surplus", F.lit(-1)))
-        .groupBy(*new.columns)
-        .agg(F.sum("surplus").alias("surplus"))
+        new.withColumn("side", F.lit(1))
+        .unionByName(old.withColumn("side", F.lit(-1)))
+        .groupBy(*new.drop(*ignoring).columns)
+        .agg(surplus.alias("surplus"), *carried)
         .where(F.col("surplus") != 0)
     )
 
 
-def row_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+def row_difference(old: DataFrame, new: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """The inserts and deletes that turn one keyless table into another.
 
     Equal rows count: a row that ``new`` holds twice more often is inserted twice.
     """
     change_type = F.when(F.col("surplus") > 0, INSERT).otherwise(DELETE).alias("change_type")
-    return repeat_rows(row_surplus(old, new), F.abs("surplus")).select(*new.columns, change_type)
+    changes = repeat_rows(row_surplus(old, new, ignoring), F.abs("surplus"))
+    return changes.select(*new.columns, change_type)
 
 
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._child(pattern)) or ()
+
     def subfolder(self, name: str) -> Folder:
         """A folder inside this one, which need not exist."""
         inner = copy.copy(self)
@@ -38,16 +41,15 @@ class Folder:
 
     def has_match(self, pattern: str) -> bool:
         """Whether any entry matches a glob pattern."""
-        return bool(self._fs.globStatus(self._child(pattern)))
+        return bool(self._matches(pattern))
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern)) or ()
-        return [entry.getPath().getName() for entry in found]
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
 
     def has_data(self) -> bool:
-        """Whether the path is a file, or a folder that holds more than hidden and marker files."""
-        return self.is_file() or self.has_match("[!_.]*")
+        """Whether the path, which may be a pattern, leads to more than hidden and marker files."""
+        return any(entry.isFile() for entry in self._matches("")) or self.has_match("[!_.]*")
 
     def write_marker(self, name: str, content: dict) -> None:
         """Create or replace a marker."""
