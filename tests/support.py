@@ -82,7 +82,7 @@ def may(day: int) -> datetime.date:
 
 
 def entry(user: int | str | None, when: int | str | None, amount: object, **others: object) -> dict:
-    """A raw feed row. ``when`` is a time as text, or a day of May; the type follows the sign."""
+    """A made-up raw feed row. ``when`` is a time or a day of May; the type follows the sign."""
     return {
         "event_time": f"{may(when)} 12:00:00" if isinstance(when, int) else when,
         "user_id": user,

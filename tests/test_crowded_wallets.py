@@ -19,6 +19,19 @@ from tillbook.sources.inputs import Inputs
 DEFINITIONS = sql_definitions()
 
 
+@pytest.mark.parametrize(
+    "total, own, is_crowded",
+    [(270, 90, False), (450, 150, True), (3000, 300, False), (6000, 600, True)],
+    ids=["a third of few", "a third of more", "less than a task", "huge in itself"],
+)
+def test_which_wallets_count_as_crowded(spark, monkeypatch, total, own, is_crowded):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", (100, 500))
+    feed = spark.range(total).selectExpr(f"if(id < {own}, 0, id) AS user_id")
+    ordinary, crowded = skew.split_crowded(feed)
+    assert (crowded is not None) == is_crowded
+    assert ordinary.count() == (total - own if is_crowded else total)
+
+
 @pytest.mark.parametrize("listed_wallets", [1000, 1], ids=["split by filter", "split by join"])
 def test_balance_after_each_row(spark, awkward_dir, monkeypatch, listed_wallets):
     monkeypatch.setattr(skew, "LISTED_GROUPS", listed_wallets)

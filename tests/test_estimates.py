@@ -3,16 +3,19 @@
 import datetime
 import math
 import random
+import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import entry, feed_of, may, query_files, rows_of
+from tests.support import assert_same_rows, entry, feed_of, may, query_files, rows_of
 from tillbook.models import anomalies, cost_forecast, outflow_risk, segments
 from tillbook.operators import sketches
+from tillbook.operators.validation import split_by_validity
 from tillbook.plans import estimates
 from tillbook.plans.catalog import named_queries, sql_definitions
 from tillbook.plans.interest import payout_audit_sample
@@ -120,6 +123,15 @@ def test_the_audit_sample_is_fair_and_repeatable(spark, data_root):
         assert 0.4 < (sample[column] > medians).mean() < 0.6
 
 
+def test_the_audit_sample_takes_all_payouts_of_a_quiet_date(spark, awkward_dir):
+    paid = f"""
+        SELECT date, user_id, balance, balance * 0.001, count(*) OVER (PARTITION BY date) AS size
+        FROM ({DEFINITIONS["interest_payouts"]}) QUALIFY size <= 20
+    """
+    drawn = payout_audit_sample(spark, str(awkward_dir)).where("day_payouts <= 20")
+    assert_same_rows(drawn, query_files(awkward_dir, paid))
+
+
 @pytest.mark.parametrize(
     "name, size, whole",
     [
@@ -128,10 +140,10 @@ def test_the_audit_sample_is_fair_and_repeatable(spark, data_root):
     ],
     ids=["feed", "transactions"],
 )
-def test_previews_show_real_rows(spark, data_root, name, size, whole):
-    shown = Counter(rows_of(QUERIES[name](spark, str(data_root / "sf0.001"))))
+def test_previews_show_real_rows(spark, folder, name, size, whole):
+    shown = Counter(map(repr, rows_of(QUERIES[name](spark, folder))))
     assert shown.total() == size
-    assert shown <= Counter(rows_of(query_files(data_root / "sf0.001", whole)))
+    assert shown <= Counter(map(repr, rows_of(query_files(folder, whole))))
 
 
 def test_outflow_risk_keeps_up_with_counting_recent_outflows(spark, data_root):
@@ -214,6 +226,31 @@ def test_unusual_transactions_are_judged_by_their_own_wallet(spark):
     assert rows_of(found.select("user_id", "reason")) == [(1, "amount"), (2, "time")]
 
 
+def test_typical_amounts_and_time_shares_come_from_earlier_days_only(spark, awkward_dir):
+    valid, _ = split_by_validity(Inputs(spark, str(awkward_dir)).raw_feed())
+    rows = rows_of(valid.select("user_id", "event_time", "transaction_type", "amount"))
+    expected = []
+    for user, time, kind, _ in rows:
+        earlier = [row for row in rows if row[0] == user and row[1].date() < time.date()]
+        alike = [row[3] for row in earlier if (row[2] in OUTFLOW_TYPES) == (kind in OUTFLOW_TYPES)]
+        typical = statistics.geometric_mean(1 + abs(a) for a in alike) - 1 if alike else None
+        in_part = sum(row[1].hour // 4 == time.hour // 4 for row in earlier)
+        if earlier:
+            expected.append((user, time, kind, typical, (in_part + 0.5) / (len(earlier) + 3)))
+    judged = anomalies.unusual_transactions(valid, min_history=1, rarest_share=1)
+    columns = ["user_id", "event_time", "transaction_type", "typical_amount", "time_share"]
+    assert_same_rows(judged.select(*columns), expected)
+
+
+def test_most_slipped_decimal_points_are_found(spark, data_root):
+    valid, _ = split_by_validity(Inputs(spark, str(data_root / "sf0.01")).raw_feed())
+    # These slips by three places are made up for the test.
+    slipped = F.expr("cdc_sequence_num % 97 = 0 AND event_time > '2025-05-10'")
+    feed = valid.withColumn("amount", F.col("amount") * F.when(slipped, 1000).otherwise(1))
+    found = anomalies.unusual_transactions(feed).where(slipped)
+    assert found.count() > 0.5 * feed.where(slipped).count()
+
+
 def test_few_ordinary_transactions_look_unusual(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = estimates.unusual_transactions(spark, folder).count()

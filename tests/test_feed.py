@@ -121,6 +121,7 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 
 def test_every_row_is_either_valid_or_quarantined_for_its_first_fault(spark, tmp_path):
+    # The damaged values are made up for the test.
     rows = [
         entry(1, 1, 5),
         entry(1, 1, 0, transaction_type="WITHDRAWAL"),

@@ -1,6 +1,8 @@
 """Every query that SQL can state returns exactly that, on realistic, awkward and empty inputs."""
 
+import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -37,3 +39,11 @@ def test_on_awkward_input(request, side_by_side, spark, awkward_dir, name):
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_on_empty_input(request, side_by_side, spark, empty_dir, name):
     side_by_side(request, partial(check, spark, empty_dir))
+
+
+def test_the_documentation_lists_every_query_with_its_columns(empty_dir):
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    documented = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", text, re.MULTILINE))
+    assert list(documented) == list(QUERIES)
+    for name, sql in DEFINITIONS.items():
+        assert documented[name].split(", ") == query_files(empty_dir, sql).column_names

@@ -12,7 +12,7 @@ from tillbook.functions import utc
 from tillbook.functions.money import Money, with_total
 from tillbook.operators.calendar import fill_dates
 from tillbook.operators.history import HISTORY_KEY, user_days
-from tillbook.operators.skew import CROWDED_ROWS, group_sizes, salted_join, split_crowded
+from tillbook.operators.skew import group_sizes, salted_join, split_crowded
 from tillbook.sources.scratch import materialize
 
 MINUTE_KEY = ["user_id", "minute"]
@@ -56,7 +56,7 @@ def minute_balances(steps: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def balance_after_each_row(
-    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int = CROWDED_ROWS
+    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int | None = None
 ) -> DataFrame:
     """Every feed row with ``balance_after``, the wallet's balance once its instant has passed."""
     rows = feed.select(*_INSTANT_KEY, "cdc_sequence_num", "amount")
@@ -74,7 +74,7 @@ def balance_after_each_row(
 
 
 def held_balances(
-    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int = CROWDED_ROWS
+    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int | None = None
 ) -> DataFrame:
     """Each wallet's lowest ``balance`` on every calendar day from its first to the feed's last.
 

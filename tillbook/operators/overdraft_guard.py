@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import ZERO, Money
 from tillbook.functions.nonfinite import is_finite
 from tillbook.operators.intraday import MINUTE_KEY, earlier_minutes, minute_balances, within_minutes
-from tillbook.operators.skew import CROWDED_ROWS, split_crowded
+from tillbook.operators.skew import split_crowded
 from tillbook.sources.scratch import materialize
 
 LEG_STEPS = 500_000
@@ -29,7 +29,7 @@ _STEP = ("event_time", "debit", "place", "times", "total")
 def replay_with_guard(
     feed: DataFrame,
     sized_by: DataFrame | None = None,
-    crowded_rows: int = CROWDED_ROWS,
+    crowded_rows: int | None = None,
     leg_steps: int = LEG_STEPS,
 ) -> DataFrame:
     """Per user, the rows accepted and refused and the final balance, which is never negative.

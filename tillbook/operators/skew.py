@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANE = "lane"
-# The most rows of one wallet, or copies of one row, that a single task is given to work through.
-CROWDED_ROWS = 100_000
-# The rows of one key for which a join opens another lane.
+# A wallet is crowded if it has more rows than the average task gets, kept within these bounds.
+CROWDED_ROWS = (100_000, 500_000)
+# The rows of one key for which another lane is opened.
 LANE_ROWS = 25_000
 # Only this many of the largest groups are singled out. No other can hold 0.1% of the rows.
 LISTED_GROUPS = 1_000
@@ -69,15 +69,18 @@ def salted_join(
 
 
 def split_crowded(
-    feed: DataFrame, limit: int = CROWDED_ROWS, sized_by: DataFrame | None = None
+    feed: DataFrame, limit: int | None = None, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary wallets, and those of wallets with over ``limit`` rows (None if none).
 
-    ``sized_by`` may give any superset of the feed's rows to count instead. The raw feed is the
-    natural one, since counting it reads a single column and parses nothing.
+    By default the limit follows ``CROWDED_ROWS``. ``sized_by`` may give any superset of the feed's
+    rows to count instead. The raw feed is the natural one, since counting it parses nothing.
     """
-    sizes = group_sizes(feed if sized_by is None else sized_by, "user_id")
-    too_large = sizes.where(F.col("rows") > limit)
+    counted = feed if sized_by is None else sized_by
+    if limit is None:
+        fewest, most = CROWDED_ROWS
+        limit = min(max(counted.count() // _shuffle_tasks(feed), fewest), most)
+    too_large = group_sizes(counted, "user_id").where(F.col("rows") > limit)
     listed = [row.user_id for row in too_large.orderBy(F.desc("rows")).take(LISTED_GROUPS)]
     if not listed:
         return feed, None
@@ -89,7 +92,7 @@ def split_crowded(
     return others.join(too_large, "user_id", "left_anti"), crowded.unionByName(also_crowded)
 
 
-def repeat_rows(rows: DataFrame, times: Column, share: int = CROWDED_ROWS) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, share: int = LANE_ROWS) -> DataFrame:
     """Repeat each row a positive number of ``times``, dealing large counts out to many tasks."""
     shares = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(share))))
     copies = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(share)))

@@ -31,15 +31,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def save_and_load(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet data at ``path`` by ``rows`` and return them as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
 def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into scratch space, which cuts their lineage."""
-    return save_and_load(rows, new_path(rows.sparkSession, label), *partition_by)
+    path = new_path(rows.sparkSession, label)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 @contextmanager

@@ -88,7 +88,13 @@ class Table:
         """Replace the whole table by ``columns`` of ``rows``.
 
         Returns ``row_count`` and the named aggregates, all taken during the write.
+
+        Raises:
+            FileExistsError: if the path holds something other than this table, as after a typo.
         """
+        entries = self._folder.names("[!_.]*")
+        if self._folder.is_file() or not all(n.startswith(f"{self.partition}=") for n in entries):
+            raise FileExistsError(f"{self.path} is not a table partitioned by {self.partition}")
         return self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> int:
