@@ -10,5 +10,7 @@ def once(*columns: Column) -> Column:
     Catalyst copies a projected expression into every filter on it, which doubles the cost of, say,
     parsing. It does not look through a generator, so the columns come from one that yields a
     single row. Filters on other columns are still pushed down.
+
+    This also splits the generated code. The JVM never compiles a method of over 8,000 bytes.
     """
     return F.inline(F.array(F.struct(*columns)))

@@ -63,7 +63,7 @@ class Money:
 
     def alias(self, name: str) -> Column:
         """A named column that keeps the value exact."""
-        return F.expr(f"{self.struct_sql()} AS {name}")
+        return F.expr(self.struct_sql()).alias(name)
 
     def double(self) -> Column:
         """The nearest double, as published in tables and reports."""

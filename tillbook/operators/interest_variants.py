@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.evaluation import once
 from tillbook.functions.money import Money, decimal_product
 from tillbook.functions.nonfinite import is_finite
 from tillbook.operators.calendar import fill_dates, latest
@@ -163,7 +164,8 @@ def cost_by_minimum_balance(
     unmoved = with_interest(days.where(is_unmoved()), rates, terms)
     paid = (
         unmoved.where(F.col("balance") > min(minimums))
-        .groupBy("user_id", cleared.alias("cleared"))
+        .select("user_id", "interest_amount", once(cleared.alias("cleared")))
+        .groupBy("user_id", "cleared")
         .agg(F.count("*").alias("days"), F.sum("interest_amount").alias("interest"))
         .withColumn("threshold", F.explode(thresholds))
         .where(F.col("threshold") <= F.col("cleared"))

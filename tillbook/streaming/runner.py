@@ -30,7 +30,8 @@ def watch(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The Parquet files that land in a folder, or one single file, as a stream."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark silently skips a file whose timestamp is a week older than the newest one's.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
