@@ -46,6 +46,8 @@ def test_the_life_of_a_ledger(spark, tillbook, feed, tmp_path, monkeypatch):
     tillbook(f"sync {ledger}", status=1)
     monkeypatch.setenv(URL_VARIABLE, Database.embedded(spark).url)
     assert json.loads(tillbook(f"sync {ledger}")) == {"wallet_history": 2, "transactions": 3}
+    published = json.loads(tillbook(f"publish {ledger} --first {may(2)}"))
+    assert published == {"wallet_history": 1, "transactions": 1}
 
 
 def test_commands_on_single_tables(spark, tillbook, feed, tmp_path):

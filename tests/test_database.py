@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, entry, may, rows_of, write_table
 from tillbook.errors import InconsistentStateError, StepFailedError
+from tillbook.jobs.closing import copy_dates
 from tillbook.jobs.ledger import (
     HISTORY,
     TRANSACTIONS,
@@ -84,6 +85,24 @@ def test_a_copy_refills_existing_tables_and_keeps_their_definition(
         run_ledger(sources(tmp_path, entry(1, 1, -5)), ledger, database)
 
 
+def test_a_range_of_dates_is_replaced_in_both_tables_or_in_neither(
+    spark, tmp_path, database, ledger
+):
+    def held(table):
+        return [(date.day, money) for _, date, money in rows_of(database.read(spark, table))]
+
+    run_ledger(sources(tmp_path, entry(1, 1, 10), entry(1, 2, 20)), ledger, database)
+    run_ledger(sources(tmp_path, entry(1, 1, 11), entry(1, 3, 30), entry(1, 4, -1)), ledger)
+    with database.transaction(spark) as sql:
+        sql.execute('ALTER TABLE transactions ADD CHECK ("interest_amount" > 0)')
+    with pytest.raises(StepFailedError):
+        copy_dates(ledger, database, may(2), may(4))
+    assert (held(HISTORY), held(TRANSACTIONS)) == ([(1, 10), (2, 30)], [(1, 10), (2, 20)])
+    for _ in range(2):
+        assert copy_dates(ledger, database, may(2), may(3)) == {HISTORY: 1, TRANSACTIONS: 1}
+        assert (held(HISTORY), held(TRANSACTIONS)) == ([(1, 10), (3, 41)], [(1, 10), (3, 30)])
+
+
 def test_a_half_finished_run_never_reaches_the_database(spark, tmp_path, database, ledger):
     feed = sources(tmp_path, entry(1, 1, 200))
     run_ledger(feed, ledger)

@@ -67,6 +67,11 @@ def _sync(spark: SparkSession, args: Arguments) -> dict:
     return ledger.copy_to_database(_ledger(spark, args), _database())
 
 
+def _publish(spark: SparkSession, args: Arguments) -> dict:
+    """Replace only a range of dates in the database, in one transaction."""
+    return closing.copy_dates(_ledger(spark, args), _database(), *_range(args))
+
+
 def _close(spark: SparkSession, args: Arguments) -> dict:
     """Close each open day of a range in both tables."""
     return {"closed": closing.close_days(_sources(args), _ledger(spark, args), *_range(args))}
@@ -165,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="restarted with the same id, a run keeps its finished tables")
     run.add_argument("--stop-after", choices=(ledger.HISTORY, ledger.TRANSACTIONS))
     command(_sync, _add_ledger)
+    command(_publish, _add_ledger, _add_range)
     command(_close, _add_feed, _add_terms, _add_ledger, _add_range)
     command(_backfill, _add_feed, _add_terms, _add_ledger, _add_range)
     command(_audit, _add_terms, _add_ledger, _add_output)

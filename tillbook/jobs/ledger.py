@@ -105,15 +105,17 @@ def store_transactions(sources: LedgerSources, table: Table) -> dict:
     return write_transactions(table, transactions_to_store(feed, paid))
 
 
-def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
-    """Replace the database's rows of both tables by the stored ones; returns the rows copied.
-
-    Tables left by different runs are refused, so a half-finished run never reaches the database.
-    """
+def require_one_run(ledger: Ledger) -> None:
+    """Fail on tables left by different runs, so that a half-finished run is never passed on."""
     with step("check stored tables"):
         runs = {name: run_of(table) for name, table in ledger.tables.items()}
         if len(set(runs.values())) > 1:
             raise InconsistentStateError(f"the tables come from different runs: {runs}")
+
+
+def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
+    """Replace the database's rows of both tables by the stored ones; returns the rows copied."""
+    require_one_run(ledger)
     copied = {}
     for name, table in ledger.tables.items():
         with step(f"copy {name}"):

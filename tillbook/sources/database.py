@@ -188,6 +188,18 @@ class Transaction:
         names = [columns.getColumnName(i + 1) for i in range(columns.getColumnCount())]
         return {name.lower(): f"{quote}{name}{quote}" for name in names}
 
+    def copy_rows(self, source: str, target: str, columns: list[str], where: str = "1 = 1") -> None:
+        """Insert the rows of one table that meet a condition into another."""
+
+        def listed(table: str) -> str:
+            spelled = self.column_names(table)
+            return ", ".join(spelled[name] for name in columns)
+
+        self.execute(
+            f"INSERT INTO {target} ({listed(target)}) "
+            f"SELECT {listed(source)} FROM {source} WHERE {where}"
+        )
+
     def create_index(self, table: str, columns: list[str]) -> None:
         """Index a table by the given columns."""
         spelled = self.column_names(table)
