@@ -49,8 +49,9 @@ def test_amounts_that_cancel_leave_nothing_behind(spark):
         ["0.0000006", "0.0000006", "-0.0000012"],
         ["1e15", "0.01", "-1e15"],
         ["123456789012.34", "-123456788912.34"],
+        *[["1e20", "5.25", "-1e20"]] * 10,
     ]
-    assert totals(spark, groups) == [100, 0, 0, 0.01, 100]
+    assert totals(spark, groups) == [100, 0, 0, 0.01, 100, *[5.25] * 10]
 
 
 def test_nulls_huge_and_non_finite_amounts(spark):

@@ -5,25 +5,29 @@ interest in one run and not in the next. Wide decimals fix that, but they are sl
 the NaN and infinities that a feed may carry.
 
 :class:`Money` splits an amount into three whole numbers instead: its units, its millionths, and
-what is left in parts of 10^-15. Doubles add whole numbers without error up to 9 * 10^15, lose only
-their last digits beyond that, and carry NaN along by themselves.
+what is left in parts of 10^-15. Doubles add whole numbers without error up to 9 * 10^15. NaN, the
+infinities and absurdly large amounts go to a fourth part, so that a mistyped amount and its
+reversal leave the rest of a balance intact.
 """
 
 from __future__ import annotations
 
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, fields
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-# Below this, an amount's millionths fit one double; from the second on, a double has no fraction.
+# Below this, an amount counted in millionths still fits one double.
 _SMALL = "1e9"
-_HUGE = "1e16"
+# Amounts from this size on are kept apart.
+_ABSURD = "1e14"
+# A double of this size has no fraction.
+_WHOLE = "1e16"
 
 
 @dataclass(frozen=True)
 class Money:
-    """A money expression, as the SQL of its three parts.
+    """A money expression, as the SQL of its parts.
 
     ``Money.of("amount").sum().double()`` is an exact ``sum(amount)``. To keep a value exact from
     one step to the next, store it with :meth:`alias` and pick it up with :meth:`col`.
@@ -32,34 +36,37 @@ class Money:
     units: str
     micros: str
     femtos: str
+    outliers: str
 
     @classmethod
     def of(cls, amount: str) -> Money:
         """The decimal number that a double column or SQL expression prints as."""
         value = f"({amount})"
-        units = f"rint({value})"
-        micros = f"rint(({value} - {units}) * 1e6)"
-        fraction = f"CAST({value} AS DECIMAL(31, 15)) - bigint({units})"
+        whole, is_outlier = f"rint({value})", f"abs({value}) >= {_ABSURD}"
+        micros = f"nanvl(rint(({value} - {whole}) * 1e6), 0d)"
+        fraction = f"CAST({value} AS DECIMAL(31, 15)) - bigint({whole})"
         femtos = f"""CASE
             WHEN abs({value}) < {_SMALL} AND rint({value} * 1e6) / 1e6 = {value} THEN 0d
-            WHEN abs({value}) >= {_HUGE} THEN 0d
+            WHEN abs({value}) >= {_WHOLE} THEN 0d
             ELSE bigint(({fraction}) * 1e15BD) - {micros} * 1e9
         END"""
-        return cls(units, micros, femtos)
+        units, outliers = f"if({is_outlier}, 0d, {whole})", f"if({is_outlier}, {whole}, 0d)"
+        return cls(units, micros, femtos, outliers)
 
     @classmethod
     def col(cls, name: str) -> Money:
         """The money in a column made by :meth:`alias` or :meth:`sum_over`."""
-        return cls(f"{name}.units", f"{name}.micros", f"{name}.femtos")
+        return cls(*(f"{name}.{part.name}" for part in fields(cls)))
 
     def struct_sql(self) -> str:
         """SQL for the struct in which the value is stored."""
-        fields = ", ".join(f"'{name}', {part}" for name, part in asdict(self).items())
-        return f"named_struct({fields})"
+        named = ", ".join(f"'{name}', {part}" for name, part in asdict(self).items())
+        return f"named_struct({named})"
 
     def rough_sql(self) -> str:
         """SQL for a quick double whose sign is exact, though its last digit may not be."""
-        return f"((({self.units} * 1e6 + {self.micros}) * 1e9 + {self.femtos}) / 1e15)"
+        units, micros, femtos, outliers = astuple(self)
+        return f"(((({units} + {outliers}) * 1e6 + {micros}) * 1e9 + {femtos}) / 1e15)"
 
     def alias(self, name: str) -> Column:
         """A named column that keeps the value exact."""
@@ -67,13 +74,13 @@ class Money:
 
     def double(self) -> Column:
         """The nearest double, as published in tables and reports."""
-        units, micros, femtos = astuple(self)
+        whole, micros, femtos = f"({self.units} + {self.outliers})", self.micros, self.femtos
         return F.expr(
             f"""CASE
-                WHEN abs({units}) < {_SMALL} AND {femtos} = 0 THEN ({units} * 1e6 + {micros}) / 1e6
-                WHEN abs({units}) >= {_HUGE} THEN {units}
+                WHEN abs({whole}) < {_SMALL} AND {femtos} = 0 THEN ({whole} * 1e6 + {micros}) / 1e6
+                WHEN abs({whole}) >= {_WHOLE} THEN {whole}
                 ELSE double(
-                    bigint({units}) + bigint({micros}) * 1e-6BD
+                    bigint({whole}) + bigint({micros}) * 1e-6BD
                     + CAST({femtos} AS DECIMAL(21)) * 1e-15BD
                 )
             END"""
@@ -85,10 +92,10 @@ class Money:
 
     def sum_over(self, frame: WindowSpec) -> Column:
         """The total of a window frame (null if it is empty), to be picked up with :meth:`col`."""
-        fields = []
+        named = []
         for name, part in asdict(self).items():
-            fields += [F.lit(name), F.expr(f"sum({part})").over(frame)]
-        return F.named_struct(*fields)
+            named += [F.lit(name), F.expr(f"sum({part})").over(frame)]
+        return F.named_struct(*named)
 
     def or_zero(self) -> Money:
         """The value, or 0 if it is null."""
@@ -113,7 +120,7 @@ class Money:
         return Money(*(f"({left} {operator} {right})" for left, right in pairs))
 
 
-ZERO = Money("0d", "0d", "0d")
+ZERO = Money("0d", "0d", "0d", "0d")
 
 
 def with_total(rows: DataFrame, name: str, money: Money, frame: WindowSpec) -> DataFrame:
