@@ -45,6 +45,7 @@ TIMES = {
     **dict.fromkeys(["01/05/2025", "2025-02-29", "0000-01-01", "2025-05-01 24:00:00"]),
     **dict.fromkeys(["2025-05-01T", "2025-05-01 10:00:00.", "2025-05-01 10:00:00\n"]),
     **dict.fromkeys(["2025-05-01 10:00:00+25:00", "2025-05-01 10:00:00 oops", "2025-05-01 oops"]),
+    **dict.fromkeys(["2025-03-1", "2025-03-01 1:2:3", "2025-03-01 10:00:00 +3"]),
 }
 NUMBERS = {
     "12.50": 12.5,

@@ -1,6 +1,7 @@
 """Which change messages can be applied. The damaged payloads are made up for the tests."""
 
 import datetime
+import json
 
 import pyarrow as pa
 
@@ -18,6 +19,8 @@ VALID = {
     f'{{"op": "update", "before": "anything", "after": {ROW}}}': ("update", 1.5),
     f'{{"op": "delete", "before": {ROW}, "after": null}}': ("delete", None),
     '{"op": "delete", "before": {"date": "2025-05-01", "user_id": 7}}': ("delete", None),
+    INSERT.replace('"op"', '"meta": {"k": 1, "k": 2}, "op"'): ("insert", 1.5),
+    INSERT.replace('"date"', '"k": 1, "k": 2, "date"'): ("insert", 1.5),
     INSERT.replace("1.5", "-2"): ("insert", -2.0),
     INSERT.replace("1.5", "1e30"): ("insert", 1e30),
 }
@@ -28,6 +31,7 @@ INVALID = [
     INSERT.replace('"', "'"),
     INSERT.replace('"op"', '"note": tru, "op"'),
     INSERT.replace("}}", '}, "note": nul}'),
+    INSERT.replace(ROW, json.dumps(ROW)),
     INSERT.replace("insert", "INSERT"),
     INSERT.replace("insert", "delete"),
     *(INSERT.replace("7", user) for user in ('"7"', "7.5", "null", "true", str(2**63))),

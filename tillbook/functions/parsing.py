@@ -1,7 +1,7 @@
 """Readers for columns of times, dates and numbers, however stored. Unreadable values become null.
 
 Spark's casts accept more than a ledger should (``1d`` and ``0x1p3`` as numbers, a bare time of day
-as today), so a cheap test vets the text first. Results depend on neither the session's time zone
+as today), so a pattern vets the text first. Results depend on neither the session's time zone
 nor its ANSI setting.
 """
 
@@ -12,7 +12,10 @@ from pyspark.sql.types import DataType, FloatType, NumericType, TimestampNTZType
 from tillbook.functions import utc
 
 _UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
-_DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_DATE = r"^(?!0000)\d{4}-\d\d-\d\d"
+_ZONE = r"[+-]\d\d(?::?\d\d)?| ?[A-Za-z][A-Za-z_/]*"
+_DATE_PATTERN = rf"{_DATE}\z"
+_INSTANT_PATTERN = rf"{_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:{_ZONE})?)?)?\z"
 # The characters of a number; the cast checks their order. Java matches a plain list fastest.
 _NUMBER_PATTERN = r"^[-+.0123456789eE]+\z"
 _NON_FINITE_WORDS = "'NaN', '+NaN', '-NaN', 'Infinity', '+Infinity', '-Infinity'"
@@ -31,9 +34,7 @@ def read_instant(rows: DataFrame, column: str) -> Column:
         has_zone = f"right({text}, 1) > '9' OR contains({text}, '+') OR locate('-', {text}, 11) > 0"
         local_time = f"try_cast({text} AS TIMESTAMP_NTZ)"
         instant = f"if({has_zone}, {instant}, {_as_utc(local_time)})"
-    is_dated = f"{text} >= '0001' AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
-    ends_properly = f"right({text}, 1) >= '0'"
-    return F.expr(f"CASE WHEN {is_dated} AND {ends_properly} THEN {instant} END")
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INSTANT_PATTERN}' THEN {instant} END")
 
 
 def read_date(rows: DataFrame, column: str) -> Column:

@@ -47,6 +47,10 @@ class Folder:
         """The names of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def parents(self, pattern: str) -> list[str]:
+        """The names of the folders that hold the entries matching a glob pattern."""
+        return [entry.getPath().getParent().getName() for entry in self._matches(pattern)]
+
     def has_data(self) -> bool:
         """Whether the path, which may be a pattern, leads to more than hidden and marker files."""
         return any(entry.isFile() for entry in self._matches("")) or self.has_match("[!_.]*")

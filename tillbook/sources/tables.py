@@ -6,6 +6,7 @@ ignore, hold the schema and let an interrupted change be finished instead of app
 
 import uuid
 from collections.abc import Collection
+from contextlib import AbstractContextManager, nullcontext
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,12 +18,20 @@ from tillbook.session import preferring
 from tillbook.sources.files import Folder
 from tillbook.sources.scratch import cached
 
+# Rows may name their file with this column. It is not stored, and files are numbered across dates.
+FILE_NUMBER = "file_number"
+
 _SCHEMA = "schema.json"
+_CONTENTS = "contents.json"
 _STAMP = "stamp.json"
 _PENDING = "pending.json"
+_DELIVERY = "delivery"
+
 
-# Opening a file takes longer than filling a small one, so even a small write should be shared out.
-_SMALLEST_TASK = ("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
+def sharing_out_writes(spark: SparkSession, partitioned: bool = True) -> AbstractContextManager:
+    """Give even a small partitioned write many tasks: opening a file outlasts filling it."""
+    smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    return preferring(spark, smallest_task, "16k") if partitioned else nullcontext()
 
 
 class Table:
@@ -48,8 +57,12 @@ class Table:
         return self._markers.has(_SCHEMA) or not self.is_new()
 
     def is_new(self) -> bool:
-        """Whether no partition has been written yet."""
-        return not self._folder.has_match(f"{self.partition}=*")
+        """Whether no partition holds a file."""
+        return not self.partitions()
+
+    def has_file_log(self) -> bool:
+        """Whether a log, of Delta or of a stream's file sink, says which files make up the table."""
+        return self._folder.has_match("_{delta_log,spark_metadata}")
 
     def declare(self, schema: StructType) -> None:
         """Record the columns unless they are known, so that the table can be read while empty."""
@@ -57,12 +70,17 @@ class Table:
             self._markers.write_marker(_SCHEMA, schema.jsonValue())
 
     def partitions(self) -> set[str]:
-        """The partitions that have a folder, as text."""
-        return {name.partition("=")[2] for name in self._folder.names(f"{self.partition}=*")}
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+        """The partitions that hold files, as text."""
+        # Only a folder that has been emptied has a success marker of its own.
+        emptied = self._folder.parents(f"{self.partition}=*/_SUCCESS")
+        still_empty = {name for name in emptied if not self._folder.has_match(f"{name}/[!_.]*")}
+        names = set(self._folder.names(f"{self.partition}=*")) - still_empty
+        return {name.partition("=")[2] for name in names}
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions into which ``rows`` fall, as text: not every date fits a Python one."""
+        distinct = rows.select(self.partition).distinct()
+        return [row[0] for row in distinct.select(F.col(self.partition).cast("string")).collect()]
 
     def among(self, partitions: Collection) -> str:
         """A SQL condition that holds for the rows of ``partitions``."""
@@ -87,7 +105,9 @@ class Table:
     ) -> dict:
         """Replace the whole table by ``columns`` of ``rows``.
 
-        Returns ``row_count`` and the named aggregates, all taken during the write.
+        The new files are written in full, out of readers' sight, before any old one is replaced, so
+        a failed write leaves the earlier rows as they were. Returns ``row_count`` and the named
+        aggregates, all taken during the write.
 
         Raises:
             FileExistsError: if the path holds something other than this table, as after a typo.
@@ -95,24 +115,36 @@ class Table:
         entries = self._folder.names("[!_.]*")
         if self._folder.is_file() or not all(n.startswith(f"{self.partition}=") for n in entries):
             raise FileExistsError(f"{self.path} is not a table partitioned by {self.partition}")
-        return self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="static")
+        self.recover()
+        earlier = self.partitions()
+        if self.has_file_log() or not earlier:
+            return self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="static")
+        self.stamp(self.read_stamp() | {"unfinished": True})
+        figures = self._replace(rows, earlier, measures, columns)
+        self._markers.write_marker(_SCHEMA, _stored(rows, columns).schema.jsonValue())
+        self._markers.write_marker(_CONTENTS, {"id": uuid.uuid4().hex})
+        self.stamp({})
+        return figures
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, leaving the stored ones as they are, and return how many."""
         return self._write(rows, "append", {})["row_count"]
 
+    def append_once(self, rows: DataFrame, delivery_id: str) -> None:
+        """:meth:`append` that may be repeated, for a table that is filled in no other way.
+
+        Within each partition the rows get a folder named after their delivery.
+        """
+        delivery = uuid.uuid5(uuid.NAMESPACE_OID, delivery_id)
+        self.replace(rows.withColumn(_DELIVERY, F.lit(str(delivery))))
+
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> int:
         """Replace the partitions that ``rows`` fall into, and return the number of rows.
 
         Those of ``partitions`` that get no row are emptied. Repeating the call is harmless, as long
         as ``rows`` do not come from this table; for rows that do, use :meth:`rewrite`.
         """
-        filled = {"filled": F.collect_set(F.col(self.partition).cast("string"))}
-        written = self._write(rows, "overwrite", filled, partitionOverwriteMode="dynamic")
-        for value in {str(value) for value in partitions} - set(written["filled"]):
-            if self._folder.has(f"{self.partition}={value}"):
-                self._empty_partition(value, rows.limit(0))
-        return written["row_count"]
+        return self._replace(rows, partitions, {})["row_count"]
 
     def rewrite(
         self, rows: DataFrame, partitions: Collection = (), change_id: str | None = None
@@ -124,7 +156,7 @@ class Table:
         has nothing to lose, so its first load is written directly and undone if it is cut short.
         """
         if self.is_new():
-            self.declare(rows.drop(LANE).schema)
+            self.declare(_stored(rows).schema)
             self._markers.write_marker(_PENDING, {"change_id": change_id, "stage": None})
             self.append(rows)
             self._finish(change_id)
@@ -173,7 +205,7 @@ class Table:
 
     def mark_applied(self, change_id: str) -> None:
         """Record a change for :meth:`has_applied`. The next :meth:`overwrite` forgets it."""
-        self._markers.write_marker(_applied(change_id), {})
+        self._markers.write_marker(self._applied(change_id), {})
 
     def stamp(self, note: dict) -> None:
         """Attach a note to the current contents. The next :meth:`overwrite` drops it."""
@@ -185,7 +217,7 @@ class Table:
 
     def _folders_of(self, partitions: Collection) -> list[str]:
         """Folders to read instead of listing the whole table; none if a log names its files."""
-        if self._folder.has_match("_{delta_log,spark_metadata}"):
+        if self.has_file_log():
             return []
         names = {f"{self.partition}={value}" for value in partitions}
         return [f"{self.path}/{name}" for name in sorted(names) if self._folder.has(name)]
@@ -202,7 +234,26 @@ class Table:
         self._markers.write_marker(_PENDING, {})
 
     def _is_marked(self, change_id: str | None) -> bool:
-        return change_id is not None and self._markers.has(_applied(change_id))
+        return change_id is not None and self._markers.has(self._applied(change_id))
+
+    def _applied(self, change_id: str) -> str:
+        """The marker of a change. Each overwrite starts a new folder of them."""
+        contents = self._markers.read_marker(_CONTENTS) or {"id": "first"}
+        return f"applied-to-{contents['id']}/{quote(change_id, safe='')}.json"
+
+    def _replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection,
+        measures: dict[str, Column],
+        columns: list[str] | None = None,
+    ) -> dict:
+        measures = measures | {"filled": F.collect_set(F.col(self.partition).cast("string"))}
+        figures = self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="dynamic")
+        for value in {str(value) for value in partitions} - set(figures.pop("filled")):
+            if self._folder.has_match(f"{self.partition}={value}/[!_.]*"):
+                self._empty_partition(value, _stored(rows, columns).limit(0))
+        return figures
 
     def _write(
         self,
@@ -214,27 +265,34 @@ class Table:
     ) -> dict:
         observation = Observation()
         aggregates = [measure.alias(name) for name, measure in measures.items()]
-        # Rebalancing gathers a small partition in one file but spreads a large one over many tasks.
-        # Measuring after that shuffle keeps the figures exact when tasks are retried.
-        spread_by = [name for name in (self.partition, LANE) if name in rows.columns]
+        # Measuring after the shuffle keeps the figures exact when tasks are retried.
         output = (
-            rows.hint("rebalance", *spread_by)
+            self._spread(rows)
             .observe(observation, F.count("*").alias("row_count"), *aggregates)
             .select(*(columns or rows.columns))
-            .drop(LANE)
+            .drop(LANE, FILE_NUMBER)
         )
         writer = output.write.format(self.file_format).mode(mode).options(**options)
-        with preferring(rows.sparkSession, *_SMALLEST_TASK):
-            writer.partitionBy(self.partition).save(self.path)
-        self.declare(output.schema)
+        folders = [name for name in (self.partition, _DELIVERY) if name in rows.columns]
+        with sharing_out_writes(rows.sparkSession):
+            writer.partitionBy(*folders).save(self.path)
+        self.declare(_stored(output).schema)
         return observation.get
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Gather a small partition in one file but spread a large one, unless rows name a file."""
+        if FILE_NUMBER in rows.columns:
+            return rows.repartitionById(rows.agg(F.max(FILE_NUMBER)).first()[0] + 1, FILE_NUMBER)
+        return rows.hint("rebalance", *(n for n in (self.partition, LANE) if n in rows.columns))
+
     def _empty_partition(self, value: str, no_rows: DataFrame) -> None:
         if self.file_format == "delta":
             writer = no_rows.write.option("replaceWhere", self.among([value]))
             target = self.path
         else:
-            writer = no_rows.drop(self.partition).write
+            # A partitioned write of no rows leaves no data file.
+            writer = no_rows.write.partitionBy(self.partition)
+            writer = writer.option("partitionOverwriteMode", "static")
             target = f"{self.path}/{self.partition}={value}"
         writer.format(self.file_format).mode("overwrite").save(target)
 
@@ -243,5 +301,6 @@ class Table:
         return None if stored is None else StructType.fromJson(stored)
 
 
-def _applied(change_id: str) -> str:
-    return f"applied/{quote(change_id, safe='')}.json"
+def _stored(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``rows`` without the columns that only steer a write."""
+    return rows.select(*(columns or rows.columns)).drop(LANE, FILE_NUMBER, _DELIVERY)
