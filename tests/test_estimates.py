@@ -190,6 +190,17 @@ def test_the_cost_forecast_follows_a_trend_and_ignores_what_comes_later(spark):
     assert result == [(may(22), pytest.approx(122), 9e9), (may(23), pytest.approx(123), 0)]
 
 
+def test_the_cost_forecast_learns_from_all_earlier_dates_but_not_from_a_mistyped_year(spark):
+    def forecast(*extra: tuple) -> float:
+        rows = [(may(1) - datetime.timedelta(age), 100.0) for age in range(1, 90)]
+        paid = spark.createDataFrame([*rows, *extra], "date date, interest_amount double")
+        return cost_forecast.forecast_cost(paid, may(1), days=1).first().forecast_cost
+
+    assert forecast() == pytest.approx(100)
+    assert forecast((may(1) - datetime.timedelta(84), 500.0)) != pytest.approx(100)
+    assert forecast((datetime.date(1925, 5, 1), 100.0)) == pytest.approx(100, rel=0.2)
+
+
 def test_segments_are_compact(spark, data_root):
     folder = str(data_root / "sf0.01")
     feed = exact(folder, "ingest_feed")

@@ -3,7 +3,7 @@
 import datetime
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import Money
@@ -14,12 +14,13 @@ log = logging.getLogger(__name__)
 
 
 def forecast_cost(
-    payouts: DataFrame, start: datetime.date, days: int = 7, training_weeks: int = 8
+    payouts: DataFrame, start: datetime.date, days: int = 7, half_life_days: float = 28
 ) -> DataFrame:
     """The ``forecast_cost`` of each of ``days`` dates from ``start``, learned from earlier dates.
 
     ``actual_cost`` is what ``payouts`` holds for the date, 0 if nothing. Payouts that are not
-    finite are not learned from. The fit runs on one row per date.
+    finite are not learned from. The fit runs on one row for every date since the first payout. A
+    date's weight halves with each ``half_life_days`` of age, so one mistyped year cannot tilt it.
     """
     cost = Money.of("interest_amount")
     bills = (
@@ -30,23 +31,26 @@ def forecast_cost(
             cost.where("finite").sum().double().alias("finite_cost"),
         )
     )
-    day = F.col("id").cast("int")
-    calendar = payouts.sparkSession.range(-7 * training_weeks, days).select(
-        day.alias("day"), F.date_add(F.lit(start), day).alias("date")
+    day = F.col("day")
+    first_day = F.least(F.datediff(F.min("date"), F.lit(start)), F.lit(0))
+    calendar = (
+        bills.agg(F.sequence(first_day, F.lit(days - 1)).alias("days"))
+        .select(F.explode("days").alias("day"))
+        .withColumn("date", F.date_add(F.lit(start), day))
+        .withColumn("weight", F.when(day < 0, F.pow(2, day / half_life_days)))
     )
-    has_begun = F.count("cost").over(Window.orderBy("day")) > 0
-    seen = F.when((F.col("day") < 0) & has_begun, F.coalesce("finite_cost", F.lit(0.0)))
     all_dates, same_weekday = Window.partitionBy(), Window.partitionBy(F.weekday("date"))
-    slope = F.regr_slope("seen", "day").over(all_dates)
-    line = F.regr_intercept("seen", "day").over(all_dates) + slope * F.col("day")
-    trend = F.greatest(F.coalesce(line, F.avg("seen").over(all_dates)), F.lit(0.0))
-    weekday_factor = F.try_divide(
-        F.sum("seen").over(same_weekday),
-        F.sum(F.when(F.isnotnull("seen"), F.col("trend"))).over(same_weekday),
-    )
+
+    def mean(value: Column, dates: WindowSpec = all_dates) -> Column:
+        return F.try_divide(F.sum(value * F.col("weight")).over(dates), F.sum("weight").over(dates))
+
+    seen = F.coalesce("finite_cost", F.lit(0.0))
+    spread = mean(day**2) - mean(day) ** 2
+    slope = F.when(spread > 1e-9, (mean(day * seen) - mean(day) * mean(seen)) / spread).otherwise(0)
+    trend = F.greatest(mean(seen) + slope * (day - mean(day)), F.lit(0.0))
+    weekday_factor = F.try_divide(mean(seen, same_weekday), mean(F.col("trend"), same_weekday))
     forecast = (
         calendar.join(bills, "date", "left")
-        .withColumn("seen", seen)
         .withColumn("trend", trend)
         .withColumn("forecast", F.col("trend") * F.coalesce(weekday_factor, F.lit(1.0)))
         .where(F.col("day") >= 0)

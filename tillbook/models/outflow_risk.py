@@ -38,6 +38,9 @@ def predict_outflows(
     """Per wallet known before ``week_start``: the ``probability`` of an outflow in that week.
 
     ``had_outflow`` tells whether the feed holds one, for weeks that it already covers.
+
+    ``training_weeks`` bounds the labelled examples: every wallet gives one for each of that many
+    weeks before ``week_start``. The features of an example draw on all of its wallet's past.
     """
     snapshots = materialize(_snapshots(feed, week_start, training_weeks), "wallet-snapshots")
     probability = _fit(snapshots.where(F.col("weeks_back") > 0))

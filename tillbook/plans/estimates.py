@@ -35,10 +35,15 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outflow_risk_model(
-    spark: SparkSession, data_dir: str, *, week_start: datetime.date = _PREDICTED_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    week_start: datetime.date = _PREDICTED_WEEK,
+    training_weeks: int = 3,
 ) -> DataFrame:
-    """Each wallet's chance of an outflow in one week, learned from the weeks before."""
-    predictions = outflow_risk.predict_outflows(Inputs(spark, data_dir).feed(), week_start)
+    """Each wallet's chance of an outflow in one week, learned from the ``training_weeks`` before."""
+    feed = Inputs(spark, data_dir).feed()
+    predictions = outflow_risk.predict_outflows(feed, week_start, training_weeks)
     outflow_risk.report_quality(predictions)
     return predictions
 
