@@ -58,8 +58,8 @@ def replay_by_hand(rows: list[dict]) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"crowded_rows": 100}, {"crowded_rows": 1, "leg_steps": 60}],
-    ids=["at once", "one leg", "many legs"],
+    [{}, {"crowded_rows": 100}, {"crowded_rows": 1}],
+    ids=["at once", "one streamed", "all streamed"],
 )
 def test_overdraft_guard(spark, limits):
     draw = random.Random(3)
@@ -74,6 +74,20 @@ def test_overdraft_guard(spark, limits):
     assert rows_of(result) == rows_of(replay_by_hand(rows))
 
 
+def test_the_replay_of_a_larger_wallet_takes_no_more_jobs(spark):
+    def jobs_for(rows: int) -> int:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"replay-{rows}")
+        feed = spark.range(rows).selectExpr(
+            "1 AS user_id", "timestamp_seconds(id) AS event_time", "if(id % 2 = 0, 1d, -2d) AS amount"
+        )
+        result = rows_of(replay_with_guard(feed, crowded_rows=1))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert result == [(1, rows * 3 / 4, rows / 4, -rows / 2, 0)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"replay-{rows}"))
+
+    assert jobs_for(600_000) <= jobs_for(400)
+
+
 def test_overdraft_guard_on_a_crowded_wallet_that_stays_solvent(spark):
     rows = [entry(1, 1, 10), entry(1, 2, -3), entry(1, 2, -3)]
     assert rows_of(replay_with_guard(feed_of(spark, rows), crowded_rows=1)) == [(1, 3, 0, 0, 4)]

@@ -4,12 +4,10 @@ A wallet's guarded balance is its plain running total plus all that has been ref
 that leaves the plain total below zero can therefore be refused, and windows find those. Each of
 these decisions depends on the earlier ones, so they are folded one after another.
 
-No fold is handed an unbounded list. A crowded wallet's debits are folded in legs of bounded size,
-each starting from what the previous one refused.
+No fold is handed an unbounded list. A crowded wallet's doubtful debits are sorted, and then
+streamed once through a loop that remembers a single sum.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +17,9 @@ from tillbook.operators.intraday import MINUTE_KEY, earlier_minutes, minute_bala
 from tillbook.operators.skew import split_crowded
 from tillbook.sources.scratch import materialize
 
-LEG_STEPS = 500_000
-
-# A step is one ``debit`` (a positive size) made some ``times``, and the plain ``total`` after that.
-# Steps sort in replay order.
-_STEP = ("event_time", "debit", "place", "times", "total")
-
 
 def replay_with_guard(
-    feed: DataFrame,
-    sized_by: DataFrame | None = None,
-    crowded_rows: int | None = None,
-    leg_steps: int = LEG_STEPS,
+    feed: DataFrame, sized_by: DataFrame | None = None, crowded_rows: int | None = None
 ) -> DataFrame:
     """Per user, the rows accepted and refused and the final balance, which is never negative.
 
@@ -43,7 +32,7 @@ def replay_with_guard(
     ordinary, crowded = split_crowded(rows, crowded_rows, sized_by)
     wallets = _replay_at_once(ordinary)
     if crowded is not None:
-        wallets = wallets.unionByName(_replay_in_legs(crowded, leg_steps))
+        wallets = wallets.unionByName(_replay_streamed(crowded))
     refused = Money.col("refused.money")
     return wallets.select(
         "user_id",
@@ -58,10 +47,10 @@ def _replay_at_once(rows: DataFrame) -> DataFrame:
     """Each wallet's number of ``rows``, their ``total`` and what was ``refused``."""
     in_order = Window.partitionBy("user_id").orderBy("event_time", "debit")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.struct("place", "debit", "total")
     return (
         rows.withColumns(
             {
-                "times": F.lit(1),
                 "total": Money.of("amount").sum_over(so_far),
                 "place": F.row_number().over(in_order),
                 "is_last": F.isnull(F.lead("debit").over(in_order)),
@@ -73,13 +62,13 @@ def _replay_at_once(rows: DataFrame) -> DataFrame:
         .agg(
             F.max("place").cast("long").alias("rows"),
             F.max_by("total", "place").alias("total"),
-            _doubtful_steps(),
+            F.sort_array(F.collect_list(F.when(F.col("doubtful"), step))).alias("steps"),
         )
-        .select("user_id", "rows", "total", _fold(_refusals(ZERO, "0")).alias("refused"))
+        .select("user_id", "rows", "total", _fold().alias("refused"))
     )
 
 
-def _replay_in_legs(rows: DataFrame, leg_steps: int) -> DataFrame:
+def _replay_streamed(rows: DataFrame) -> DataFrame:
     """Like :func:`_replay_at_once` for wallets of any size.
 
     What has been refused always makes up for the lowest plain total so far. Minutes that reach no
@@ -90,51 +79,60 @@ def _replay_in_legs(rows: DataFrame, leg_steps: int) -> DataFrame:
     )
     steps = within_minutes(merged, "event_time", "debit")
     minutes = materialize(_minutes(steps), "guard-minutes")
-    wallets = minutes.groupBy("user_id").agg(
-        F.sum("rows").alias("rows"),
-        Money.col("change").sum().alias("total"),
-        F.expr(_refusals(ZERO, "0")).alias("refused"),
+    total = Money.col("opening") + Money.col("so_far")
+    doubtful = (
+        steps.join(minutes.where("unsettled").select(*MINUTE_KEY, "opening"), MINUTE_KEY)
+        .where(f"debit > 0 AND {total.rough_sql()} < 0")
+        .select("user_id", "event_time", "debit", "times", total.alias("total"))
     )
-    longest = minutes.agg(F.max(F.col("steps_before") + F.col("steps"))).first()[0]
-    if not longest:
-        return wallets
-    legs = materialize(_deal_into_legs(steps, minutes, leg_steps), "guard-steps", "leg")
-    for leg in range(math.ceil(longest / leg_steps)):
-        lists = legs.where(F.col("leg") == leg).groupBy("user_id").agg(_doubtful_steps())
-        after = wallets.join(lists, "user_id", "left").withColumn(
-            "refused", F.coalesce(_fold("refused"), "refused")
+    refusals = _stream_refusals(doubtful).selectExpr("user_id", "debit", "times AS refused")
+    refused = Money.of("debit").times("refused").sum()
+    return (
+        minutes.unionByName(refusals, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            Money.col("change").sum().alias("total"),
+            F.expr(_refusals(refused, "nvl(sum(refused), 0)")).alias("refused"),
         )
-        wallets = materialize(after.drop("steps"), "guard-wallets")
-    return wallets
+    )
 
 
 def _minutes(steps: DataFrame) -> DataFrame:
-    """Each minute, with the number of its ``steps`` to be replayed and of those before it."""
+    """Each minute, and whether it is ``unsettled`` because it reaches a new low."""
     record_low = F.least(F.min("lowest").over(earlier_minutes()), F.lit(0.0))
     return (
-        minute_balances(steps, F.sum("times").alias("rows"), F.count("*").alias("steps"))
-        .withColumn("steps", F.when(F.col("lowest") <= record_low, F.col("steps")).otherwise(0))
-        .withColumn("steps_before", F.coalesce(F.sum("steps").over(earlier_minutes()), F.lit(0)))
-        .select(*MINUTE_KEY, "rows", "opening", "change", "steps", "steps_before")
+        minute_balances(steps, F.sum("times").alias("rows"))
+        .withColumn("unsettled", F.col("lowest") <= record_low)
+        .select(*MINUTE_KEY, "rows", "opening", "change", "unsettled")
     )
 
 
-def _deal_into_legs(steps: DataFrame, minutes: DataFrame, leg_steps: int) -> DataFrame:
-    unsettled = minutes.where("steps > 0").select(*MINUTE_KEY, "opening", "steps_before")
-    total = Money.col("opening") + Money.col("so_far")
-    return (
-        steps.join(unsettled, MINUTE_KEY)
-        .select("*", total.alias("total"))
-        .withColumn("doubtful", F.expr(f"debit > 0 AND {total.rough_sql()} < 0"))
-        .withColumn("leg", F.floor((F.col("steps_before") + F.col("place") - 1) / leg_steps))
-        .where("doubtful")
-        .select("user_id", "leg", "doubtful", *_STEP)
-    )
+def _stream_refusals(doubtful: DataFrame) -> DataFrame:
+    """Of each ``debit`` that is made some ``times`` up to a plain ``total``, the times refused."""
 
+    # Defined here, the functions travel with the job, so executors need not have the library.
+    def in_femtos(money):
+        parts = zip(*(map(int, part.to_numpy()) for part in money.flatten()), strict=True)
+        return [(units + huge) * 10**15 + micros * 10**9 + rest for units, micros, rest, huge in parts]
 
-def _doubtful_steps() -> Column:
-    """Aggregate: the steps that may have to be refused, in replay order."""
-    return F.sort_array(F.collect_list(F.when(F.col("doubtful"), F.struct(*_STEP)))).alias("steps")
+    def refuse(batches):
+        wallet, refused = None, 0
+        for batch in batches:
+            users, counts = batch["user_id"].to_pylist(), []
+            for user, total, size in zip(users, *map(in_femtos, batch.columns[-2:]), strict=True):
+                if user != wallet:
+                    wallet, refused = user, 0
+                counts.append(max(-((total + refused) // size), 0) if size else 0)
+                refused += counts[-1] * size
+            yield batch.select(["user_id", "debit"]).append_column("times", counts)
+
+    return (
+        doubtful.repartition("user_id")
+        .sortWithinPartitions("user_id", "event_time", "debit")
+        .select("user_id", "debit", "total", Money.of("debit").alias("size"))
+        .mapInArrow(refuse, doubtful.select("user_id", "debit", "times").schema)
+    )
 
 
 def _refusals(money: Money, times: str) -> str:
@@ -142,17 +140,10 @@ def _refusals(money: Money, times: str) -> str:
     return f"named_struct('money', {money.struct_sql()}, 'times', bigint({times}))"
 
 
-def _fold(start: str) -> Column:
-    """The refusals after replaying the list ``steps``, beginning with those of ``start``."""
-    refused, debit = Money.col("state.money"), Money.of("step.debit")
+def _fold() -> Column:
+    """The refusals after replaying ``steps``: each a ``debit`` and the plain ``total`` after it."""
+    refused = Money.col("state.money")
     balance = Money.col("step.total") + refused
-    # The fewest debits that make up the shortfall. Dividing is rough, so the result is tested.
-    nearest = f"rint(-{balance.rough_sql()} / step.debit)"
-    needed = f"{nearest} + if({(balance + debit.times(nearest)).rough_sql()} < 0, 1, 0)"
-    refuse = _refusals(refused + debit.times("n"), "state.times + n")
-    return F.expr(
-        f"""aggregate(steps, {start}, (state, step) -> CASE
-            WHEN {balance.rough_sql()} >= 0 THEN state
-            ELSE transform(array(if(step.times = 1, 1, {needed})), n -> {refuse})[0]
-        END)"""
-    )
+    refuse = _refusals(refused + Money.of("step.debit"), "state.times + 1")
+    decide = f"(state, step) -> if({balance.rough_sql()} >= 0, state, {refuse})"
+    return F.expr(f"aggregate(steps, {_refusals(ZERO, '0')}, {decide})")
