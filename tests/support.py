@@ -77,6 +77,10 @@ def data_files(folder: str) -> set[Path]:
     return files
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def may(day: int) -> datetime.date:
     return datetime.date(2025, 5, day)
 

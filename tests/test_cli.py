@@ -8,10 +8,13 @@ import pytest
 
 from tests.support import RAW_SCHEMA, entry, may, rows_of, write_table
 from tillbook import cli
+from tillbook.jobs.state import LiveHistory
 from tillbook.plans.catalog import named_queries
 from tillbook.sources.database import URL_VARIABLE, Database
 from tillbook.streaming.runner import RAW_FEED_SCHEMA
 
+TIME_ZONE = "spark.sql.session.timeZone"
+
 
 @pytest.fixture
 def tillbook(spark, monkeypatch, capsys):
@@ -35,7 +38,7 @@ def test_the_life_of_a_ledger(spark, tillbook, feed, tmp_path, monkeypatch):
     ledger = f"--ledger {tmp_path}/ledger"
     report = json.loads(tillbook(f"run --feed {feed} {ledger} --default-rate 0.5"))
     assert report["written"]["transactions"] == {"row_count": 2, "total": 300}
-    assert "false" in tillbook(f"audit {ledger}")
+    assert "false" in tillbook(f"audit --feed {feed} {ledger}")
 
     both = f"--feed {feed} {write_table(tmp_path / 'next.parquet', [entry(1, 2, -150)])}"
     assert json.loads(tillbook(f"backfill {both} {ledger} --first {may(1)}")) == {"written": 2}
@@ -50,12 +53,44 @@ def test_the_life_of_a_ledger(spark, tillbook, feed, tmp_path, monkeypatch):
     assert published == {"wallet_history": 1, "transactions": 1}
 
 
+def test_a_ledger_with_state_lives_on_deliveries_alone(tillbook, feed, tmp_path):
+    def delivery(day: int) -> str:
+        path = write_table(tmp_path / f"{day}.parquet", [entry(1, day, 100)])
+        return f"--feed {path} --delivery-id {day}"
+
+    ledger = f"--ledger {tmp_path}/ledger"
+    tillbook(f"run --feed {feed} {ledger} --keep-state")
+    updated = json.loads(tillbook(f"update {delivery(2)} {ledger}"))
+    assert updated == {"wallet_history": 1, "transactions": 2}
+    tillbook(f"receive {delivery(3)} {ledger}")
+    assert json.loads(tillbook(f"close {ledger} --first {may(3)}")) == {"closed": ["2025-05-03"]}
+    tillbook(f"merge {delivery(4)} --table {tmp_path}/ledger/wallet_history", status=1)
+    assert tillbook(f"audit {ledger}").count("true") == 3
+
+
+def test_settings_reach_the_file_systems(spark, tmp_path, feed, capsys):
+    """A made-up store is mounted through a setting, as an object store would be configured."""
+    mount, zone = "fs.viewfs.mounttable.made-up.link./in", spark.conf.get(TIME_ZONE)
+    line = f"run --feed viewfs://made-up/in/feed.parquet --ledger {tmp_path}/ledger"
+    try:
+        assert cli.main(["--conf", f"{mount}=file://{tmp_path}", *line.split()]) == 0
+    finally:
+        spark.conf.set(TIME_ZONE, zone)
+    assert json.loads(capsys.readouterr().out)["written"]["wallet_history"]["row_count"] == 1
+
+
+def test_an_export_goes_to_its_target(spark, tillbook, awkward_dir, tmp_path, caplog):
+    tillbook(f"query history_snapshot_diff --data {awkward_dir} --set target={tmp_path}/export")
+    assert f"{tmp_path}/export" in caplog.text and spark.read.parquet(f"{tmp_path}/export").count()
+
+
 def test_commands_on_single_tables(spark, tillbook, feed, tmp_path):
     counts = tillbook(f"validate --feed {feed} --valid {tmp_path}/a --quarantine {tmp_path}/b")
     assert json.loads(counts)["bad_amount"] == 1
     assert json.loads(tillbook(f"append --feed {feed} --table {tmp_path}/c")) == {"appended": 1}
     merged = tillbook(f"merge --feed {feed} --table {tmp_path}/d --delivery-id first")
-    assert json.loads(merged) == {"changed_from": "2025-05-01"}
+    assert json.loads(merged) == {"changed_days": 1}
+    assert json.loads(tillbook(f"compact --table {tmp_path}/c")) == {"compacted": []}
     tillbook(f"stream ingest --source {feed} --target {tmp_path}/e --checkpoint {tmp_path}/f")
     assert spark.read.parquet(f"{tmp_path}/e").count() == 1
 
@@ -67,8 +102,8 @@ def test_user_ids_may_be_text(spark, tillbook, tmp_path):
     declared = RAW_FEED_SCHEMA.replace("user_id bigint", "user_id string")
     folders = f"--source {feed} --target {tmp_path}/live --checkpoint {tmp_path}/checkpoint"
     tillbook(f"stream wallet-history {folders} --schema '{declared}'")
-    for table in ("ledger/wallet_history", "live"):
-        assert rows_of(spark.read.parquet(f"{tmp_path}/{table}")) == [("u-1", 200, may(1))]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ledger/wallet_history")) == [("u-1", 200, may(1))]
+    assert rows_of(LiveHistory(spark, f"{tmp_path}/live").read()) == [("u-1", may(1), 200)]
 
 
 def test_a_second_export_sends_nothing(spark, tillbook, awkward_dir, monkeypatch):

@@ -31,7 +31,7 @@ def feed_scans(plan: str) -> list[str]:
 def test_cleaning_shuffles_nothing_and_parses_each_value_once(plan_of):
     plan = plan_of("ingest_feed")
     assert shuffles(plan) == 0
-    assert plan.count("RLIKE") == 1
+    assert plan.count("RLIKE") == len(["event_time", "amount"])
 
 
 def test_payouts_take_two_shuffles_and_broadcast_only_the_rates(plan_of):
@@ -42,6 +42,16 @@ def test_payouts_take_two_shuffles_and_broadcast_only_the_rates(plan_of):
     assert plan.count("- Window") == plan.count("- BroadcastExchange") == 1
 
 
+def test_the_preview_does_not_aggregate_the_feed(plan_of):
+    assert "Aggregate" not in plan_of("transactions_preview")
+
+
+def test_the_ordered_history_comes_in_order_from_several_ranges(spark, awkward_dir):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = QUERIES["history_in_date_order"](session, str(awkward_dir)).collect()
+    assert [row.position for row in rows] == list(range(1, len(rows) + 1))
+
+
 def test_filters_reach_the_files(plan_of):
     assert "In(transaction_type, [TRANSFER_OUT,WITHDRAWAL])" in plan_of("movement_days")
     assert re.search(r"PartitionFilters: \[[^]]*= 2025-05-02", plan_of("transactions_on_date"))

@@ -15,17 +15,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import InconsistentStateError, MissingColumnsError, StepFailedError
-from tillbook.jobs import closing, deliveries, ledger, quarantine, replication
+from tillbook.jobs import closing, compaction, deliveries, ledger, quarantine, replication, updates
+from tillbook.jobs.state import LiveHistory
 from tillbook.operators.comparison import audit_ledger
+from tillbook.operators.history import movement_days
 from tillbook.plans.catalog import named_queries
 from tillbook.session import build_session
 from tillbook.sources.database import URL_VARIABLE, Database
 from tillbook.sources.feed import read_feed, read_raw_feed
 from tillbook.sources.rates import read_rates
 from tillbook.sources.tables import Table
-from tillbook.streaming.catalog import STREAM_JOBS, StreamSettings
+from tillbook.streaming.catalog import DATABASE_JOB, STREAM_JOBS, StreamSettings
 from tillbook.streaming.runner import Runner, follow
-from tillbook.terms import STANDARD_TERMS, InterestTerms
+from tillbook.terms import STANDARD_CUTOFF, STANDARD_TERMS, Cutoff, InterestTerms
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +57,25 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, args: Arguments) -> dict:
     """Rebuild both ledger tables, and copy them to the database if one is set."""
-    database = Database.from_environment()
+    stored, database = _ledger(spark, args), Database.from_environment()
     report = ledger.run_ledger(
-        _sources(args), _ledger(spark, args), database, args.run_id, args.stop_after
+        _sources(args), stored, database, args.run_id, args.stop_after, args.keep_state
     )
     return dataclasses.asdict(report)
 
 
+def _update(spark: SparkSession, args: Arguments) -> dict:
+    """Bring both tables up to date from a new delivery alone."""
+    return updates.update_ledger(_sources(args), _ledger(spark, args), args.delivery_id)
+
+
+def _receive(spark: SparkSession, args: Arguments) -> dict:
+    """Take a delivery into the ledger's state, for days that are closed or backfilled later."""
+    delivery = read_feed(spark, *args.feed)
+    changed = updates.receive_delivery(_ledger(spark, args), delivery, args.delivery_id)
+    return {"changed_days": changed.count()}
+
+
 def _sync(spark: SparkSession, args: Arguments) -> dict:
     """Replace the database's rows by those of the stored tables."""
     return ledger.copy_to_database(_ledger(spark, args), _database())
@@ -84,10 +98,14 @@ def _backfill(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Check the two stored tables against each other, date by date."""
+    """Check the two stored tables against each other and the interest rule, date by date."""
     stored, rates = _ledger(spark, args), read_rates(spark, args.rates)
-    dates = audit_ledger(stored.history.read(), stored.transactions.read(), rates, _terms(args))
-    return dates.orderBy("in_order", "date")
+    if args.feed:
+        movements = movement_days(read_feed(spark, *args.feed))
+    else:
+        movements = stored.state().days.current().where("has_movement")
+    history, booked = stored.history.read(), stored.transactions.read()
+    return audit_ledger(history, booked, movements, rates, _terms(args)).orderBy("in_order", "date")
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,9 +126,15 @@ def _append(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _merge(spark: SparkSession, args: Arguments) -> dict:
-    """Bring a stored wallet history up to date from a new delivery alone."""
-    history, delivery = Table(spark, args.table), read_feed(spark, *args.feed)
-    return {"changed_from": deliveries.merge_delivery(history, delivery, args.delivery_id)}
+    """Add a delivery to a wallet history that stands alone. A ledger takes it with update."""
+    changed = LiveHistory(spark, args.table).merge(read_feed(spark, *args.feed), args.delivery_id)
+    return {"changed_days": changed.count()}
+
+
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Merge the small files of a stored table without changing a row."""
+    table = Table(spark, args.table, args.partition)
+    return {"compacted": compaction.compact(table, args.target_mb << 20)}
 
 
 def _export(spark: SparkSession, args: Arguments) -> dict:
@@ -132,6 +156,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         rates_path=args.rates,
         terms=_terms(args),
         schema=args.schema,
+        cutoff=Cutoff(args.grace_minutes, args.support),
+        database=_database() if args.job == DATABASE_JOB else None,
     )
     follow(STREAM_JOBS[args.job](spark, settings).query)
 
@@ -169,11 +195,14 @@ def build_parser() -> argparse.ArgumentParser:
     run = command(_run, _add_feed, _add_terms, _add_ledger)
     run.add_argument("--run-id", help="restarted with the same id, a run keeps its finished tables")
     run.add_argument("--stop-after", choices=(ledger.HISTORY, ledger.TRANSACTIONS))
+    run.add_argument("--keep-state", action="store_true", help="prepare for later deliveries")
+    command(_update, _add_delivery, _add_terms, _add_ledger)
+    command(_receive, _add_delivery, _add_ledger)
     command(_sync, _add_ledger)
     command(_publish, _add_ledger, _add_range)
-    command(_close, _add_feed, _add_terms, _add_ledger, _add_range)
-    command(_backfill, _add_feed, _add_terms, _add_ledger, _add_range)
-    command(_audit, _add_terms, _add_ledger, _add_output)
+    command(_close, _add_optional_feed, _add_terms, _add_ledger, _add_range)
+    command(_backfill, _add_optional_feed, _add_terms, _add_ledger, _add_range)
+    command(_audit, _add_optional_feed, _add_terms, _add_ledger, _add_output)
     command(_sql, _add_ledger, _add_output).add_argument("statement")
 
     validate = command(_validate)
@@ -181,9 +210,11 @@ def build_parser() -> argparse.ArgumentParser:
     validate.add_argument("--valid", required=True, help="the table for valid rows")
     validate.add_argument("--quarantine", required=True, help="the table for faulty rows")
     command(_append, _add_feed).add_argument("--table", required=True, help="the stored feed")
-    merge = command(_merge, _add_feed)
-    merge.add_argument("--table", required=True, help="the stored history")
-    merge.add_argument("--delivery-id", required=True, help="each id is merged only once")
+    command(_merge, _add_delivery).add_argument("--table", required=True, help="the history")
+    compact = command(_compact)
+    compact.add_argument("--table", required=True, help="such as the stored feed")
+    compact.add_argument("--partition", default="event_date", help="its partition column")
+    compact.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
     export = command(_export)
     export.add_argument("--base", required=True, help="version 0 of the history")
     export.add_argument("--changes", required=True, help="its log of changes")
@@ -197,6 +228,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--schema", help='if not the usual one: "event_time timestamp, ..."')
+    stream.add_argument("--grace-minutes", type=int, default=STANDARD_CUTOFF.grace_minutes)
+    stream.add_argument(
+        "--support", type=int, default=STANDARD_CUTOFF.support, help="log entries to close a day"
+    )
 
     query = command(_query, _add_output)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
@@ -210,6 +245,15 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, nargs="+", help="Parquet files or folders")
 
 
+def _add_optional_feed(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feed", default=(), nargs="+", help="the whole feed, if no state is kept")
+
+
+def _add_delivery(parser: argparse.ArgumentParser) -> None:
+    _add_feed(parser)
+    parser.add_argument("--delivery-id", required=True, help="each id is taken in only once")
+
+
 def _add_terms(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rates", help="a Parquet table of date and rate")
     parser.add_argument("--default-rate", type=float, default=STANDARD_TERMS.default_rate)

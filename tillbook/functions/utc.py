@@ -1,7 +1,5 @@
 """Time arithmetic in UTC, whatever time zone the session has."""
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,8 +26,3 @@ def hour_of(instant: Column | str) -> Column:
 def shifted(instant: Column | str, seconds: int) -> Column:
     """An instant moved by elapsed ``seconds``, unaffected by daylight saving."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
-
-
-def date_literal(day: datetime.date | None) -> Column:
-    """A date as a column. Unlike ``lit``, this also takes years before 1000."""
-    return F.lit(None if day is None else day.isoformat()).cast("date")

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import InconsistentStateError
 from tillbook.functions.money import Money
+from tillbook.jobs.state import LedgerState
 from tillbook.jobs.steps import step
 from tillbook.operators.history import FLAGGED_COLUMNS, HISTORY_COLUMNS, flagged_days
 from tillbook.operators.interest import payouts
@@ -38,6 +40,21 @@ class Ledger:
         self.transactions = Table(spark, f"{path}/{TRANSACTIONS}", file_format=file_format)
         self.tables = {HISTORY: self.history, TRANSACTIONS: self.transactions}
 
+    def state(self) -> LedgerState:
+        """What the last full run kept and later deliveries added. A new ledger starts one.
+
+        Raises:
+            InconsistentStateError: if the tables were filled without keeping their state.
+        """
+        state = self.state_of(run_of(self.history))
+        if not state.days.exists() and not (self.history.is_new() and self.transactions.is_new()):
+            raise InconsistentStateError(f"the last full run of {self.path} kept no state")
+        return state
+
+    def state_of(self, run_id: str | None) -> LedgerState:
+        """Each full run has a state of its own, since it replaces all that came before."""
+        return LedgerState(self.spark, f"{self.path}/state/run-{quote(run_id or '', safe='')}")
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which ``wallet_history`` and ``transactions`` are the stored tables."""
         for name, table in self.tables.items():
@@ -52,17 +69,23 @@ class Ledger:
 class LedgerSources:
     """What a ledger is computed from."""
 
-    feed_paths: Sequence[str]
+    feed_paths: Sequence[str] = ()
     rates_path: str | None = None
     terms: InterestTerms = STANDARD_TERMS
 
     def load(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The clean feed and the usable rates, both checked."""
+        return self.feed(spark), self.rates(spark)
+
+    def feed(self, spark: SparkSession) -> DataFrame:
+        """The clean feed."""
         with step("read feed"):
-            feed = read_feed(spark, *self.feed_paths)
+            return read_feed(spark, *self.feed_paths)
+
+    def rates(self, spark: SparkSession) -> DataFrame:
+        """The usable rates."""
         with step("load rates"):
-            rates = load_rates(spark, self.rates_path)
-        return feed, rates
+            return load_rates(spark, self.rates_path)
 
 
 @dataclass
@@ -105,12 +128,16 @@ def store_transactions(sources: LedgerSources, table: Table) -> dict:
     return write_transactions(table, transactions_to_store(feed, paid))
 
 
-def require_one_run(ledger: Ledger) -> None:
-    """Fail on tables left by different runs, so that a half-finished run is never passed on."""
+def require_one_run(ledger: Ledger, updating: str | None = None) -> None:
+    """Fail on a half-finished run or update, other than that of the delivery named ``updating``."""
     with step("check stored tables"):
         runs = {name: run_of(table) for name, table in ledger.tables.items()}
         if len(set(runs.values())) > 1:
             raise InconsistentStateError(f"the tables come from different runs: {runs}")
+        if any(table.read_stamp().get("unfinished") for table in ledger.tables.values()):
+            raise InconsistentStateError("the last run did not finish: run it again")
+        if (delivery := ledger.history.read_stamp().get("updating")) not in (None, updating):
+            raise InconsistentStateError(f"the update from {delivery} did not finish: run it again")
 
 
 def copy_to_database(ledger: Ledger, database: Database) -> dict[str, int]:
@@ -130,6 +157,7 @@ def run_ledger(
     database: Database | None = None,
     run_id: str | None = None,
     stop_after: str | None = None,
+    keep_state: bool = False,
 ) -> RunReport:
     """Rebuild both tables from the feed and, if a database is given, copy them there.
 
@@ -137,6 +165,7 @@ def run_ledger(
         run_id: names a run over one state of the inputs. A stopped run that is started again with
             its id keeps the tables it had finished. Without an id everything is rebuilt.
         stop_after: a table after which to stop, for instance to inspect balances before paying.
+        keep_state: also store what later deliveries need, so that this feed is never read again.
 
     Raises:
         StepFailedError: naming the step that failed.
@@ -147,6 +176,9 @@ def run_ledger(
     log.info("run %s has to write: %s", report.run_id, ", ".join(due) or "nothing")
     if due:
         _write_tables(sources, ledger, due, report.run_id)
+    if keep_state:
+        with step("keep state"):
+            ledger.state_of(report.run_id).receive(sources.feed(ledger.spark), "the full run")
     report.written = {name: table.read_stamp()["figures"] for name, table in tables.items()}
     if stop_after is not None:
         log.warning("run %s stops after %s", report.run_id, stop_after)

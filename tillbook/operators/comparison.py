@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import Money
-from tillbook.operators.history import HISTORY_KEY, user_days
-from tillbook.operators.interest import above_minimum, with_interest
+from tillbook.functions.nonfinite import is_finite
+from tillbook.operators.history import HISTORY_KEY, user_days, with_movements
+from tillbook.operators.interest import with_payout
 from tillbook.operators.skew import repeat_rows
 from tillbook.operators.versions import DELETE, INSERT
 from tillbook.terms import STANDARD_TERMS, InterestTerms
@@ -59,33 +60,45 @@ def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
 def audit_ledger(
     history: DataFrame,
     transactions: DataFrame,
+    movements: DataFrame,
     rates: DataFrame | None = None,
     terms: InterestTerms = STANDARD_TERMS,
     tolerance: float = 1e-6,
 ) -> DataFrame:
-    """Per date, for how many users the two tables agree, disagree, or only one of them has rows.
+    """Per date, for how many users the transactions are what the history and the rule call for.
 
-    They agree if the day's transactions add up to its change of balance, with or without the payout
-    that the balance would earn. The feed is not needed. Money that is not finite never agrees.
+    ``movements`` lists the users and dates with an outflow. A day's transactions must add up to its
+    change of balance plus the payout that is due. If they do so without it, the payout is missing.
+    If they hold one payout more, doubled or on a day that does not qualify, it is undue. Days whose
+    money is not finite cannot be checked, and are no fault.
     """
     booked = transactions.groupBy(*HISTORY_KEY).agg(
         Money.of("interest_amount").sum().alias("booked")
     )
-    days = history.withColumn("opening", F.lag("balance", default=0.0).over(user_days()))
-    excess = Money.of("opening") + Money.col("booked") - Money.of("balance")
-    is_payout = above_minimum(terms) & (F.expr("abs(excess - interest_amount)") <= tolerance)
-    agrees = (F.abs("excess") <= tolerance) | is_payout
-    counts = (
-        with_interest(days, rates, terms)
-        .join(booked, HISTORY_KEY, "full")
-        .withColumn("excess", F.expr(excess.rough_sql()))
+    days = with_payout(with_movements(history, movements), rates, terms).withColumn(
+        "opening", F.lag("balance", default=0.0).over(user_days())
+    )
+    paid = Money.of("opening") + Money.col("booked") - Money.of("balance")
+    due = F.coalesce("interest_amount", F.lit(0.0))
+    # Stored balances are doubles, so huge ones are only known to 15 digits.
+    slack = tolerance + 1e-15 * (F.abs("opening") + F.abs("balance"))
+    findings = {
+        "only_in_history": F.isnull("booked"),
+        "only_in_transactions": F.isnull("balance"),
+        "not_finite": ~is_finite(slack + due),
+        "agreeing": F.abs(F.col("paid") - due) <= slack,
+        "missing_payouts": F.abs("paid") <= slack,
+        "undue_payouts": F.abs(F.expr("paid - balance * daily_rate") - due) <= slack,
+        "disagreeing": F.lit(True),
+    }
+    finding = F.coalesce(*(F.when(applies, name) for name, applies in findings.items()))
+    return (
+        days.join(booked, HISTORY_KEY, "full")
+        .withColumn("paid", F.expr(paid.rough_sql()))
+        .withColumn("finding", finding)
         .groupBy("date")
         .agg(
-            F.count_if(agrees).alias("agreeing"),
-            F.count_if(~agrees).alias("disagreeing"),
-            F.count_if(F.isnull("booked")).alias("only_in_history"),
-            F.count_if(F.isnull("balance")).alias("only_in_transactions"),
+            *(F.count_if(F.col("finding") == name).alias(name) for name in sorted(findings)),
+            F.bool_and(F.col("finding").isin("agreeing", "not_finite")).alias("in_order"),
         )
     )
-    faults = F.greatest("disagreeing", "only_in_history", "only_in_transactions")
-    return counts.withColumn("in_order", faults == 0)

@@ -16,6 +16,8 @@ from tillbook.terms import OUTFLOW_TYPES, STANDARD_TERMS, InterestTerms
 HISTORY_KEY = ["user_id", "date"]
 HISTORY_COLUMNS = [*HISTORY_KEY, "balance"]
 FLAGGED_COLUMNS = [*HISTORY_COLUMNS, "has_movement", "prev_movement"]
+# Holds for those :func:`changed_days` that a reader of the history would notice.
+BALANCE_DIFFERS = "balance IS DISTINCT FROM old_balance"
 
 
 def user_days() -> WindowSpec:
@@ -110,10 +112,15 @@ def flag_history(history: DataFrame, feed: DataFrame) -> DataFrame:
 
     Outflows on dates that the history lacks are ignored.
     """
+    return with_movements(history, movement_days(feed))
+
+
+def with_movements(history: DataFrame, movements: DataFrame) -> DataFrame:
+    """Add the movement flags to a history, given the distinct users and dates with an outflow."""
     days = (
         history.select("user_id", F.col("date").cast("date"), "balance")
-        .join(movement_days(feed), HISTORY_KEY, "left")
-        .select(*HISTORY_COLUMNS, F.isnotnull("movements").alias("has_movement"))
+        .join(movements.select(*HISTORY_KEY, F.lit(True).alias("moved")), HISTORY_KEY, "left")
+        .select(*HISTORY_COLUMNS, F.isnotnull("moved").alias("has_movement"))
     )
     return with_previous_movement(days)
 
@@ -141,29 +148,39 @@ def stable_balances(history: DataFrame, terms: InterestTerms = STANDARD_TERMS) -
     )
 
 
-def add_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history after further :func:`daily_changes`, which may fall on any date.
+def first_days(feed: DataFrame) -> DataFrame:
+    """:func:`changed_days` for a history that is still empty."""
+    return flagged_days(feed).selectExpr(
+        *FLAGGED_COLUMNS,
+        "change",
+        "double(NULL) AS old_balance",
+        "boolean(NULL) AS old_prev_movement",
+        "true AS delivered",
+    )
+
 
-    A change alters its own day and all the user's later days. If both sides carry movement flags,
-    they are kept up to date as well. Users without changes bypass the window.
+def changed_days(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The :func:`flagged_days` that further :func:`daily_changes` add to ``stored`` ones or alter.
+
+    A change may fall on any date, and alters that day and the user's later ones. Balances are
+    summed anew from the exact daily sums. Each row also has its ``old_balance`` (null if it is new)
+    and ``old_prev_movement``, and whether feed rows were ``delivered`` for it.
     """
-    flagged = "has_movement" in history.columns
-    users = changes.select("user_id").distinct()
-    stored = F.last("balance", ignorenulls=True).over(user_days_so_far())
-    added = Money.col("change").sum_over(user_days_so_far())
     days = (
-        history.join(users, "user_id", "left_semi")
+        stored.select(*FLAGGED_COLUMNS, "change")
         .unionByName(changes, allowMissingColumns=True)
         .repartition("user_id")
         .groupBy(*HISTORY_KEY)
         .agg(
-            F.max("balance").alias("balance"),
             Money.col("change").sum().alias("change"),
-            *([F.max("has_movement").alias("has_movement")] if flagged else []),
+            F.max("has_movement").alias("has_movement"),
+            F.max("balance").alias("old_balance"),
+            F.max("prev_movement").alias("old_prev_movement"),
+            F.bool_or(F.isnull("balance")).alias("delivered"),
         )
-        .withColumns({"stored": F.coalesce(stored, F.lit(0.0)), "added": added})
-        .withColumn("balance", (Money.of("stored") + Money.col("added")).double())
     )
-    if flagged:
-        days = with_previous_movement(days)
-    return days.select(*history.columns).unionByName(history.join(users, "user_id", "left_anti"))
+    return (
+        with_previous_movement(with_balance(days))
+        .where(f"delivered OR {BALANCE_DIFFERS} OR NOT prev_movement <=> old_prev_movement")
+        .select(*FLAGGED_COLUMNS, "change", "old_balance", "old_prev_movement", "delivered")
+    )

@@ -46,7 +46,7 @@ def salted_join(
     large = sizes.where(F.col("rows") > LANE_ROWS)
     if large.isEmpty():
         return rows.join(lookup, keys, how)
-    tasks = _shuffle_tasks(rows)
+    tasks = shuffle_tasks(rows)
     sized_keys = [name for name in sizes.columns if name in keys]
     needed = F.least(F.ceil(F.col("rows") / LANE_ROWS), F.lit(tasks)).cast("int").alias("lanes")
     largest = large.orderBy(F.desc("rows"), *sized_keys).limit(LISTED_GROUPS)
@@ -79,7 +79,7 @@ def split_crowded(
     counted = feed if sized_by is None else sized_by
     if limit is None:
         fewest, most = CROWDED_ROWS
-        limit = min(max(counted.count() // _shuffle_tasks(feed), fewest), most)
+        limit = min(max(counted.count() // shuffle_tasks(feed), fewest), most)
     too_large = group_sizes(counted, "user_id").where(F.col("rows") > limit)
     listed = [row.user_id for row in too_large.orderBy(F.desc("rows")).take(LISTED_GROUPS)]
     if not listed:
@@ -96,10 +96,10 @@ def repeat_rows(rows: DataFrame, times: Column, share: int = LANE_ROWS) -> DataF
     """Repeat each row a positive number of ``times``, dealing large counts out to many tasks."""
     shares = rows.withColumn("done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(share))))
     copies = F.sequence(F.lit(1), F.least(times - F.col("done"), F.lit(share)))
-    dealt = shares.repartition(_shuffle_tasks(rows))
+    dealt = shares.repartition(shuffle_tasks(rows))
     return dealt.withColumn("copy", F.explode(copies)).select(*rows.columns)
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    """For ``repartition``: without a count, adaptive execution would merge the shares again."""
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The tasks of a shuffle. Given to ``repartition``, adaptive execution does not merge them."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -28,7 +28,8 @@ def stable_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_in_date_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole wallet history, numbered by date and then user."""
-    return with_position(history.wallet_history(Inputs(spark, data_dir).feed()), "date", "user_id")
+    rows = history.wallet_history(Inputs(spark, data_dir).feed())
+    return with_position(rows, "date", "user_id").orderBy("position")
 
 
 def history_every_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,5 +43,10 @@ def sql_definitions() -> dict[str, str]:
         for file in _SQL.iterdir()
         if file.name.endswith(".sql")
     }
-    shared = texts.pop(_SHARED)
-    return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}
+    return {name: with_shared_tables(texts[name]) for name in sorted(texts) if name != _SHARED}
+
+
+def with_shared_tables(query: str) -> str:
+    """A DuckDB query, preceded by the clean feed, the history and the other tables it may use."""
+    shared = (_SQL / f"{_SHARED}.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{query})"

@@ -110,6 +110,17 @@ rated_transactions AS (
     UNION ALL
     SELECT user_id, date, interest_amount FROM payouts
 ),
+updated_ledger AS (
+    SELECT 'wallet_history' AS table_name, user_id, date, balance AS value
+    FROM versioned_history
+    WHERE version = 2
+    UNION ALL
+    SELECT 'transactions', user_id, event_date, amount FROM both_feeds
+    UNION ALL
+    SELECT 'transactions', user_id, date, balance * coalesce(rate, 0.001)
+    FROM versioned_history LEFT JOIN rates USING (date)
+    WHERE version = 2 AND pays
+),
 wallet_calendar AS (
     SELECT user_id, date
     FROM (SELECT user_id, min(event_date) AS first_day FROM feed GROUP BY user_id)

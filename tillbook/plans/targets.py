@@ -1,8 +1,11 @@
-"""Fresh places for a named query to write to."""
+"""Fresh places for a named query to write to, and reading them back."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
 
-from tillbook.jobs.ledger import Ledger
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.jobs.ledger import HISTORY, TRANSACTIONS, Ledger
 from tillbook.sources.database import Database
 from tillbook.sources.scratch import new_path
 from tillbook.sources.tables import Table
@@ -21,3 +24,12 @@ def new_ledger(spark: SparkSession) -> Ledger:
 def target_database(spark: SparkSession) -> Database:
     """The database that the environment names, or else a new embedded one."""
     return Database.from_environment() or Database.embedded(spark)
+
+
+def rows_of_both(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Both ledger tables as ``read`` gives them by name, with their money column as ``value``."""
+    history, transactions = (
+        read(name).select(F.lit(name).alias("table_name"), "user_id", "date", money)
+        for name, money in ((HISTORY, "balance"), (TRANSACTIONS, "interest_amount"))
+    )
+    return history.union(transactions).withColumnRenamed("balance", "value")

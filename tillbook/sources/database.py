@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -97,21 +97,26 @@ class Database:
         rows = reader.load()
         return self._convert_doubles(rows.toDF(*map(str.lower, rows.columns)), from_stand_in)
 
-    def replace_rows(self, table: str, rows: DataFrame) -> int:
+    def replace_rows(self, table: str, rows: DataFrame, index: Sequence[str] = ()) -> int:
         """Make ``table`` hold exactly ``rows`` and return how many there are.
 
-        An existing table is emptied and keeps its definition; a missing one is created. Each task
-        commits all of its rows or none, so a lost executor can only cause a doubled share, by dying
-        just after its commit. Counting catches that, and the copy is then made again.
+        An existing table is emptied and keeps its definition; a missing one is created, with an
+        index on the columns of ``index``. Each task commits all of its rows or none, so a lost
+        executor can only cause a doubled share, by dying just after its commit. Counting catches
+        that, and the copy is then made again.
         """
+        with self.transaction(rows.sparkSession) as sql:
+            needs_index = index and not sql.has_table(table)
         sent = rows.count()
         writer = self._convert_doubles(rows, to_stand_in).write.format("jdbc").mode("overwrite")
         for _ in range(_COPY_ATTEMPTS):
             writer.options(**self._options(table), truncate=True).save()
             with self.transaction(rows.sparkSession) as sql:
                 held = int(sql.first_row(f"SELECT COUNT(*) FROM {table}")[0])
-            if held == sent:
-                return held
+                if held == sent:
+                    if needs_index:
+                        sql.create_index(table, index)
+                    return held
             log.warning("%s holds %d rows after %d were sent", table, held, sent)
         raise InconsistentStateError(f"{table} is still wrong after {_COPY_ATTEMPTS} copies")
 
@@ -200,7 +205,13 @@ class Transaction:
             f"SELECT {listed(source)} FROM {source} WHERE {where}"
         )
 
-    def create_index(self, table: str, columns: list[str]) -> None:
+    def delete_matching(self, table: str, listed: str, columns: list[str]) -> None:
+        """Delete the rows of ``table`` that equal a row of the table ``listed`` in ``columns``."""
+        own, other = self.column_names(table), self.column_names(listed)
+        same = " AND ".join(f"s.{other[name]} = {table}.{own[name]}" for name in columns)
+        self.execute(f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {listed} s WHERE {same})")
+
+    def create_index(self, table: str, columns: Sequence[str]) -> None:
         """Index a table by the given columns."""
         spelled = self.column_names(table)
         key = ", ".join(spelled[name] for name in columns)

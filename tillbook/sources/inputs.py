@@ -10,6 +10,7 @@ from tillbook.sources.rates import read_rates
 FEED = "wallet_cdc"
 NEXT_DELIVERY = "wallet_cdc_next"
 KIOSK_FEED = "kiosk_cdc"
+ARRIVALS = "feed_arrivals"
 RATES = "daily_rates"
 RATE_CORRECTIONS = "rate_corrections"
 STORED_HISTORY = "stored_history"

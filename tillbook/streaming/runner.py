@@ -47,7 +47,17 @@ class Batch:
 
     rows: DataFrame
     number: int
-    id: str
+    stream_id: str
+
+    @property
+    def id(self) -> str:
+        """A name that no batch of another stream has."""
+        return f"{self.stream_id}-{self.number}"
+
+    @property
+    def previous_id(self) -> str:
+        """The name of the batch before."""
+        return f"{self.stream_id}-{self.number - 1}"
 
 
 @dataclass(frozen=True)
@@ -71,7 +81,7 @@ class Runner:
 
         def run(batch: DataFrame, number: int) -> None:
             stream_id = Folder(spark, self.checkpoint).read_marker("metadata")["id"]
-            process(Batch(batch, number, f"{stream_id}-{number}"))
+            process(Batch(batch, number, stream_id))
 
         return self.start(rows.writeStream.outputMode("update").foreachBatch(run))
 

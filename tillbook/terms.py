@@ -26,3 +26,14 @@ class InterestTerms:
 
 
 STANDARD_TERMS = InterestTerms()
+
+
+@dataclass(frozen=True)
+class Cutoff:
+    """A day is final once ``support`` log entries in a row are ``grace_minutes`` past its end."""
+
+    grace_minutes: int = 15
+    support: int = 5
+
+
+STANDARD_CUTOFF = Cutoff()
