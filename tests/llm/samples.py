@@ -22,7 +22,8 @@ CLASHING_NAMES = (
 def prose(seed: object, words: int, language: str = "aa") -> str:
     chance = random.Random(f"{seed}")
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:
@@ -39,7 +40,8 @@ def labels(spark: SparkSession, rows: Iterable[tuple[int | None, int | None]]) -
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("x") for name in CLASHING_NAMES if name not in rows.columns})
+    absent = [name for name in CLASHING_NAMES if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit("x")))
 
 
 def keyed(rows: Iterable[tuple[int | None, str | None]]) -> dict[int, str]:

@@ -41,7 +41,8 @@ def toxicity(spark):
         rude = [insult(i), insult(-i)] if i % 3 == 0 else []
         return " ".join([prose(i, i % 40), *rude[:1], prose(-i, 9), *rude[1:], prose(i + 0.5, 20)])
 
-    docs = with_clashing_columns(documents(spark, [*((i, text(i)) for i in range(300)), *ODD_TEXTS]))
+    texts = [*((i, text(i)) for i in range(300)), *ODD_TEXTS]
+    docs = with_clashing_columns(documents(spark, texts))
     known = labels(spark, [*((i, int(i % 3 == 0)) for i in range(300)), *ODD_LABELS])
     return train_toxicity_model(docs, known, ToxicitySettings(passes=3, steps_per_pass=40))
 
@@ -162,7 +163,8 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_score_zero(spar
 
 def test_a_sample_keeps_its_bound_and_ignores_partitioning(spark):
     rows = spark.range(20_000).withColumn("label", (F.col("id") % 1_000 == 0).cast("int"))
-    one, other = (set(bounded_sample(part, "id", 500).collect()) for part in (rows, rows.coalesce(1)))
+    layouts = rows, rows.coalesce(1)
+    one, other = (set(bounded_sample(layout, "id", 500).collect()) for layout in layouts)
     assert one == other
     assert sum(row.label for row in one) == 20 and 480 <= len(one) - 20 <= 500
 
@@ -181,5 +183,6 @@ def test_the_queries_are_right_on_held_out_documents(
     folder = data_root / "sf0.01"
     result = spark.createDataFrame(query(spark, str(folder)).toArrow())
     assert result.count() == spark.read.parquet(f"{folder}/documents.parquet").count()
-    judged = result.where("held_out").join(spark.read.parquet(f"{folder}/{truth}.parquet"), "doc_id")
+    known = spark.read.parquet(f"{folder}/{truth}.parquet")
+    judged = result.where("held_out").join(known, "doc_id")
     assert judged.where(is_right).count() >= share * judged.count() > 0

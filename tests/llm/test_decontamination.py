@@ -70,7 +70,7 @@ def test_a_tiny_vocabulary_leaves_much_for_the_last_intersection(spark):
 
 
 def test_proximity_finds_lightly_edited_phrases(spark, tmp_path):
-    texts = ["a b rare c d", "a x b rare c d", "b a rare d c", "a b rare x x c d", "a b c d a b c d"]
+    texts = ["a b rare c d", "a x b rare c d", "b a rare d c", "a b rare x x c d", "a b c d " * 2]
     index = PhraseIndex.build(documents(spark, enumerate(texts)), str(tmp_path / "index"))
     phrases = spark.sql("SELECT 7 AS phrase_id, array('a', 'b', 'rare', 'c', 'd') AS terms")
     assert rows_of(index.search(phrases)) == [(7, 0, 0, 4, 0)]

@@ -20,7 +20,8 @@ def tokenizer_path(name=TOKENIZER_FILE):
 
 def plain_ids(rows, name=TOKENIZER_FILE):
     encode = Tokenizer.from_file(tokenizer_path(name)).encode
-    return {key: encode(text, add_special_tokens=False).ids + [1] for key, text in keyed(rows).items()}
+    texts = keyed(rows)
+    return {key: encode(texts[key], add_special_tokens=False).ids + [1] for key in texts}
 
 
 def sequence_lengths(pieces, ids):
@@ -96,7 +97,8 @@ def test_tables_without_words_are_packed(spark, rows):
 
 def test_the_query_checksums_the_ids_and_hardly_pads(spark, data_root):
     folder = data_root / "sf0.001"
-    ids = plain_ids(rows_of(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])))
+    stored = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    ids = plain_ids(rows_of(stored))
     pieces = retrieval_packing(spark, str(folder)).collect()
     assert all(piece.ids_crc32 == zlib.crc32(expected_bytes(piece, ids)) for piece in pieces)
     assert set(sorted(sequence_lengths(pieces, ids).values())[1:]) == {2048}

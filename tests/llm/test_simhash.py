@@ -37,7 +37,8 @@ def drifting_fingerprints(count):
     """Chains in which each value is a few bits away from an earlier one."""
     chance, values = random.Random(1), [0, 2**64 - 1]
     while len(values) < count:
-        flips = sum(1 << bit for bit in chance.sample(range(64), chance.choice([0, 1, 2, 3, 4, 30])))
+        distance = chance.choice([0, 1, 2, 3, 4, 30])
+        flips = sum(1 << bit for bit in chance.sample(range(64), distance))
         values.append(chance.choice(values) ^ flips)
     chance.shuffle(values)
     return np.array(values, np.uint64)
@@ -76,7 +77,8 @@ def test_odd_rows_equal_brute_force(spark):
         (None, base),
     ]
     fingerprints = {key: plain_fingerprint(text) for key, text in keyed(rows).items()}
-    expected = [(key, fingerprints[key], root) for key, root in plain_components(fingerprints).items()]
+    roots = plain_components(fingerprints)
+    expected = [(key, fingerprints[key], roots[key]) for key in fingerprints]
     found = rows_of(near_duplicate_groups(with_clashing_columns(documents(spark, rows))))
     assert [(key, value % 2**64, root) for key, value, root in found] == expected
     assert {root for key, _, root in found if key in (2, 3)} == {-4}
@@ -90,5 +92,6 @@ def test_the_query_equals_brute_force(spark, data_root):
     folder = data_root / "sf0.001"
     rows = rows_of(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]))
     values = {key: plain_fingerprint(text) for key, text in keyed(rows).items()}
-    expected = [(key, f"{values[key]:016x}", root) for key, root in plain_components(values).items()]
+    roots = plain_components(values)
+    expected = [(key, f"{values[key]:016x}", roots[key]) for key in values]
     assert rows_of(simhash_groups(spark, str(folder))) == expected

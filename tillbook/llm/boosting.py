@@ -31,7 +31,7 @@ class BoostingSettings:
 
 @dataclass
 class _Tree:
-    """Node 1 is the root, and node ``n`` has the children ``2n`` (at most the bound) and ``2n + 1``."""
+    """Node 1 is the root. Node ``n`` has the children ``2n`` (up to its bound) and ``2n + 1``."""
 
     splits: dict[int, tuple[str, float]] = field(default_factory=dict)
     values: dict[int, float] = field(default_factory=dict)

@@ -35,7 +35,7 @@ class Escaping(enum.IntEnum):
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """The markers around a turn, other ``reserved`` control strings, and the roles to learn from."""
+    """The markers around a turn, other ``reserved`` control strings, and the roles to learn."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"

@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what some corpus queries return. The tests hold the queries to them."""
+"""What some corpus queries return, in plain DuckDB SQL. The tests hold the queries to it."""
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (

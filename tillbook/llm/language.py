@@ -40,7 +40,7 @@ class _Frequencies:
 
     @classmethod
     def of_counts(cls, counts: pa.Table) -> "_Frequencies":
-        """The penalty is a tenth of the frequency that one occurrence has in the largest language."""
+        """The penalty is a tenth of the frequency of one occurrence in the largest language."""
         counts = counts.sort_by([("feature", "ascending"), ("language", "ascending")])
         languages, seen = counts["language"].to_numpy(), counts["count"].to_numpy()
         totals = np.bincount(languages, seen)
@@ -48,7 +48,7 @@ class _Frequencies:
         return cls(counts["feature"].to_numpy(), languages, gains.astype(np.float32))
 
     def score(self, hashes: np.ndarray, offsets: np.ndarray, languages: int) -> np.ndarray:
-        """For each row of ``hashes`` and each language, the mean gain of the row's known features."""
+        """For each row of ``hashes`` and each language, the mean gain of its known features."""
         distinct, codes = np.unique(hashes.view(np.int64), return_inverse=True)
         first = self.features.searchsorted(distinct)[codes]
         matches = self.features.searchsorted(distinct, "right")[codes] - first
@@ -142,7 +142,9 @@ def _words(texts: pa.Array) -> Words:
     return Words.between_spaces(texts).normalized(NOT_LETTERS)
 
 
-def _count_features(rows: pa.RecordBatch, languages: list[str], longest_ngram: int) -> pa.RecordBatch:
+def _count_features(
+    rows: pa.RecordBatch, languages: list[str], longest_ngram: int
+) -> pa.RecordBatch:
     """How often each word and n-gram occurs in each language of these rows."""
     counted = []
     for name in rows["label"].unique().to_pylist():

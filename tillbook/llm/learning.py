@@ -19,7 +19,7 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class Adam:
-    """Kingma and Ba's optimiser (2015). It updates in place, and only the rows that were touched."""
+    """Kingma and Ba's optimiser (2015). It updates in place, and only the touched rows."""
 
     def __init__(self, parameters: dict[str, np.ndarray], epsilon: float):
         self._parameters, self._epsilon, self._steps = parameters, epsilon, 0

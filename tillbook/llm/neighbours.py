@@ -63,7 +63,8 @@ class StableHashes:
     @classmethod
     def draw(cls, dimensions: int, settings: SearchSettings) -> "StableHashes":
         """Random functions, with twice as many perturbation sets as a query will choose from."""
-        random, shape = np.random.default_rng(settings.seed), (settings.tables, settings.projections)
+        random = np.random.default_rng(settings.seed)
+        shape = settings.tables, settings.projections
         sets = list(islice(_perturbation_sets(settings.projections), 2 * settings.probes))
         perturbations = np.zeros((2 * settings.projections, len(sets)), np.int64)
         for column, borders in enumerate(sets):
@@ -191,7 +192,7 @@ def _fit_hashes(grid: _Grid, dimensions: int, settings: SearchSettings) -> Stabl
             for query_id, query in zip(pilot["id"].to_numpy(), _matrix(pilot))
         )
         if reached >= min(settings.target_recall, 1) * len(truth):
-            log.info("slot width %.4g gives the pilot a recall of %.3f", width, reached / len(truth))
+            log.info("slot width %.4g gives a pilot recall of %.3f", width, reached / len(truth))
             return hashes
         width *= _WIDENING
 

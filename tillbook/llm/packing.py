@@ -43,7 +43,7 @@ class PackingSettings:
     """Sequences hold ``window`` tokens, and each document ends with the id ``end_of_document``.
 
     A seed asks with the ``query_terms`` of its whole text that weigh most. ``saturation`` and
-    ``length_weight`` are BM25's k1 and b. Terms are counted in ``2 ** frequency_bits`` hash buckets.
+    ``length_weight`` are BM25's k1 and b. Terms are counted by a hash of ``frequency_bits`` bits.
     """
 
     window: int = 2048
@@ -118,7 +118,7 @@ def pack_by_retrieval(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, its ``doc_ids`` in order and its ``token_ids``."""
+    """Per ``sequence_id``: its ``length``, its ``doc_ids`` in order and its ``token_ids``."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

@@ -19,7 +19,7 @@ _FILTER_CELLS = 1 << 21
 
 
 def index_words(text: Column | str) -> Column:
-    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased; none for null."""
+    """Runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased; none for null."""
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
@@ -89,7 +89,7 @@ class PhraseIndex:
 
 
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """The postings that lie within ``slop`` of where a term is ``expected`` from its phrase's start.
+    """The postings within ``slop`` of where a term is ``expected`` from its phrase's start.
 
     The join is on a word's place in the corpus, so no term makes a hot key.
     """

@@ -24,6 +24,8 @@ from tillbook.llm.sampling import labelled_sample
 from tillbook.llm.words import Words
 
 _BINS = 12
+# The value of a bin or of a piece of metadata. Together they then weigh about as much as the words.
+_INDICATOR = 0.25
 # The kinds of word whose share of a text is measured.
 _WORD_KINDS = {
     "without letters": r"^\PL*$",
@@ -57,7 +59,7 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class SparseRows:
-    """Row ``i`` has the ``values`` of the ``features`` from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Row ``i`` has the ``features`` and ``values`` from ``offsets[i]`` to ``offsets[i + 1]``."""
 
     features: np.ndarray
     values: np.ndarray
@@ -173,7 +175,8 @@ def _features(texts: pa.Array, metadata: pa.Array, hash_bits: int) -> SparseRows
     hashed = metadata.flatten().to_numpy().reshape(len(texts), -1)
     quarter = 1 << (hash_bits - 2)
     fixed = np.hstack([slots, slots + 1 + np.floor(statistics * _BINS), quarter + hashed % quarter])
-    fixed_values = np.hstack([statistics, np.full(statistics.shape, 0.25), np.full(hashed.shape, 0.25)])
+    indicators = np.full((len(texts), statistics.shape[1] + hashed.shape[1]), _INDICATOR)
+    fixed_values = np.hstack([statistics, indicators])
 
     places = np.repeat(offsets[:-1], fixed.shape[1])
     return SparseRows(
@@ -184,7 +187,7 @@ def _features(texts: pa.Array, metadata: pa.Array, hash_bits: int) -> SparseRows
 
 
 def _structure(texts: pa.Array, words: Words) -> np.ndarray:
-    """Statistics from 0 to 1 of each text: its length, its kinds of word, its lines, its repeats."""
+    """Statistics from 0 to 1 of each text's length, kinds of word, lines and repeats."""
     size = np.diff(words.offsets)
 
     def mean(per_word: np.ndarray) -> np.ndarray:

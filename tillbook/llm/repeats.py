@@ -90,7 +90,7 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
 
 
 def _search(segments: DataFrame, window: int, anchor_length: int, shard_bytes: int) -> DataFrame:
-    """One pass over stretches of text, each with the ``offset`` at which it lies in its document."""
+    """One pass over stretches of text, each with its ``offset`` in its document."""
     split = partial(_split_into_pieces, window=window, anchor_length=anchor_length)
     pieces = map_slices(segments, "bytes", split, _PIECES)
     lane_pieces = max(2, shard_bytes // (3 * window))
@@ -246,7 +246,7 @@ def _search_shard(pieces: pa.Table, window: int) -> pa.Table:
 
 
 def _earliest_windows(data: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
-    """Flag the leftmost of each group of equal windows, which the suffix array puts side by side."""
+    """Flag the leftmost of each group of equal windows, which the suffix array puts together."""
     order = suffix_array(data)
     opens_group = permuted_common_prefixes(data, order) < window
     counts = is_window[order]

@@ -36,7 +36,8 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+        values = [_fingerprint(text, shingle_words) for text in texts.to_pylist()]
+        return pa.array(values, pa.int64())
 
     return text_function(fingerprints, "long")(F.coalesce(text, F.lit("")).cast("binary"))
 

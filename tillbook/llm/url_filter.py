@@ -61,7 +61,7 @@ class UrlModel:
 
 
 def match_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``page_id``, ``url``, ``host``, ``path``, and the longest fitting ``rule`` and its ``verdict``.
+    """``page_id``, ``url``, ``host``, ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     Both are null if no rule fits. Between rules of equal length, a block wins.
     """
