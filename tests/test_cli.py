@@ -102,7 +102,8 @@ def test_user_ids_may_be_text(spark, tillbook, tmp_path):
     declared = RAW_FEED_SCHEMA.replace("user_id bigint", "user_id string")
     folders = f"--source {feed} --target {tmp_path}/live --checkpoint {tmp_path}/checkpoint"
     tillbook(f"stream wallet-history {folders} --schema '{declared}'")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/ledger/wallet_history")) == [("u-1", 200, may(1))]
+    stored = spark.read.parquet(f"{tmp_path}/ledger/wallet_history")
+    assert rows_of(stored) == [("u-1", 200, may(1))]
     assert rows_of(LiveHistory(spark, f"{tmp_path}/live").read()) == [("u-1", may(1), 200)]
 
 

@@ -78,7 +78,9 @@ def test_the_replay_of_a_larger_wallet_takes_no_more_jobs(spark):
     def jobs_for(rows: int) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"replay-{rows}")
         feed = spark.range(rows).selectExpr(
-            "1 AS user_id", "timestamp_seconds(id) AS event_time", "if(id % 2 = 0, 1d, -2d) AS amount"
+            "1 AS user_id",
+            "timestamp_seconds(id) AS event_time",
+            "if(id % 2 = 0, 1d, -2d) AS amount",
         )
         result = rows_of(replay_with_guard(feed, crowded_rows=1))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -40,7 +40,11 @@ def test_statements_cover_idle_months_and_skip_the_day_after_an_outflow(spark):
     feed = feed_of(spark, [entry(1, 1, 500), entry(1, 2, -100), entry(1, "2025-07-09", 50)])
     assert_same_rows(
         statements.monthly_statements(feed),
-        [(1, may(1), 0, 500, -100, 400, 0.9), (1, JUNE, 400, 0, 0, 400, 0), (1, JULY, 400, 50, 0, 450, 0)],
+        [
+            (1, may(1), 0, 500, -100, 400, 0.9),
+            (1, JUNE, 400, 0, 0, 400, 0),
+            (1, JULY, 400, 50, 0, 450, 0),
+        ],
     )
 
 
@@ -137,7 +141,7 @@ def test_commits_count_by_their_effect(spark):
     base = spark.createDataFrame([(1, may(1), 5.0), (2, may(1), 6.0)], HISTORY)
     log = [(1, "insert", 1), (3, "update", 1), (3, "update", 1), (4, "delete", 1), (2, "delete", 2)]
     changes = spark.createDataFrame(
-        [(user, may(1), 7.0, kind, n, noon(n).replace(tzinfo=datetime.UTC)) for user, kind, n in log],
+        [(who, may(1), 7.0, how, n, noon(n).replace(tzinfo=datetime.UTC)) for who, how, n in log],
         f"{HISTORY}, change_type string, commit_version long, committed_at timestamp",
     )
     assert rows_of(commit_summary(base, changes)) == [
@@ -186,7 +190,7 @@ def test_what_a_late_withdrawal_changes(spark):
 def test_the_audit_finds_wrong_interest(spark, payouts, faults):
     entries = [(1, 500.0), (2, -100.0), (3, 50.0)]
     feed = feed_of(spark, [entry(1, day, amount) for day, amount in entries])
-    booked = spark.createDataFrame([(1, may(day), amount) for day, amount in entries + payouts], HISTORY)
+    booked = spark.createDataFrame([(1, may(day), x) for day, x in entries + payouts], HISTORY)
     booked = booked.withColumnRenamed("balance", "interest_amount")
     dates = sorted(audit_ledger(wallet_history(feed), booked, movement_days(feed)).collect())
     found = [(row.date.day, name) for row in dates for name, n in row.asDict().items() if n == 1]

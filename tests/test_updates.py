@@ -29,7 +29,13 @@ from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.tables import Table
 
 # On 3 May wallet 1 earns 0.5, as much as it is paid in. Wallet 2 has a mistyped amount.
-FIRST = [entry(1, 1, 499.5), entry(1, 3, 0.5), entry(2, 4, 100.04), entry(2, 4, 1e15), entry(3, 6, 7)]
+FIRST = [
+    entry(1, 1, 499.5),
+    entry(1, 3, 0.5),
+    entry(2, 4, 100.04),
+    entry(2, 4, 1e15),
+    entry(3, 6, 7),
+]
 # The late outflow of nothing overturns that payout and changes no balance.
 SECOND = [entry(1, 2, 0, transaction_type="WITHDRAWAL"), entry(2, 4, -1e15), entry(4, 5, 200)]
 BEYOND_YEAR_9999 = entry(1, "9999-12-31T23:59:59-03:00", 5)
@@ -119,14 +125,16 @@ def test_a_merge_writes_only_what_it_changes_and_only_once(
     before = data_files(history.path)
     for rows, name in [(SECOND, "second"), (SECOND, "second"), (FIRST, "first"), ([], "empty")]:
         history.merge(feed_of(spark, rows), name)
-    assert rows_of(history.read()) == rows_of(wallet_history(feed_of(spark, FIRST + others + SECOND)))
+    whole_feed = feed_of(spark, FIRST + others + SECOND)
+    assert rows_of(history.read()) == rows_of(wallet_history(whole_feed))
     assert before < data_files(history.path) and rows_in(data_files(history.path) - before) == 4
 
 
 def test_a_date_beyond_the_year_9999_is_taken_like_any_other(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "feed"), "event_date")
     far = feed_of(spark, [BEYOND_YEAR_9999])
-    assert [append_delivery(stored, rows) for rows in (feed_of(spark, FIRST), far, far)] == [5, 1, 0]
+    deliveries = feed_of(spark, FIRST), far, far
+    assert [append_delivery(stored, rows) for rows in deliveries] == [5, 1, 0]
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     sources = LedgerSources([write_table(tmp_path / "far.parquet", [BEYOND_YEAR_9999])])
     for delivery_id in ("first", "second"):

@@ -40,7 +40,7 @@ class LiveHistory(KeyedTable):
         self.declare(first_days(feed).schema)
 
     def merge(self, delivery: DataFrame, delivery_id: str) -> DataFrame:
-        """Add a clean ``delivery``, once per id. Returns the days that it changed, also on a retry."""
+        """Add a clean ``delivery``, once per id. Returns the days it changed, also on a retry."""
         self.prepare(delivery)
         if (changed := self.changes(delivery_id)) is not None:
             log.info("delivery %s is already merged", delivery_id)
@@ -52,7 +52,7 @@ class LiveHistory(KeyedTable):
 
 
 class LivePayoutTable(KeyedTable):
-    """The payouts of a :class:`LiveHistory`. A changed row also has the amount that it ``replaces``."""
+    """The payouts of a :class:`LiveHistory`. A row also has the amount that it ``replaces``."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY_KEY, TRANSACTION_COLUMNS)

@@ -114,7 +114,10 @@ def _stream_refusals(doubtful: DataFrame) -> DataFrame:
     # Defined here, the functions travel with the job, so executors need not have the library.
     def in_femtos(money):
         parts = zip(*(map(int, part.to_numpy()) for part in money.flatten()), strict=True)
-        return [(units + huge) * 10**15 + micros * 10**9 + rest for units, micros, rest, huge in parts]
+        return [
+            (units + outliers) * 10**15 + micros * 10**9 + femtos
+            for units, micros, femtos, outliers in parts
+        ]
 
     def refuse(batches):
         wallet, refused = None, 0

@@ -41,7 +41,7 @@ def outflow_risk_model(
     week_start: datetime.date = _PREDICTED_WEEK,
     training_weeks: int = 3,
 ) -> DataFrame:
-    """Each wallet's chance of an outflow in one week, learned from the ``training_weeks`` before."""
+    """Each wallet's chance of an outflow in one week, learned from ``training_weeks`` before it."""
     feed = Inputs(spark, data_dir).feed()
     predictions = outflow_risk.predict_outflows(feed, week_start, training_weeks)
     outflow_risk.report_quality(predictions)

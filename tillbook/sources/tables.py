@@ -61,7 +61,7 @@ class Table:
         return not self.partitions()
 
     def has_file_log(self) -> bool:
-        """Whether a log, of Delta or of a stream's file sink, says which files make up the table."""
+        """Whether a log, of Delta or of a stream's file sink, lists the table's files."""
         return self._folder.has_match("_{delta_log,spark_metadata}")
 
     def declare(self, schema: StructType) -> None:
@@ -118,7 +118,8 @@ class Table:
         self.recover()
         earlier = self.partitions()
         if self.has_file_log() or not earlier:
-            return self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="static")
+            static = {"partitionOverwriteMode": "static"}
+            return self._write(rows, "overwrite", measures, columns, **static)
         self.stamp(self.read_stamp() | {"unfinished": True})
         figures = self._replace(rows, earlier, measures, columns)
         self._markers.write_marker(_SCHEMA, _stored(rows, columns).schema.jsonValue())
@@ -249,7 +250,9 @@ class Table:
         columns: list[str] | None = None,
     ) -> dict:
         measures = measures | {"filled": F.collect_set(F.col(self.partition).cast("string"))}
-        figures = self._write(rows, "overwrite", measures, columns, partitionOverwriteMode="dynamic")
+        figures = self._write(
+            rows, "overwrite", measures, columns, partitionOverwriteMode="dynamic"
+        )
         for value in {str(value) for value in partitions} - set(figures.pop("filled")):
             if self._folder.has_match(f"{self.partition}={value}/[!_.]*"):
                 self._empty_partition(value, _stored(rows, columns).limit(0))
