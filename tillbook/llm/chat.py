@@ -6,7 +6,7 @@ The grammar is::
     turn         := START role "\\n" text END "\\n"
 
 Neither role nor text may hold a marker, and a role no line break. The parser reads numeric
-character references such as ``&#60;`` as the character, for ``&``, the line break and the first
+character entities such as ``&#60;`` as the character, for ``&``, the line break and the first
 character of each marker. A turn is rendered, parsed and compared with its source, and is escaped
 one degree further until the two are identical, so ordinary text is never touched.
 
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import once
 
-_REFERENCE_CHARACTERS = set("&#;0123456789\n")
+_ENTITY_CHARACTERS = set("&#;0123456789\n")
 
 
 class Escaping(enum.IntEnum):
-    """How much of a turn is written as references. Each degree includes the ones before."""
+    """How much of a turn is written as entities. Each degree includes the ones before."""
 
     NOTHING = 0
     MARKERS = 1
@@ -43,7 +43,7 @@ class ChatTemplate:
     loss_roles: tuple[str, ...] = ("assistant",)
 
     def __post_init__(self):
-        if not all(self._markers) or _REFERENCE_CHARACTERS & set("".join(self._markers)):
+        if not all(self._markers) or _ENTITY_CHARACTERS & set("".join(self._markers)):
             raise ValueError("a marker must not be empty or hold a digit, '&', '#', ';' or newline")
         if any(sum(marker in other for other in self._markers) > 1 for marker in self._markers):
             raise ValueError("no marker may be part of another")
@@ -60,16 +60,16 @@ class ChatTemplate:
         return _let(chunks, turns_of)
 
     def unescape(self, text: Column) -> Column:
-        """Read the references of an escaped role or text as their characters."""
+        """Read the entities of an escaped role or text as their characters."""
         for character in [*self._initials, "\n", "&"]:
-            text = _replace(text, _reference(character), character)
+            text = _replace(text, _entity(character), character)
         return text
 
     def render_turn(self, role: Column, text: Column, escaping: Escaping) -> Column:
         """One turn with its markers."""
         role, text = self._escape(role, escaping), self._escape(text, escaping)
         if escaping >= Escaping.MARKERS:
-            role = _replace(role, "\n", _reference("\n"))
+            role = _replace(role, "\n", _entity("\n"))
         return F.concat(F.lit(self.start), role, F.lit("\n"), text, F.lit(self.closing))
 
     @property
@@ -90,7 +90,7 @@ class ChatTemplate:
         if escaping >= Escaping.MARKERS:
             conflicts += self._initials if escaping >= Escaping.MARKER_INITIALS else self._markers
         for conflict in conflicts:
-            text = _replace(text, conflict, _reference(conflict[0]) + conflict[1:])
+            text = _replace(text, conflict, _entity(conflict[0]) + conflict[1:])
         return text
 
     def _is_turn(self, body: Column) -> Column:
@@ -107,6 +107,19 @@ class ChatTemplate:
         return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
 
+def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Each turn ``rendered`` and verified on its own, with the degree of ``escaping`` that it took.
+
+    Nothing is shuffled, so this suits conversations of any size: in order of ``turn``, the rendered
+    turns are the formatted conversation. Odd rows are treated as in :func:`format_conversations`.
+    """
+    source = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    )
+    settled = source.select("*", once(_settle(template).alias("settled")))
+    return settled.select(*source.columns, "settled.*")
+
+
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
 
@@ -119,11 +132,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     an empty table gives an empty result. Turns are escaped where they are read. Only joining them
     needs a conversation in one task, because it becomes one value, of up to Spark's 2 GB.
     """
-    source = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    )
-    rendered = source.select("*", once(_settle(template).alias("settled")))
-    placed = _with_spans(rendered.select(*source.columns, "settled.*"), template)
+    placed = _with_spans(render_turns(turns, template), template)
     in_order = F.sort_array(F.collect_list(F.struct("span", "role", "text", "rendered")))
     conversations = (
         placed.groupBy("conv_id")
@@ -189,5 +198,5 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
