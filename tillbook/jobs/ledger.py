@@ -47,7 +47,7 @@ class Ledger:
             InconsistentStateError: if the tables were filled without keeping their state.
         """
         state = self.state_of(run_of(self.history))
-        if not state.days.exists() and not (self.history.is_new() and self.transactions.is_new()):
+        if state.days.is_new() and not (self.history.is_new() and self.transactions.is_new()):
             raise InconsistentStateError(f"the last full run of {self.path} kept no state")
         return state
 
@@ -134,7 +134,7 @@ def require_one_run(ledger: Ledger, updating: str | None = None) -> None:
         runs = {name: run_of(table) for name, table in ledger.tables.items()}
         if len(set(runs.values())) > 1:
             raise InconsistentStateError(f"the tables come from different runs: {runs}")
-        if any(table.read_stamp().get("unfinished") for table in ledger.tables.values()):
+        if any(table.has_unfinished_overwrite() for table in ledger.tables.values()):
             raise InconsistentStateError("the last run did not finish: run it again")
         if (delivery := ledger.history.read_stamp().get("updating")) not in (None, updating):
             raise InconsistentStateError(f"the update from {delivery} did not finish: run it again")
@@ -172,7 +172,11 @@ def run_ledger(
     """
     report = RunReport(run_id or uuid.uuid4().hex)
     tables = {HISTORY: ledger.history} if stop_after == HISTORY else ledger.tables
-    due = [name for name, table in tables.items() if run_of(table) != report.run_id]
+    due = [
+        name
+        for name, table in tables.items()
+        if run_of(table) != report.run_id or table.has_unfinished_overwrite()
+    ]
     log.info("run %s has to write: %s", report.run_id, ", ".join(due) or "nothing")
     if due:
         _write_tables(sources, ledger, due, report.run_id)

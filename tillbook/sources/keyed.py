@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,10 +44,6 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._markers = self._folder.subfolder("_markers")
 
-    def exists(self) -> bool:
-        """Whether the table's columns have been declared."""
-        return self._markers.has("schema.json")
-
     def is_new(self) -> bool:
         """Whether no change has been applied yet."""
         return self._head()["last"] == 0
@@ -63,14 +59,19 @@ class KeyedTable:
         """The public columns of the current rows."""
         return self.current().select(*self._public)
 
-    def current(self, users_of: DataFrame | None = None) -> DataFrame:
-        """The current rows in full, or only those of the users who have a row in ``users_of``."""
-        return self.latest(users_of).where(~F.col(DELETED)).drop(DELETED)
+    def current(self, users_of: DataFrame | None = None, since: Column | None = None) -> DataFrame:
+        """The current rows in full, or only those of the users who have a row in ``users_of``.
+
+        ``since`` is a filter for the scan. Once a key meets it, it must do so until it is deleted.
+        """
+        return self.latest(users_of, since).where(~F.col(DELETED)).drop(DELETED)
 
-    def latest(self, users_of: DataFrame | None = None) -> DataFrame:
+    def latest(self, users_of: DataFrame | None = None, since: Column | None = None) -> DataFrame:
         """Like :meth:`current`, but with the last row of every deleted key as well."""
         head = self._head()
         rows = self._batches(head["first"], head["last"])
+        if since is not None:
+            rows = rows.where(since | F.col(DELETED))
         if users_of is not None and head["last"]:
             users = users_of.select("user_id").distinct()
             users = F.broadcast(users) if users_of.count() <= BROADCAST_USERS else users

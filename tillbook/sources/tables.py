@@ -216,6 +216,10 @@ class Table:
         """The note from :meth:`stamp`; empty if there is none."""
         return self._markers.read_marker(_STAMP) or {}
 
+    def has_unfinished_overwrite(self) -> bool:
+        """Whether an :meth:`overwrite` began and did not end. It may have been moving files in."""
+        return self.read_stamp().get("unfinished", False)
+
     def _folders_of(self, partitions: Collection) -> list[str]:
         """Folders to read instead of listing the whole table; none if a log names its files."""
         if self.has_file_log():
