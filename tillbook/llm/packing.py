@@ -110,7 +110,7 @@ def pack_by_retrieval(
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = keyed_texts(documents).withColumn("text", readable("text"))
     describe = partial(_profile, frequency_bits=settings.frequency_bits)
-    profiles = store(map_slices(texts, "text", describe, _PROFILES, 16 << 20), "profiles")
+    profiles = store(map_slices(texts, "text", describe, _PROFILES, settings.shard_bytes), "terms")
     corpus = _statistics(profiles, settings.frequency_bits)
     sharded = texts.join(_shards(profiles, settings.shard_bytes), "doc_id")
     pack = partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, settings=settings)
@@ -183,16 +183,20 @@ def _pack_shard(
     shard = shard.sort_by("doc_id")
     texts = shard["text"].combine_chunks()
     words = Words.between_spaces(texts)
+    index = Bm25Index(words.normalized(), corpus, settings)
+    # Numpy cannot reuse what Arrow has freed unless Arrow hands it back.
+    pa.default_memory_pool().release_unused()
     ids, offsets = shared_encoder(tokenizer).encode(texts, words)
     ids = np.insert(ids, offsets[1:], settings.end_of_document).astype("<u4", copy=False)
     offsets = offsets + np.arange(len(offsets))
     tokens = np.diff(offsets)
+    pa.default_memory_pool().release_unused()
 
-    index = Bm25Index(words.normalized(), corpus, settings)
     document, start, length, relevance = zip(*_fill(index, tokens.tolist(), settings.window))
     document, start, length = np.array([document, start, length])
     sequence, offset = np.divmod(arrays.offsets_of(length)[:-1], settings.window)
     first = offsets[document] + start
+    pieces = (ids[at : at + size].tobytes() for at, size in zip(first, length))
     return pa.table(
         {
             "doc_id": shard["doc_id"].take(document),
@@ -202,7 +206,7 @@ def _pack_shard(
             "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
             "offset": offset,
             "relevance": pa.array(relevance, pa.float64()),
-            "token_ids": arrays.cut_bytes(ids, 4 * first, 4 * (first + length)),
+            "token_ids": pa.array(pieces, pa.binary()),
         }
     )
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillbook.llm.arrays import (
+    byte_slices,
+    list_array,
     list_offsets,
     offsets_of,
     owners_of,
@@ -19,6 +21,7 @@ from tillbook.llm.arrays import (
 
 NOT_LETTERS = r"[^\pL\pM]+"
 NOT_LETTERS_OR_DIGITS = r"[^\pL\pM\pN]+"
+_HASHED_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -49,15 +52,16 @@ class Words:
 
     def expand(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by its row of ``values``; returns them with the texts' offsets."""
-        lengths = np.diff(offsets)[self.codes]
-        per_text = reduce_rows(lengths, self.offsets)
-        return values[ranges(offsets[self.codes], lengths)], offsets_of(per_text)
+        rows = list_array(values, offsets).take(self.codes)
+        return rows.flatten().to_numpy(), rows.offsets.to_numpy()[self.offsets].astype(np.int64)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry, the same in every process."""
-        data, offsets = raw_bytes(self.vocabulary)
-        placed_bytes = (ranges(1, np.diff(offsets)) << 8) | data
-        return reduce_rows(scramble(placed_bytes), offsets)
+        hashes = np.empty(len(self.vocabulary), np.uint64)
+        for part in byte_slices(self.vocabulary, _HASHED_AT_ONCE):
+            data, offsets = raw_bytes(self.vocabulary[part])
+            hashes[part] = reduce_rows(scramble((ranges(1, np.diff(offsets)) << 8) | data), offsets)
+        return hashes
 
     def buckets(self, bits: int) -> np.ndarray:
         """Each vocabulary entry hashed to a number of ``bits`` bits."""
