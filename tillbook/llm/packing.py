@@ -26,6 +26,7 @@ from tillbook.llm.execution import map_shards, map_slices, store
 from tillbook.llm.token_ids import shared_encoder
 from tillbook.llm.words import Words
 from tillbook.operators.ordering import with_position
+from tillbook.operators.skew import shuffle_tasks
 
 _SLOT_BYTES = 1024
 _PROFILES = (
@@ -114,7 +115,8 @@ def pack_by_retrieval(
     corpus = _statistics(profiles, settings.frequency_bits)
     sharded = texts.join(_shards(profiles, settings.shard_bytes), "doc_id")
     pack = partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, settings=settings)
-    return map_shards(sharded, pack, _PIECES)
+    # Dealt in turn, the shards load all tasks alike; hashed, several could meet in one.
+    return map_shards(sharded.repartitionById(shuffle_tasks(texts), "shard"), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -173,8 +175,8 @@ def _shards(profiles: DataFrame, shard_bytes: int) -> DataFrame:
     """Line the documents up by sketch, each taking slots for its size, and cut the line evenly."""
     slot = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / _SLOT_BYTES))).alias("slot")
     line = with_position(profiles.select("sketch", "doc_id", slot), "sketch", "doc_id", "slot")
-    shard = F.floor((F.col("position") - 1) * _SLOT_BYTES / shard_bytes).alias("shard")
-    return line.where("slot = 0").select("doc_id", shard)
+    shard = F.floor((F.col("position") - 1) * _SLOT_BYTES / shard_bytes)
+    return line.where("slot = 0").select("doc_id", shard.cast("int").alias("shard"))
 
 
 def _pack_shard(
