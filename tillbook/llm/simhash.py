@@ -8,6 +8,7 @@ remaining bits, as often as needed. Tasks return spanning trees instead of pairs
 those into connected components.
 """
 
+from collections.abc import Collection
 from functools import partial, reduce
 from itertools import islice, repeat
 
@@ -102,13 +103,8 @@ def _bounded_tries(leaves: DataFrame, max_distance: int, limit: int) -> tuple[Da
     crowded, masks = leaves.selectExpr("fingerprint", "node", "0L AS fixed"), {0}
     settled, size = [], 0
     while True:
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        finer_masks = leaves.sparkSession.createDataFrame(
-            pa.table(list(zip(*splits)), names=["fixed", "finer"])
-        )
-        rows = crowded.join(F.broadcast(finer_masks), "fixed").selectExpr(
-            "finer AS fixed", "fingerprint & finer AS root", "fingerprint", "node"
-        )
+        rows = crowded.select("fingerprint", "node", F.explode(_splits(masks, max_distance)))
+        rows = rows.selectExpr("col AS fixed", "fingerprint & col AS root", "fingerprint", "node")
         sizes, too_large = rows.groupBy(*trie).count(), F.col("count") > limit
         fitting, masks = sizes.agg(
             F.sum(F.when(~too_large, F.col("count"))),
@@ -122,11 +118,16 @@ def _bounded_tries(leaves: DataFrame, max_distance: int, limit: int) -> tuple[Da
         crowded = store(rows.join(large, trie, "left_semi"), "crowded-leaves")
 
 
-def _finer_masks(mask: int, max_distance: int) -> list[int]:
-    """``mask`` widened by each of ``max_distance + 1`` blocks of its open bits, as signed longs."""
-    bit_values = [1 << bit for bit in range(63)] + [-(1 << 63)]
-    open_bits = [value for value in bit_values if not mask & value]
-    return [mask + sum(open_bits[block :: max_distance + 1]) for block in range(max_distance + 1)]
+def _splits(masks: Collection[int], max_distance: int) -> Column:
+    """A row's mask, which is one of ``masks``, widened by each block of its open bits in turn."""
+    bit_values, blocks = [1 << bit for bit in range(63)] + [-(1 << 63)], max_distance + 1
+
+    def widened(mask: int) -> str:
+        open_bits = [value for value in bit_values if not mask & value]
+        return ", ".join(f"{mask + sum(open_bits[block::blocks])}L" for block in range(blocks))
+
+    entries = ", ".join(f"{mask}L, array({widened(mask)})" for mask in masks)
+    return F.expr(f"map({entries})[fixed]")
 
 
 def _spanning_links(leaves: pa.Table, max_distance: int) -> pa.Table:
