@@ -18,11 +18,12 @@ from tillbook.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The suffixes of which statistics are kept.
+# The suffixes of which statistics are kept, and the first folder, which is treated like one.
 _SUFFIXES = {
     "top_level": "substring_index(host, '.', -1)",
     "domain": "substring_index(host, '.', -2)",
     "extension": "regexp_extract(path, '[.]([^./]*)$')",
+    "section": "regexp_extract(path, '^/([^/]*)/')",
 }
 # A rarer suffix gets no statistics of its own, since they would give its URLs' labels away.
 _MIN_SUFFIX_URLS = 10
