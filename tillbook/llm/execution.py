@@ -14,11 +14,21 @@ from tillbook.sources.scratch import materialize
 
 _LIBRARY_HOME = str(Path(__file__).resolve().parents[2])
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import the library from a checkout, as well as where it is installed."""
+    """Let Python workers import the library from a checkout too, and keep them small.
+
+    Arrow batches live outside the heap, in both the JVM and Python, so they are made smaller. Arrow
+    is also told to allocate as numpy does, so that each can reuse what the other has freed.
+    Whatever the session has chosen itself stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if _LIBRARY_HOME not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, _LIBRARY_HOME])

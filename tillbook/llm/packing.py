@@ -29,6 +29,7 @@ from tillbook.operators.ordering import with_position
 from tillbook.operators.skew import shuffle_tasks
 
 _SLOT_BYTES = 1024
+_COUNTED_AT_ONCE = 8 << 20
 _PROFILES = (
     "doc_id long, size long, words long, sketch array<long>, "
     "frequencies array<struct<term:int,documents:int>>"
@@ -49,7 +50,7 @@ class PackingSettings:
 
     window: int = 2048
     end_of_document: int = 1
-    shard_bytes: int = 8 << 20
+    shard_bytes: int = 4 << 20
     query_terms: int = 32
     saturation: float = 1.2
     length_weight: float = 0.75
@@ -111,7 +112,7 @@ def pack_by_retrieval(
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = keyed_texts(documents).withColumn("text", readable("text"))
     describe = partial(_profile, frequency_bits=settings.frequency_bits)
-    profiles = store(map_slices(texts, "text", describe, _PROFILES, settings.shard_bytes), "terms")
+    profiles = store(map_slices(texts, "text", describe, _PROFILES, _COUNTED_AT_ONCE), "profiles")
     corpus = _statistics(profiles, settings.frequency_bits)
     sharded = texts.join(_shards(profiles, settings.shard_bytes), "doc_id")
     pack = partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, settings=settings)
@@ -186,13 +187,10 @@ def _pack_shard(
     texts = shard["text"].combine_chunks()
     words = Words.between_spaces(texts)
     index = Bm25Index(words.normalized(), corpus, settings)
-    # Numpy cannot reuse what Arrow has freed unless Arrow hands it back.
-    pa.default_memory_pool().release_unused()
     ids, offsets = shared_encoder(tokenizer).encode(texts, words)
     ids = np.insert(ids, offsets[1:], settings.end_of_document).astype("<u4", copy=False)
     offsets = offsets + np.arange(len(offsets))
     tokens = np.diff(offsets)
-    pa.default_memory_pool().release_unused()
 
     document, start, length, relevance = zip(*_fill(index, tokens.tolist(), settings.window))
     document, start, length = np.array([document, start, length])
