@@ -3,9 +3,10 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, entry, feed_of, may, rows_of
-from tillbook.operators import statements
+from tests.support import assert_same_rows, entry, feed_of, may, raw_feed, rows_of
+from tillbook.operators import interest_variants, statements
 from tillbook.operators.changes import (
     drifting_balances,
     one_row_per_sequence_number,
@@ -13,16 +14,26 @@ from tillbook.operators.changes import (
 )
 from tillbook.operators.comparison import audit_ledger, reconcile
 from tillbook.operators.feed_health import lateness, volume_alerts
-from tillbook.operators.history import balance_every_day, movement_days, wallet_history
-from tillbook.operators.interest_reports import effective_rates
+from tillbook.operators.history import (
+    balance_every_day,
+    flagged_days,
+    movement_days,
+    wallet_history,
+)
+from tillbook.operators.interest_reports import daily_cost, effective_rates, run_metrics
+from tillbook.operators.intraday import account_balances
+from tillbook.operators.periods import PERIOD_COLUMNS, daily_periods, unite_periods
+from tillbook.operators.rates import no_rates
 from tillbook.operators.restatement import (
     history_difference,
     late_adjustments,
     operation_adjustments,
+    rate_adjustments,
     transactions_difference,
 )
 from tillbook.operators.transfers import match_transfers, wallet_groups
-from tillbook.operators.versions import commit_summary
+from tillbook.operators.validation import fault_counts
+from tillbook.operators.versions import commit_summary, net_changes, row_versions
 
 HISTORY = "user_id long, date date, balance double"
 JUNE, JULY = datetime.date(2025, 6, 1), datetime.date(2025, 7, 1)
@@ -148,6 +159,13 @@ def test_commits_count_by_their_effect(spark):
         (1, noon(1), 1, 1, 0, 3, 3),
         (2, noon(2), 0, 0, 1, 1, 2),
     ]
+    assert rows_of(net_changes(base, changes, since=0).select("user_id", "change_type")) == [
+        (1, "update"),
+        (2, "delete"),
+        (3, "insert"),
+    ]
+    states = [(1, 5, 0, 1), (1, 7, 1, None), (2, 6, 0, 2), (3, 7, 1, None)]
+    assert rows_of(row_versions(base, changes).drop("date")) == states
     copy = spark.createDataFrame([(1, may(1), 5.5), (9, may(1), 6.0)], HISTORY)
     assert rows_of(reconcile(base, copy)) == [(may(1), 0, 1, 1, 1, False)]
 
@@ -160,6 +178,62 @@ def test_idle_days_dilute_the_effective_rate(spark):
     assert rows_of(balance_every_day(feed)) == [*carried, (2, may(4), -5, True)]
 
 
+def test_other_readings_of_unmoved_after_a_withdrawal_and_a_pause(spark):
+    feed = feed_of(spark, [entry(1, 1, 500), entry(1, 2, -100), entry(1, 5, 100)])
+
+    def paid(rule) -> list[tuple]:
+        return rows_of(rule(feed).select(F.day("date"), F.round("interest_amount", 9)))
+
+    assert paid(interest_variants.calendar_day_payouts) == [(1, 0.5), (2, 0.4), (5, 0.5)]
+    assert paid(interest_variants.every_day_payouts) == [(1, 0.5), (2, 0.4), (4, 0.4), (5, 0.5)]
+    assert_same_rows(
+        interest_variants.compare_unmoved_rules(flagged_days(feed)),
+        [
+            (False, True, True, 1, 1, 0.5),
+            (True, True, False, 1, 1, 0.5),
+            (True, True, True, 1, 1, 0.4),
+        ],
+    )
+    costs = interest_variants.cost_by_minimum_balance(flagged_days(feed), [399, 400])
+    assert_same_rows(costs, [(399, 2, 1, 0.9), (400, 1, 1, 0.5)])
+
+
+def test_the_cost_of_a_run_starts_anew_each_month(spark):
+    rows = [entry(1, 30, 1000), entry(1, 31, 1000), entry(2, 31, 100), entry(1, "2025-06-01", 0)]
+    assert rows_of(daily_cost(flagged_days(feed_of(spark, rows)))) == [
+        (may(30), 1, 1, 1000, 0.001, 1, 1),
+        (may(31), 2, 1, 2000, 0.001, 2, 3),
+        (JUNE, 1, 1, 2000, 0.001, 2, 2),
+    ]
+    metrics = run_metrics(raw_feed(spark, [*rows, entry(None, 1, 5)]), no_rates(spark))
+    assert rows_of(metrics) == [(5, 4, 1, 2, 4, 0, 3, 7, 5, 2105)]
+
+
+def test_a_corrected_rate_restates_only_its_own_date(spark):
+    paid = spark.createDataFrame([(1, may(day), 500.0) for day in (1, 2, 3)], HISTORY)
+    rates = spark.createDataFrame([(may(1), 0.003), (may(2), 0.001)], "date date, rate double")
+    restated = rate_adjustments(paid.withColumn("daily_rate", F.lit(0.001)), rates)
+    assert rows_of(restated) == [(1, may(1), 500, 0.001, 0.003, 1)]
+
+
+def test_accounts_at_an_instant_include_that_instant_and_a_null_account(spark):
+    feed = feed_of(spark, [entry(1, 1, 5), entry(1, 2, 7, account_id=None), entry(1, 3, 100)])
+    balances = account_balances(feed, F.lit(noon(2).replace(tzinfo=datetime.UTC)))
+    assert rows_of(balances) == [(1, None, 7, 1, noon(2), 12), (1, 1, 5, 1, noon(1), 12)]
+
+
+def test_outflows_exactly_a_day_apart_share_a_period(spark):
+    feed = feed_of(spark, [entry(1, 1, -1), entry(1, 2, -2), entry(1, 3, 9), entry(1, 4, -4)])
+    periods = unite_periods(daily_periods(feed)).select(*PERIOD_COLUMNS)
+    assert rows_of(periods) == [(1, noon(1), noon(3), 2, -3), (1, noon(4), noon(5), 1, -4)]
+
+
+def test_a_row_counts_under_each_of_its_faults(spark):
+    wrongly_signed = entry(1, 1, -5, transaction_type="DEPOSIT")
+    raw = raw_feed(spark, [entry(1, 1, 5), entry(1, 1, 5), entry(None, 1, "five"), wrongly_signed])
+    assert rows_of(fault_counts(raw)) == [(may(1), "app", 4, 0, 1, 1, 0, 1, 2, 0.5)]
+
+
 def test_what_a_late_withdrawal_changes(spark):
     feed = feed_of(spark, [entry(1, 1, 500), entry(1, 3, 100), entry(2, 3, 500)])
     late = feed_of(spark, [entry(1, 2, -200)])

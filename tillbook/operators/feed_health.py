@@ -94,20 +94,16 @@ def _with_previous_high(spans: DataFrame, *within: str) -> DataFrame:
     return spans.select("low", previous.alias("previous_high"))
 
 
-def log_positions(feed: DataFrame, reached: str = "event_date") -> DataFrame:
-    """Where the capture log passes each ``event_date``, if every row takes it to date ``reached``.
+def log_positions(feed: DataFrame) -> DataFrame:
+    """Where the capture log passes each ``event_date``.
 
     ``reached_at`` is the lowest sequence number that takes it to that very date, and
     ``overtaken_at`` the lowest that takes it further. The feed is never sorted.
     """
     later_dates = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        feed.groupBy("event_date", F.col(reached).alias("reached"))
-        .agg(F.min("cdc_sequence_num").alias("number"))
-        .selectExpr("stack(2, reached, number, event_date, NULL) AS (event_date, number)")
-        .where(F.isnotnull("event_date"))
-        .groupBy("event_date")
-        .agg(F.min("number").alias("reached_at"))
+        feed.groupBy("event_date")
+        .agg(F.min("cdc_sequence_num").alias("reached_at"))
         .withColumn("overtaken_at", F.min("reached_at").over(later_dates))
     )
 
