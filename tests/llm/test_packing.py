@@ -1,9 +1,11 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -12,6 +14,8 @@ from tests.llm.samples import documents, keyed, prose, with_clashing_columns
 from tests.support import rows_of
 from tillbook.llm.packing import PackingSettings, assemble_sequences, pack_by_retrieval
 from tillbook.llm.queries import TOKENIZER_FILE, retrieval_packing
+from tillbook.llm.token_ids import TokenEncoder
+from tillbook.llm.words import Words
 
 
 def tokenizer_path(name=TOKENIZER_FILE):
@@ -64,6 +68,17 @@ def test_every_token_of_odd_rows_lies_in_one_piece(spark, name):
     assert sum(length < 64 for length in lengths.values()) <= len(shards)
 
 
+def test_the_encoder_shortcuts_change_no_id():
+    chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path())
+    characters = [*map(chr, range(0x180)), *"aeinst .,'" * 30, "\u0301", "\u030c", "Σ", "\u2003"]
+    encoder = TokenEncoder(tokenizer.to_str())
+    for _ in range(2):
+        texts = pa.array(["".join(chance.choices(characters, k=200)) for _ in range(500)])
+        ids, offsets = encoder.encode(texts, Words.between_spaces(texts))
+        plain = tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in plain]
+
+
 def test_a_seed_takes_its_best_unused_neighbours_by_bm25(spark):
     topics = ["cat dog horse cow", "red green blue pink", "north south east west"]
     texts = {i: " ".join((topics[i % 3].split() * 3)[i // 3 :][:7]) for i in range(12)}

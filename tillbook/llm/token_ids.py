@@ -2,27 +2,33 @@
 
 import functools
 import os
-from itertools import chain
+import re
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tillbook.llm import arrays
 from tillbook.llm.words import Words
 
-_REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1_000_000
 # A tokenizer that gives this the ids of its separate words is taken to drop white space.
-_PROBE = " It's 12\tnaïve  words,\r\nsplit\x0bin\x0c6 ways .\n\n"
+_SPACING_PROBE = " It's 12\tnaïve  words,\r\nsplit\x0bin\x0c6 ways .\n\n"
+# The Latin letters. No two of them merge under Unicode normalisation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180)))).replace("İ", "")
+_ENDINGS = ("", ".", ",")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 class TokenEncoder:
     """The ids of ``tokenizers`` without special tokens added, for many texts at once.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Most words of a corpus
-    recur, so a bounded number of them is remembered. Other tokenizers are given whole texts.
+    Two shortcuts are taken, each only if a probe shows that the tokenizer allows it. If it drops
+    white space, a text's ids are those of its words, of which a bounded number is remembered. If it
+    also hands its model a run of letters whole, letter by letter, such a word goes there directly.
     """
 
     def __init__(self, definition: str):
@@ -31,24 +37,20 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._ids([_PROBE])[0], self._ids(_PROBE.split())[0])
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        separately = [each for word in _SPACING_PROBE.split() for each in self._ids(word)]
+        self._word_ids = self._word_encoder() if separately == self._ids(_SPACING_PROBE) else None
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each text's offset into them. ``words`` are the texts split at spaces."""
-        if not self._by_word:
-            return self._ids(texts.to_pylist())
+        if self._word_ids is None:
+            return _encode_each(texts, self._ids)
         per_word = self._look_up(words.vocabulary.cast(pa.string()))
         return words.expand(per_word.flatten().to_numpy(), arrays.list_offsets(per_word))
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        lists = [np.array(encode([text])[0].ids, np.uint32) for text in texts]
-        lengths = np.array([len(ids) for ids in lists], np.int64)
-        return np.concatenate([np.empty(0, np.uint32), *lists]), arrays.offsets_of(lengths)
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _look_up(self, vocabulary: pa.Array) -> pa.Array:
         """The list of ids of each word, from memory where possible."""
@@ -58,22 +60,44 @@ class TokenEncoder:
         new_words = vocabulary.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new_words))
 
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words.to_pylist())])
+        new_ids = arrays.list_array(*_encode_each(new_words, self._word_ids))
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
         if len(all_ids) <= _REMEMBERED_WORDS:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = all_ids
         return all_ids.take(places)
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Encode many words per call, ending each with the line break that was made a token."""
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        ids, _ = self._ids(["\n".join(chain(words[i : i + _WORDS_PER_CALL], [""])) for i in starts])
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
-        return arrays.list_array(np.delete(ids, ends), offsets)
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        """A function for one word's ids that skips normalising and splitting where it can."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if not (normalizer and splitter) or any(not text.strip(f"{_LETTERS}.,") for text in added):
+            return self._ids
+        pieces = (splitter.pre_tokenize_str(normalizer.normalize_str(each)) for each in _LETTERS)
+        spelling = {ord(each): "".join(dict(own)) for each, own in zip(_LETTERS, pieces)}
+        endings, model = {ending: self._ids(ending) for ending in _ENDINGS}, self._tokenizer.model
+
+        def word_ids(word: str) -> list[int]:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
+                return self._ids(word)
+            tokens = model.tokenize(plain[1].translate(spelling))
+            return [token.id for token in tokens] + endings[plain[2]]
+
+        probes = [run + ending for run in (_LETTERS, _LETTERS[::-1], "Word") for ending in _ENDINGS]
+        return word_ids if all(word_ids(each) == self._ids(each) for each in probes) else self._ids
 
 
 @functools.lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TokenEncoder:
     """This process's encoder for a tokenizer's JSON, so that its memory outlives a task."""
     return TokenEncoder(definition)
+
+
+def _encode_each(
+    texts: pa.Array, encode: Callable[[str], list[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), array("q", [0])
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids.fromlist(encode(text))
+        offsets.append(len(ids))
+    return np.array(ids, np.uint32), np.array(offsets)
