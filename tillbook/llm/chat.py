@@ -10,6 +10,9 @@ character entities such as ``&#60;`` as the character, for ``&``, the line break
 character of each marker. A turn is rendered, parsed and compared with its source, and is escaped
 one degree further until the two are identical, so ordinary text is never touched.
 
+Any run of whole turns is a conversation too. So one that is too long for a task is cut into
+segments, which are joined and verified apart and, end to end, are its formatted text.
+
 Everything here is DataFrame code; no Python runs on the executors.
 """
 
@@ -20,7 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import once
+from tillbook.sources.scratch import materialize
 
+SEGMENT_BYTES = 16 << 20
+# What a turn is taken to cost beside its role and text, so that empty turns fill a segment too.
+_TURN_BYTES = 64
 _ENTITY_CHARACTERS = set("&#;0123456789\n")
 
 
@@ -110,42 +117,44 @@ class ChatTemplate:
 def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Each turn ``rendered`` and verified on its own, with the degree of ``escaping`` that it took.
 
-    Nothing is shuffled, so this suits conversations of any size: in order of ``turn``, the rendered
-    turns are the formatted conversation. Odd rows are treated as in :func:`format_conversations`.
+    Nothing is shuffled. In order of ``turn``, the rendered turns are the formatted conversation.
+    Odd rows are treated as in :func:`format_conversations`.
     """
-    source = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    )
-    settled = source.select("*", once(_settle(template).alias("settled")))
-    return settled.select(*source.columns, "settled.*")
+    return _render(_usable(turns), template)
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one text per conversation.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training text.
 
-    Returns ``conv_id``, ``formatted``, the number of ``escaped_turns``, and ``loss_spans``: where
-    the text of each turn with a loss role lies, from 0, both in code points and in UTF-8 bytes.
-    The whole text is parsed once more at the end; the job fails rather than emit one that differs.
+    Returns ``conv_id``, ``formatted``, the number of ``escaped_turns``, ``loss_spans`` (where the
+    text of each turn with a loss role lies in ``formatted``, from 0, both in code points and in
+    UTF-8 bytes) and ``segment``. Every text is parsed once more at the end; the job fails rather
+    than emit one that differs.
+
+    A conversation of up to ``segment_bytes`` is one row with a null ``segment``. A longer one is
+    cut between turns into rows of about that size, in the order of ``segment``, and no task holds
+    all of it. A turn is never cut, however long.
 
     A null role or text is empty. Rows go by ``turn`` with nulls last, then by role and text;
     repeated rows all stay. Rows without a ``conv_id`` are left out, other columns are ignored, and
-    an empty table gives an empty result. Turns are escaped where they are read. Only joining them
-    needs a conversation in one task, because it becomes one value, of up to Spark's 2 GB.
+    an empty table gives an empty result.
     """
-    placed = _with_spans(render_turns(turns, template), template)
-    in_order = F.sort_array(F.collect_list(F.struct("span", "role", "text", "rendered")))
-    conversations = (
-        placed.groupBy("conv_id")
-        .agg(in_order.alias("turns"), F.count_if(F.col("escaping") > 0).alias("escaped_turns"))
-        .select("*", once(F.array_join("turns.rendered", "").alias("formatted")))
-    )
-    said = F.transform("turns", lambda turn: turn.dropFields("span", "rendered"))
-    failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
-    checked = F.when(template.parse("formatted") == said, F.col("formatted")).otherwise(failure)
-    learned = F.filter("turns", lambda turn: turn["role"].isin(*template.loss_roles))
-    return conversations.select(
-        "conv_id", checked.alias("formatted"), "escaped_turns", learned["span"].alias("loss_spans")
-    )
+    if segment_bytes < 1:
+        raise ValueError("segment_bytes must be positive")
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _format(rows, template, "conv_id").withColumn("segment", F.lit(None).cast("long"))
+
+    turns = _usable(turns)
+    sizes = turns.groupBy("conv_id").agg(F.sum(_size()).alias("size"))
+    long = materialize(sizes.where(F.col("size") > segment_bytes), "long-conversations")
+    if long.isEmpty():
+        return whole(turns)
+    cut = _with_segments(turns.join(long, "conv_id", "left_semi"), segment_bytes)
+    segments = _format(cut, template, "conv_id", "segment")
+    return whole(turns.join(long, "conv_id", "left_anti")).unionByName(segments)
 
 
 def text_under_loss(formatted: Column, spans: Column, template: ChatTemplate) -> Column:
@@ -161,6 +170,67 @@ def text_under_loss(formatted: Column, spans: Column, template: ChatTemplate) ->
     return F.array_join(_let(formatted.cast("binary"), pieces), "")
 
 
+def _usable(turns: DataFrame) -> DataFrame:
+    return turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    )
+
+
+def _size() -> Column:
+    return F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_BYTES
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _running_sum(value: Column, *keys: str) -> Column:
+    """The sum of ``value`` up to and including each turn, among those that share ``keys``."""
+    order = Window.partitionBy(*keys).orderBy(*_turn_order())
+    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _with_segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
+    """Add ``segment``: how many times ``segment_bytes`` of its conversation come before a turn.
+
+    The turns are sorted into ranges and summed within each; the sizes of a conversation's earlier
+    ranges are then added. Range bounds come from a sample, so they are written down for both uses.
+    """
+    # The last key shares even copies of one row out among the ranges.
+    tagged = turns.withColumn("range", F.spark_partition_id())
+    ordered = tagged.repartitionByRange("conv_id", *_turn_order(), "range")
+    ranged = materialize(ordered.withColumn("range", F.spark_partition_id()), "long-turns")
+    keys = ["conv_id", "range"]
+    earlier = F.sum("size").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("size")
+    offsets = ranged.groupBy(*keys).agg(F.sum(_size()).alias("size")).withColumn("earlier", earlier)
+    before = F.col("earlier") + _running_sum(_size(), *keys) - _size()
+    segment = F.floor(before / segment_bytes).alias("segment")
+    return ranged.join(offsets, keys).select(*turns.columns, segment)
+
+
+def _format(turns: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """One verified text for the turns of each value of ``keys``. The caller bounds their size."""
+    placed = _with_spans(_render(turns, template), template, *keys)
+    in_order = F.sort_array(F.collect_list(F.struct("span", "role", "text", "rendered")))
+    joined = (
+        placed.groupBy(*keys)
+        .agg(in_order.alias("turns"), F.count_if(F.col("escaping") > 0).alias("escaped_turns"))
+        .select("*", once(F.array_join("turns.rendered", "").alias("formatted")))
+    )
+    said = F.transform("turns", lambda turn: turn.dropFields("span", "rendered"))
+    failure = F.raise_error(F.format_string("conversation %s does not parse back", "conv_id"))
+    checked = F.when(template.parse("formatted") == said, F.col("formatted")).otherwise(failure)
+    learned = F.filter("turns", lambda turn: turn["role"].isin(*template.loss_roles))
+    return joined.select(
+        *keys, checked.alias("formatted"), "escaped_turns", learned["span"].alias("loss_spans")
+    )
+
+
+def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    settled = turns.select("*", once(_settle(template).alias("settled")))
+    return settled.select(*turns.columns, "settled.*")
+
+
 def _settle(template: ChatTemplate) -> Column:
     """A turn ``rendered`` with the least ``escaping`` at which it parses back as itself."""
     role, text = F.col("role"), F.col("text")
@@ -176,15 +246,13 @@ def _settle(template: ChatTemplate) -> Column:
     return F.coalesce(*map(attempt, Escaping), failure)
 
 
-def _with_spans(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Add the ``span`` that each turn's text will have in its conversation."""
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _with_spans(turns: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """Add the ``span`` that each turn's text will have among the turns that share ``keys``."""
     fields = []
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
         closing = size(F.lit(template.closing))
         length = size("rendered") - size(F.substring_index("rendered", "\n", 1)) - 1 - closing
-        start = F.sum(size("rendered")).over(so_far).cast("int") - closing - length
+        start = _running_sum(size("rendered"), *keys).cast("int") - closing - length
         fields += [start.alias(f"{prefix}start"), length.alias(f"{prefix}length")]
     return turns.withColumn("span", F.struct(*fields))
 

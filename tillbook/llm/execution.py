@@ -45,6 +45,16 @@ def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[.
     return F.arrow_udf(on_batch, returns)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Stream the batches of each partition through ``function``."""
+    _prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_slices(
     rows: DataFrame,
     sized_by: str,
@@ -53,14 +63,13 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to slices of rows that hold ``slice_bytes`` in the column ``sized_by``."""
-    _prepare_workers(rows.sparkSession)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_slices(batch[sized_by], slice_bytes):
                 yield function(batch[part])
 
-    return rows.mapInArrow(on_partition, schema)
+    return map_batches(rows, on_partition, schema)
 
 
 def map_shards(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

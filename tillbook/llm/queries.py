@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.evaluation import once
-from tillbook.llm.chat import ChatTemplate, format_conversations, text_under_loss
+from tillbook.llm.chat import SEGMENT_BYTES, ChatTemplate, format_conversations, text_under_loss
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.digests import sha256_of_parts
+from tillbook.llm.execution import store
 from tillbook.llm.language import train_language_model
 from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.packing import pack_by_retrieval
@@ -113,24 +115,28 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text that the output gives back."""
-    formatted = F.col("formatted")
-    read_back = format_conversations(turns, template).select(
-        "conv_id",
-        once(
-            template.parse(formatted).alias("turns"),
-            text_under_loss(formatted, F.col("loss_spans"), template).alias("loss"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        ),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+def chat_digests(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text that the output gives back.
+
+    Spark's ``sha2`` takes a single value, so a conversation in segments is hashed as a stream.
+    """
+    read_back = _read_back(format_conversations(turns, template, segment_bytes), template)
+    whole = read_back.where("segment IS NULL").drop("segment")
+    digests = whole.withColumns({name: F.sha2(name, 256) for name in ("lines", "loss")})
+    segments = store(read_back.where("segment IS NOT NULL"), "chat-segments")
+    if not segments.isEmpty():
+        sums = (F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars"))
+        hashed = sha256_of_parts(segments, "conv_id", "segment", "lines", "loss")
+        totals = segments.groupBy("conv_id").agg(*sums)
+        digests = digests.unionByName(totals.join(hashed, "conv_id"))
+    return digests.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
+        "n_turns",
+        F.col("lines").alias("turns_sha256"),
+        "loss_chars",
+        F.col("loss").alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -151,6 +157,27 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     )
 
 
+def _read_back(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The turns of each formatted text as ``lines``, its text under ``loss``, and their sizes."""
+    formatted = F.col("formatted")
+    parsed = conversations.select(
+        "conv_id",
+        "segment",
+        once(
+            template.parse(formatted).alias("turns"),
+            text_under_loss(formatted, F.col("loss_spans"), template).alias("loss"),
+            F.length(formatted).cast("long").alias("formatted_chars"),
+        ),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return parsed.select(
+        *parsed.drop("turns").columns,
+        F.array_join(lines, "").alias("lines"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("loss").cast("long").alias("loss_chars"),
+    )
+
+
 def _labels_held_out() -> Column:
     return in_fold("doc_id", 5, 0)
 
