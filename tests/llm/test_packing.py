@@ -104,6 +104,31 @@ def test_a_seed_takes_its_best_unused_neighbours_by_bm25(spark):
         assert np.frombuffer(sequence.token_ids, "<u4").tolist() == joined
 
 
+def test_neighbours_are_those_of_brute_force_over_all_terms_of_the_seed(spark):
+    texts = {key: prose(key, 40 + key % 50) for key in range(120)}
+    bags = {key: Counter(text.split()) for key, text in texts.items()}
+    having = Counter(term for bag in bags.values() for term in bag)
+    mean_words = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def bm25(seed, other):
+        bag, damping = bags[other], 1.2 * (0.25 + 0.75 * bags[other].total() / mean_words)
+        odds = {term: (120 - having[term] + 0.5) / (having[term] + 0.5) for term in bags[seed]}
+        saturated = {term: 2.2 * bag[term] / (bag[term] + damping) for term in odds}
+        return sum(math.log1p(odds[term]) * saturated[term] for term in odds)
+
+    settings = PackingSettings(window=1_000, frequency_bits=24)
+    pieces = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), settings)
+    unused = set(texts)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            best = pytest.approx(max(bm25(seed, other) for other in unused), rel=1e-5)
+            assert piece.relevance == best and bm25(seed, piece.doc_id) == best
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words_are_packed(spark, rows):
     pieces = pack_by_retrieval(documents(spark, rows), tokenizer_path()).collect()

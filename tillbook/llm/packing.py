@@ -30,6 +30,7 @@ from tillbook.operators.skew import shuffle_tasks
 
 _SLOT_BYTES = 1024
 _COUNTED_AT_ONCE = 8 << 20
+_COMMON_SHARE = 1 / 16
 _PROFILES = (
     "doc_id long, size long, words long, sketch array<long>, "
     "frequencies array<struct<term:int,documents:int>>"
@@ -44,14 +45,13 @@ _PIECES = (
 class PackingSettings:
     """Sequences hold ``window`` tokens, and each document ends with the id ``end_of_document``.
 
-    A seed asks with the ``query_terms`` of its whole text that weigh most. ``saturation`` and
-    ``length_weight`` are BM25's k1 and b. Terms are counted by a hash of ``frequency_bits`` bits.
+    ``saturation`` and ``length_weight`` are BM25's k1 and b. Terms are counted by a hash of
+    ``frequency_bits`` bits.
     """
 
     window: int = 2048
     end_of_document: int = 1
     shard_bytes: int = 4 << 20
-    query_terms: int = 32
     saturation: float = 1.2
     length_weight: float = 0.75
     frequency_bits: int = 20
@@ -66,10 +66,13 @@ class CorpusStatistics:
 
 
 class Bm25Index:
-    """The inverted index of one shard."""
+    """The inverted index of one shard.
+
+    The list of a common term is kept as a row with a weight for every document. Rows add up far
+    faster than postings, which lets a seed ask with all its terms.
+    """
 
     def __init__(self, words: Words, corpus: CorpusStatistics, settings: PackingSettings):
-        self._query_terms = settings.query_terms
         self._terms, counts, self._bags = words.bags(np.arange(len(words.vocabulary)))
         documents = arrays.owners_of(self._bags)
         relative_length = np.diff(words.offsets) / corpus.mean_words
@@ -77,20 +80,24 @@ class Bm25Index:
         rarity = corpus.rarity[words.buckets(settings.frequency_bits)][self._terms]
         weights = rarity * counts * (settings.saturation + 1) / (counts + damping[documents])
 
-        by_term = np.argsort(self._terms)
-        self._list_lengths = np.bincount(self._terms)
+        size, list_lengths = len(self._bags) - 1, np.bincount(self._terms)
+        self._common = list_lengths > _COMMON_SHARE * size
+        self._row_of, in_row = np.cumsum(self._common) - 1, self._common[self._terms]
+        self._rows = np.zeros((self._common.sum(), size), np.float32)
+        self._rows[self._row_of[self._terms[in_row]], documents[in_row]] = weights[in_row]
+
+        by_term = np.flatnonzero(~in_row)[np.argsort(self._terms[~in_row])]
+        self._list_lengths = list_lengths * ~self._common
         self._list_starts = arrays.offsets_of(self._list_lengths)
         self._posted_documents, self._posted_weights = documents[by_term], weights[by_term]
-        # A term that no other document of the shard has would waste a place in the query.
-        self._usefulness = weights * (self._list_lengths[self._terms] > 1)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query that stands for document ``seed``."""
-        bag = slice(self._bags[seed], self._bags[seed + 1])
-        terms = self._terms[bag][self._usefulness[bag].argsort(kind="stable")[-self._query_terms :]]
+        """Every document's BM25 score for the query of all distinct terms of document ``seed``."""
+        terms = self._terms[self._bags[seed] : self._bags[seed + 1]]
+        of_common = self._rows[self._row_of[terms[self._common[terms]]]].sum(axis=0)
         postings = arrays.ranges(self._list_starts[terms], self._list_lengths[terms])
         documents, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return np.bincount(documents, weights, len(self._bags) - 1)
+        return of_common + np.bincount(documents, weights, len(of_common))
 
 
 def pack_by_retrieval(
