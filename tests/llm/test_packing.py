@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -79,6 +80,16 @@ def test_the_encoder_shortcuts_change_no_id():
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in plain]
 
 
+def test_case_and_closing_punctuation_change_no_id():
+    chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path())
+    stems = ["", "Word", "WORD", "it's", "<|endoftext", *(f"a{chr(code)}" for code in range(0x180))]
+    endings = ["".join(chance.choices(string.punctuation, k=size % 5)) for size in range(100)]
+    texts = pa.array([" ".join(stem + ending for ending in [*endings, "|>"]) for stem in stems])
+    ids, _ = TokenEncoder(tokenizer.to_str()).encode(texts, Words.between_spaces(texts))
+    plain = tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
+    assert ids.tolist() == [each for encoding in plain for each in encoding.ids]
+
+
 def test_a_seed_takes_its_best_unused_neighbours_by_bm25(spark):
     topics = ["cat dog horse cow", "red green blue pink", "north south east west"]
     texts = {i: " ".join((topics[i % 3].split() * 3)[i // 3 :][:7]) for i in range(12)}

@@ -30,7 +30,7 @@ from tillbook.operators.skew import shuffle_tasks
 
 _SLOT_BYTES = 1024
 _COUNTED_AT_ONCE = 8 << 20
-_COMMON_SHARE = 1 / 16
+_COMMON_SHARE = 1 / 8
 _PROFILES = (
     "doc_id long, size long, words long, sketch array<long>, "
     "frequencies array<struct<term:int,documents:int>>"

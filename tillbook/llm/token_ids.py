@@ -3,6 +3,7 @@
 import functools
 import os
 import re
+import string
 from array import array
 from collections.abc import Callable
 
@@ -19,16 +20,20 @@ _REMEMBERED_WORDS = 1_000_000
 _SPACING_PROBE = " It's 12\tnaïve  words,\r\nsplit\x0bin\x0c6 ways .\n\n"
 # The Latin letters. No two of them merge under Unicode normalisation.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180)))).replace("İ", "")
-_ENDINGS = ("", ".", ",")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+_LETTER_RUN = re.compile(f"[{_LETTERS}]+")
+# Letters, and then any ASCII punctuation.
+_PLAIN_WORD = rf"[{_LETTERS}]*[!-/:-@\[-`{{-~]*"
+_LETTER_PROBES = (_LETTERS, _LETTERS[::-1], "Word")
+_ENDING_PROBES = (*string.punctuation, string.punctuation)
 
 
 class TokenEncoder:
     """The ids of ``tokenizers`` without special tokens added, for many texts at once.
 
-    Two shortcuts are taken, each only if a probe shows that the tokenizer allows it. If it drops
+    Three shortcuts are taken, each only if a probe shows that the tokenizer allows it. If it drops
     white space, a text's ids are those of its words, of which a bounded number is remembered. If it
-    also hands its model a run of letters whole, letter by letter, such a word goes there directly.
+    also ignores case and splits off punctuation, "Word," is looked up as "word" and ",". If it
+    hands its model a run of letters whole, letter by letter, such a run goes there directly.
     """
 
     def __init__(self, definition: str):
@@ -39,6 +44,10 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         separately = [each for word in _SPACING_PROBE.split() for each in self._ids(word)]
         self._word_ids = self._word_encoder() if separately == self._ids(_SPACING_PROBE) else None
+        probes = [*_LETTER_PROBES, *(f"Word{ending}" for ending in _ENDING_PROBES)]
+        folded = _fold(pa.array(probes)).to_pylist()
+        alike = list(map(self._ids, probes)) == list(map(self._ids, folded))
+        self._folds = alike and not self._has_plain_added_token()
         self._known_words = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -46,8 +55,11 @@ class TokenEncoder:
         """All ids, and each text's offset into them. ``words`` are the texts split at spaces."""
         if self._word_ids is None:
             return _encode_each(texts, self._ids)
-        per_word = self._look_up(words.vocabulary.cast(pa.string()))
-        return words.expand(per_word.flatten().to_numpy(), arrays.list_offsets(per_word))
+        vocabulary = words.vocabulary.cast(pa.string())
+        parts = Words.between_spaces(_fold(vocabulary) if self._folds else vocabulary)
+        per_part = self._look_up(parts.vocabulary)
+        per_word = parts.expand(per_part.flatten().to_numpy(), arrays.list_offsets(per_part))
+        return words.expand(*per_word)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -67,24 +79,27 @@ class TokenEncoder:
             self._known_ids = all_ids
         return all_ids.take(places)
 
+    def _has_plain_added_token(self) -> bool:
+        """Whether a token that bypasses the model could lie inside a plain word."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return any(re.fullmatch(_PLAIN_WORD, token.content) for token in added)
+
     def _word_encoder(self) -> Callable[[str], list[int]]:
         """A function for one word's ids that skips normalising and splitting where it can."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        if not (normalizer and splitter) or any(not text.strip(f"{_LETTERS}.,") for text in added):
+        if not (normalizer and splitter) or self._has_plain_added_token():
             return self._ids
         pieces = (splitter.pre_tokenize_str(normalizer.normalize_str(each)) for each in _LETTERS)
         spelling = {ord(each): "".join(dict(own)) for each, own in zip(_LETTERS, pieces)}
-        endings, model = {ending: self._ids(ending) for ending in _ENDINGS}, self._tokenizer.model
+        tokenize = self._tokenizer.model.tokenize
 
         def word_ids(word: str) -> list[int]:
-            if not (plain := _PLAIN_WORD.fullmatch(word)):
+            if not _LETTER_RUN.fullmatch(word):
                 return self._ids(word)
-            tokens = model.tokenize(plain[1].translate(spelling))
-            return [token.id for token in tokens] + endings[plain[2]]
+            return [token.id for token in tokenize(word.translate(spelling))]
 
-        probes = [run + ending for run in (_LETTERS, _LETTERS[::-1], "Word") for ending in _ENDINGS]
-        return word_ids if all(word_ids(each) == self._ids(each) for each in probes) else self._ids
+        agrees = all(word_ids(run) == self._ids(run) for run in _LETTER_PROBES)
+        return word_ids if agrees else self._ids
 
 
 @functools.lru_cache(maxsize=1)
@@ -93,6 +108,13 @@ def shared_encoder(definition: str) -> TokenEncoder:
     return TokenEncoder(definition)
 
 
+def _fold(words: pa.Array) -> pa.Array:
+    """Lower-case the plain words, and set the punctuation at their end off by a space."""
+    letters = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+    folded = pc.binary_join_element_wise(letters, pc.utf8_ltrim(words, _LETTERS), " ")
+    return pc.if_else(pc.match_substring_regex(words, f"^{_PLAIN_WORD}$"), folded, words)
+
+
 def _encode_each(
     texts: pa.Array, encode: Callable[[str], list[int]]
 ) -> tuple[np.ndarray, np.ndarray]:
