@@ -27,6 +27,34 @@ _LETTER_PROBES = (_LETTERS, _LETTERS[::-1], "Word")
 _ENDING_PROBES = (*string.punctuation, string.punctuation)
 
 
+class _WordMemory:
+    """The ids of a bounded number of words. A hash finds a word's place, and its bytes decide."""
+
+    def __init__(self):
+        # The empty word under the greatest hash gives every search a place to end.
+        self._words, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, words: Words, encode: Callable[[str], list[int]]) -> pa.Array:
+        """The list of ids of each vocabulary entry; those not yet known go through ``encode``."""
+        hashes = words.hashes()
+        by_hash = hashes.argsort()
+        slots = self._hashes.searchsorted(hashes[by_hash])
+        places = np.empty(len(hashes), np.int32)
+        places[by_hash] = self._places[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), words.vocabulary))
+        new_words = words.vocabulary.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+
+        all_ids = pa.concat_arrays([self._ids, arrays.list_array(*_encode_each(new_words, encode))])
+        if len(all_ids) <= _REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), all_ids
+            slots, added = slots[is_new[by_hash]], by_hash[is_new[by_hash]]
+            self._hashes = np.insert(self._hashes, slots, hashes[added])
+            self._places = np.insert(self._places, slots, places[added])
+        return all_ids.take(places)
+
+
 class TokenEncoder:
     """The ids of ``tokenizers`` without special tokens added, for many texts at once.
 
@@ -48,8 +76,7 @@ class TokenEncoder:
         folded = _fold(pa.array(probes)).to_pylist()
         alike = list(map(self._ids, probes)) == list(map(self._ids, folded))
         self._folds = alike and not self._has_plain_added_token()
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and each text's offset into them. ``words`` are the texts split at spaces."""
@@ -57,28 +84,13 @@ class TokenEncoder:
             return _encode_each(texts, self._ids)
         vocabulary = words.vocabulary.cast(pa.string())
         parts = Words.between_spaces(_fold(vocabulary) if self._folds else vocabulary)
-        per_part = self._look_up(parts.vocabulary)
+        per_part = self._memory.look_up(parts, self._word_ids)
         per_word = parts.expand(per_part.flatten().to_numpy(), arrays.list_offsets(per_part))
         return words.expand(*per_word)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
-        """The list of ids of each word, from memory where possible."""
-        wanted_as = pc.index_in(self._known_words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-
-        new_ids = arrays.list_array(*_encode_each(new_words, self._word_ids))
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
-        if len(all_ids) <= _REMEMBERED_WORDS:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = all_ids
-        return all_ids.take(places)
-
     def _has_plain_added_token(self) -> bool:
         """Whether a token that bypasses the model could lie inside a plain word."""
         added = self._tokenizer.get_added_tokens_decoder().values()

@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 
 from tillbook.llm.arrays import (
     byte_slices,
-    list_array,
     list_offsets,
     offsets_of,
     owners_of,
@@ -52,8 +51,13 @@ class Words:
 
     def expand(self, values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each word by its row of ``values``; returns them with the texts' offsets."""
-        rows = list_array(values, offsets).take(self.codes)
-        return rows.flatten().to_numpy(), rows.offsets.to_numpy()[self.offsets].astype(np.int64)
+        offsets = offsets.astype(np.int32)
+        counts = np.diff(offsets).take(self.codes)
+        starts = np.zeros(len(counts) + 1, np.int32)
+        np.cumsum(counts, out=starts[1:])
+        places = np.repeat(offsets.take(self.codes) - starts[:-1], counts)
+        places += np.arange(len(places), dtype=np.int32)
+        return values[places], starts[self.offsets].astype(np.int64)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each vocabulary entry, the same in every process."""
