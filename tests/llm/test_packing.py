@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.samples import documents, keyed, prose, with_clashing_columns
 from tests.support import rows_of
+from tillbook.llm import packing
 from tillbook.llm.packing import PackingSettings, assemble_sequences, pack_by_retrieval
 from tillbook.llm.queries import TOKENIZER_FILE, retrieval_packing
 from tillbook.llm.token_ids import TokenEncoder
@@ -46,8 +47,21 @@ def expected_bytes(piece, ids):
     return np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4").tobytes()
 
 
+@pytest.fixture
+def shard_counts(monkeypatch):
+    """The number of shards of each index that a test packs from."""
+    counts, lay_out = [], packing._lay_out
+
+    def counting(index, settings):
+        counts.append(index._shards.count())
+        return lay_out(index, settings)
+
+    monkeypatch.setattr(packing, "_lay_out", counting)
+    return counts
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
-def test_every_token_of_odd_rows_lies_in_one_piece(spark, name):
+def test_every_token_of_odd_rows_lies_in_one_piece(spark, name, shard_counts):
     rows = [(i, prose(i // 40, 30)) for i in range(120)]
     rows += [
         (200, None),
@@ -64,9 +78,8 @@ def test_every_token_of_odd_rows_lies_in_one_piece(spark, name):
     pieces = pack_by_retrieval(docs, tokenizer_path(name), settings).collect()
     assert all(piece.token_ids == expected_bytes(piece, ids) for piece in pieces)
     lengths = sequence_lengths(pieces, ids)
-    shards = {sequence >> 32 for sequence in lengths}
-    assert max(lengths.values()) == 64 and len(shards) >= 4
-    assert sum(length < 64 for length in lengths.values()) <= len(shards)
+    assert max(lengths.values()) == 64 and shard_counts[0] >= 4
+    assert sum(length < 64 for length in lengths.values()) <= 1
 
 
 def test_the_encoder_shortcuts_change_no_id():
@@ -140,6 +153,44 @@ def test_neighbours_are_those_of_brute_force_over_all_terms_of_the_seed(spark):
     assert not unused
 
 
+def assert_best_of_the_whole_corpus(spark, texts, settings):
+    bags = {key: Counter(text.split()) for key, text in texts.items()}
+    having = Counter(term for bag in bags.values() for term in bag)
+    rarity = {term: math.log1p((len(bags) - n + 0.5) / (n + 0.5)) for term, n in having.items()}
+    mean_words = sum(bag.total() for bag in bags.values()) / len(bags)
+
+    def bm25(seed, other):
+        bag, damping = bags[other], 1.2 * (0.25 + 0.75 * bags[other].total() / mean_words)
+        return sum(rarity[term] * 2.2 * bag[term] / (bag[term] + damping) for term in bags[seed])
+
+    pieces = pack_by_retrieval(documents(spark, texts.items()), tokenizer_path(), settings)
+    pieces = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+    unused = set(texts)
+    for piece in pieces:
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.relevance == pytest.approx(bm25(seed, piece.doc_id), rel=1e-5)
+            assert all(bm25(seed, other) <= piece.relevance * (1 + 1e-5) for other in unused)
+        unused.discard(piece.doc_id)
+    lengths = sequence_lengths(pieces, plain_ids(texts.items()))
+    assert all(lengths[sequence] == settings.window for sequence in range(len(lengths) - 1))
+
+
+def test_a_seed_reaches_its_best_neighbours_in_every_shard(spark):
+    texts = {key: prose(key, 40 + key % 50) for key in range(120)}
+    settings = PackingSettings(window=1_000, shard_bytes=3_000, frequency_bits=24)
+    assert_best_of_the_whole_corpus(spark, texts, settings)
+
+
+def test_a_seed_whose_finds_run_out_searches_again(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.bm25._COLLECTED_TASKS", 2)
+    texts = {key: prose(key % 20, 25 + key % 20) for key in range(30)}
+    texts |= dict.fromkeys(range(30, 60), "ka lo") | dict.fromkeys(range(60, 70), "")
+    settings = PackingSettings(window=200, shard_bytes=500, frequency_bits=24, seeds_at_once=8)
+    assert_best_of_the_whole_corpus(spark, texts, settings)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words_are_packed(spark, rows):
     pieces = pack_by_retrieval(documents(spark, rows), tokenizer_path()).collect()

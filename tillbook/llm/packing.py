@@ -1,13 +1,13 @@
 """Pack documents into training sequences so that each sequence holds lexically related texts.
 
-One pass over the corpus counts the documents of every term and sketches each document's terms.
-Sorting by sketch puts documents with overlapping vocabulary side by side, and that order is cut
-into shards of equal size, however many copies of a text there are. Each shard has a BM25 inverted
-index with the statistics of the whole corpus. It owns its documents, so it knows which are unused
-without asking another shard.
-
-A sequence starts with a seed. The seed's best unused neighbours follow until the sequence is full,
-and the rest of the last one seeds the next. Only the final sequence of a shard can have padding.
+A sequence starts with a seed. The seed's best unused neighbours by BM25, out of the whole corpus,
+follow until the sequence is full, and the rest of the last one seeds a later sequence. When the
+unused documents no longer fill a sequence, the rests that still wait become candidates too, so
+only the very last sequence can have padding.
+
+Seeds search the index in blocks and then take their turns in one process, which holds a few
+numbers per document and no text. A seed whose finds went to earlier ones searches again, so it
+never settles for less than the best that is left. The work grows with seeds times documents.
 """
 
 from collections.abc import Iterator
@@ -17,24 +17,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import arrays
+from tillbook.llm.bm25 import Bm25Index
 from tillbook.llm.corpus import keyed_texts, readable
-from tillbook.llm.execution import map_shards, map_slices, store
+from tillbook.llm.execution import map_slices
 from tillbook.llm.token_ids import shared_encoder
 from tillbook.llm.words import Words
-from tillbook.operators.ordering import with_position
-from tillbook.operators.skew import shuffle_tasks
-
-_SLOT_BYTES = 1024
-_COUNTED_AT_ONCE = 8 << 20
-_COMMON_SHARE = 1 / 8
-_PROFILES = (
-    "doc_id long, size long, words long, sketch array<long>, "
-    "frequencies array<struct<term:int,documents:int>>"
+
+_RUN = np.dtype(
+    [("doc_id", "i8"), ("start", "i8"), ("length", "i8"), ("position", "i8"), ("relevance", "f8")]
 )
+_RUNS = "doc_id long, start long, length long, position long, relevance double"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "relevance double, token_ids binary"
@@ -46,7 +42,9 @@ class PackingSettings:
     """Sequences hold ``window`` tokens, and each document ends with the id ``end_of_document``.
 
     ``saturation`` and ``length_weight`` are BM25's k1 and b. Terms are counted by a hash of
-    ``frequency_bits`` bits.
+    ``frequency_bits`` bits. ``shard_bytes`` of text are indexed at a time, which bounds memory and
+    has no effect on the result. ``seeds_at_once`` seeds share a pass over the index; that decides
+    the order of their turns, but not what they can reach.
     """
 
     window: int = 2048
@@ -55,49 +53,45 @@ class PackingSettings:
     saturation: float = 1.2
     length_weight: float = 0.75
     frequency_bits: int = 20
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """The inverse document frequency of each term bucket, and the mean number of words."""
-
-    rarity: np.ndarray
-    mean_words: float
-
-
-class Bm25Index:
-    """The inverted index of one shard.
-
-    The list of a common term is kept as a row with a weight for every document. Rows add up far
-    faster than postings, which lets a seed ask with all its terms.
-    """
-
-    def __init__(self, words: Words, corpus: CorpusStatistics, settings: PackingSettings):
-        self._terms, counts, self._bags = words.bags(np.arange(len(words.vocabulary)))
-        documents = arrays.owners_of(self._bags)
-        relative_length = np.diff(words.offsets) / corpus.mean_words
-        damping = settings.saturation * (1 + settings.length_weight * (relative_length - 1))
-        rarity = corpus.rarity[words.buckets(settings.frequency_bits)][self._terms]
-        weights = rarity * counts * (settings.saturation + 1) / (counts + damping[documents])
-
-        size, list_lengths = len(self._bags) - 1, np.bincount(self._terms)
-        self._common = list_lengths > _COMMON_SHARE * size
-        self._row_of, in_row = np.cumsum(self._common) - 1, self._common[self._terms]
-        self._rows = np.zeros((self._common.sum(), size), np.float32)
-        self._rows[self._row_of[self._terms[in_row]], documents[in_row]] = weights[in_row]
-
-        by_term = np.flatnonzero(~in_row)[np.argsort(self._terms[~in_row])]
-        self._list_lengths = list_lengths * ~self._common
-        self._list_starts = arrays.offsets_of(self._list_lengths)
-        self._posted_documents, self._posted_weights = documents[by_term], weights[by_term]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the query of all distinct terms of document ``seed``."""
-        terms = self._terms[self._bags[seed] : self._bags[seed + 1]]
-        of_common = self._rows[self._row_of[terms[self._common[terms]]]].sum(axis=0)
-        postings = arrays.ranges(self._list_starts[terms], self._list_lengths[terms])
-        documents, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return of_common + np.bincount(documents, weights, len(of_common))
+    seeds_at_once: int = 1024
+
+
+class _Line:
+    """All sequences end to end, as runs of a document's tokens at a position of the line."""
+
+    def __init__(self, index: Bm25Index, window: int):
+        self._index, self._window, self._position, self._runs = index, window, 0, []
+        self.left, self.unused = index.tokens.copy(), np.ones(len(index.tokens), bool)
+        self.tokens_left = int(self.left.sum())
+
+    def fill(self, seed: int, neighbours: np.ndarray, scores: np.ndarray) -> int | None:
+        """Fill the seed's sequence and return its last document, or do nothing if finds run out."""
+        free = self.unused[neighbours] & (neighbours != seed)
+        neighbours, scores = neighbours[free], scores[free]
+        room = min(-self.left[seed] % self._window, self.tokens_left - self.left[seed])
+        if self.left[neighbours].sum() < room:
+            return None
+        self._place(last := seed, self.left[seed], 0.0)
+        for document, score in zip(neighbours, scores):
+            if room <= 0:
+                break
+            length = self.left[document] - max(self.left[document] - room, 0) % self._window
+            self._place(last := int(document), length, score)
+            room -= length
+        return last
+
+    def take_runs(self) -> np.ndarray:
+        """The runs placed since the last call."""
+        runs, self._runs = self._runs, []
+        return np.array(runs, _RUN)
+
+    def _place(self, document: int, length: int, relevance: float) -> None:
+        start = self._index.tokens[document] - self.left[document]
+        self._runs.append((self._index.doc_ids[document], start, length, self._position, relevance))
+        self.unused[document] = False
+        self.left[document] -= length
+        self.tokens_left -= length
+        self._position += length
 
 
 def pack_by_retrieval(
@@ -116,15 +110,24 @@ def pack_by_retrieval(
     """
     if settings.window < 1:
         raise ValueError("window must be positive")
+    if settings.seeds_at_once < 1:
+        raise ValueError("seeds_at_once must be positive")
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     texts = keyed_texts(documents).withColumn("text", readable("text"))
-    describe = partial(_profile, frequency_bits=settings.frequency_bits)
-    profiles = store(map_slices(texts, "text", describe, _PROFILES, _COUNTED_AT_ONCE), "profiles")
-    corpus = _statistics(profiles, settings.frequency_bits)
-    sharded = texts.join(_shards(profiles, settings.shard_bytes), "doc_id")
-    pack = partial(_pack_shard, tokenizer=tokenizer, corpus=corpus, settings=settings)
-    # Dealt in turn, the shards load all tasks alike; hashed, several could meet in one.
-    return map_shards(sharded.repartitionById(shuffle_tasks(texts), "shard"), pack, _PIECES)
+    index = Bm25Index(
+        texts,
+        partial(_count_tokens, tokenizer=tokenizer),
+        settings.shard_bytes,
+        settings.saturation,
+        settings.length_weight,
+        settings.frequency_bits,
+    )
+    if not len(index.doc_ids):
+        return texts.sparkSession.createDataFrame([], _PIECES)
+    runs = _as_frame(texts.sparkSession, list(_lay_out(index, settings)))
+    placed = texts.join(runs, "doc_id")
+    cut = partial(_cut_pieces, tokenizer=tokenizer, settings=settings)
+    return map_slices(placed, "text", cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -143,97 +146,73 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _profile(texts: pa.RecordBatch, frequency_bits: int) -> pa.RecordBatch:
-    """Each text's size and MinHash sketch. The first row also has the term counts of them all."""
-    words = Words.between_spaces(texts["text"]).normalized()
-    terms, _, offsets = words.bags(words.buckets(frequency_bits))
-    hashes = arrays.scramble(terms).view(np.uint32).reshape(-1, 2).T
-    sketches = np.column_stack([arrays.reduce_rows(half, offsets, np.minimum) for half in hashes])
-    documents = np.bincount(terms).astype(np.int32)
-    seen = np.flatnonzero(documents).astype(np.int32)
-    frequencies = pa.StructArray.from_arrays([seen, documents[seen]], ["term", "documents"])
-    rows = np.arange(len(texts) + 1)
-    return pa.record_batch(
-        {
-            "doc_id": texts["doc_id"],
-            "size": np.diff(arrays.raw_bytes(texts["text"])[1]),
-            "words": np.diff(words.offsets),
-            "sketch": arrays.list_array(sketches.ravel().astype(np.int64), 2 * rows),
-            "frequencies": arrays.list_array(frequencies, len(seen) * np.sign(rows)),
-        }
-    )
+def _count_tokens(texts: pa.Array, words: Words, tokenizer: str) -> np.ndarray:
+    return np.diff(shared_encoder(tokenizer).encode(texts, words)[1]) + 1
+
+
+def _lay_out(index: Bm25Index, settings: PackingSettings) -> Iterator[np.ndarray]:
+    """The runs that each pass over the index places, until every token has its place."""
+    line, waiting, depth = _Line(index, settings.window), [], settings.seeds_at_once
+    while line.tokens_left:
+        if line.left[line.unused].sum() < settings.window:
+            line.unused[waiting], waiting = True, []
+        candidates = np.flatnonzero(line.unused)
+        block = max(1, settings.seeds_at_once**2 // depth)
+        rests, waiting = waiting[:block], waiting[block:]
+        fresh = candidates[: block - len(rests)].tolist()
+        seeds = sorted(rests + fresh)
+        finds = dict(zip(seeds, zip(*index.search(np.array(seeds), candidates, depth))))
+
+        for turn, seed in enumerate(rests + fresh):
+            if turn >= len(rests) and not line.unused[seed]:
+                continue
+            while line.left[seed] and seed in finds:
+                if (last := line.fill(seed, *finds[seed])) is None:
+                    break
+                seed = last
+            if line.left[seed] and not line.unused[seed]:
+                waiting.append(seed)
+        if len(runs := line.take_runs()):
+            yield runs
+        else:
+            # The finds are too short to fill a sequence, so fewer seeds ask for more of them.
+            depth *= 2
 
 
-def _statistics(profiles: DataFrame, frequency_bits: int) -> CorpusStatistics:
-    """Sum the counts of all documents. At most one row per bucket leaves the cluster."""
-    total, mean_words = profiles.agg(F.count("*"), F.avg("words")).first()
-    counted = (
-        profiles.select(F.inline("frequencies"))
-        .groupBy("term")
-        .agg(F.sum("documents").alias("documents"))
-        .toArrow()
-    )
-    having = np.zeros(1 << frequency_bits)
-    having[counted["term"].to_numpy()] = counted["documents"].to_numpy()
-    rarity = np.log1p((total - having + 0.5) / (having + 0.5))
-    return CorpusStatistics(rarity.astype(np.float32), mean_words or 1.0)
-
-
-def _shards(profiles: DataFrame, shard_bytes: int) -> DataFrame:
-    """Line the documents up by sketch, each taking slots for its size, and cut the line evenly."""
-    slot = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / _SLOT_BYTES))).alias("slot")
-    line = with_position(profiles.select("sketch", "doc_id", slot), "sketch", "doc_id", "slot")
-    shard = F.floor((F.col("position") - 1) * _SLOT_BYTES / shard_bytes)
-    return line.where("slot = 0").select("doc_id", shard.cast("int").alias("shard"))
-
-
-def _pack_shard(
-    shard: pa.Table, tokenizer: str, corpus: CorpusStatistics, settings: PackingSettings
-) -> pa.Table:
-    shard = shard.sort_by("doc_id")
-    texts = shard["text"].combine_chunks()
-    words = Words.between_spaces(texts)
-    index = Bm25Index(words.normalized(), corpus, settings)
-    ids, offsets = shared_encoder(tokenizer).encode(texts, words)
+def _as_frame(spark: SparkSession, runs: list[np.ndarray]) -> DataFrame:
+    """One row per ``doc_id`` with its ``runs``. They become rows only on the executors."""
+    rows = spark.sparkContext.parallelize(runs).flatMap(np.ndarray.tolist)
+    listed = F.collect_list(F.struct(*_RUN.names[1:])).alias("runs")
+    return spark.createDataFrame(rows, _RUNS, verifySchema=False).groupBy("doc_id").agg(listed)
+
+
+def _cut_pieces(
+    placed: pa.RecordBatch, tokenizer: str, settings: PackingSettings
+) -> pa.RecordBatch:
+    """Encode the texts, and cut their runs wherever a sequence ends."""
+    texts, window = placed["text"], settings.window
+    ids, offsets = shared_encoder(tokenizer).encode(texts, Words.between_spaces(texts))
     ids = np.insert(ids, offsets[1:], settings.end_of_document).astype("<u4", copy=False)
     offsets = offsets + np.arange(len(offsets))
-    tokens = np.diff(offsets)
-
-    document, start, length, relevance = zip(*_fill(index, tokens.tolist(), settings.window))
-    document, start, length = np.array([document, start, length])
-    sequence, offset = np.divmod(arrays.offsets_of(length)[:-1], settings.window)
-    first = offsets[document] + start
-    pieces = (ids[at : at + size].tobytes() for at, size in zip(first, length))
-    return pa.table(
+
+    start, length, position, relevance = map(np.asarray, placed["runs"].flatten().flatten())
+    spanned = (position + length - 1) // window - position // window + 1
+    run = np.repeat(np.arange(len(spanned)), spanned)
+    sequence = arrays.ranges(position // window, spanned)
+    begin = np.maximum(position[run], sequence * window)
+    length = np.minimum((position + length)[run], (sequence + 1) * window) - begin
+    start = (start - position)[run] + begin
+    document = arrays.owners_of(arrays.list_offsets(placed["runs"]))[run]
+    pieces = (ids[at : at + size].tobytes() for at, size in zip(offsets[document] + start, length))
+    return pa.record_batch(
         {
-            "doc_id": shard["doc_id"].take(document),
+            "doc_id": placed["doc_id"].take(document),
             "start": start,
             "length": length,
-            "doc_tokens": tokens[document],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
-            "offset": offset,
-            "relevance": pa.array(relevance, pa.float64()),
+            "doc_tokens": np.diff(offsets)[document],
+            "sequence_id": sequence,
+            "offset": begin % window,
+            "relevance": pa.array(relevance[run], mask=begin % window == 0),
             "token_ids": pa.array(pieces, pa.binary()),
         }
     )
-
-
-def _fill(index: Bm25Index, tokens: list[int], window: int) -> Iterator[tuple]:
-    """The pieces of a shard in sequence order: document, start, length and relevance."""
-    used = np.zeros(len(tokens), bool)
-    seed, scores, filled = 0, None, 0
-    for _ in tokens:
-        if filled:
-            if scores is None:
-                scores = np.where(used, -1.0, index.scores(seed))
-            document = int(scores.argmax())
-            relevance, scores[document] = float(scores[document]), -1.0
-        else:
-            document, relevance = int(used.argmin()), None
-        used[document], start = True, 0
-        while start < tokens[document]:
-            if not filled:
-                seed, scores, relevance = document, None, None
-            length = min(tokens[document] - start, window - filled)
-            yield document, start, length, relevance
-            start, filled = start + length, (filled + length) % window
