@@ -204,3 +204,13 @@ def test_the_query_checksums_the_ids_and_hardly_pads(spark, data_root):
     pieces = retrieval_packing(spark, str(folder)).collect()
     assert all(piece.ids_crc32 == zlib.crc32(expected_bytes(piece, ids)) for piece in pieces)
     assert set(sorted(sequence_lengths(pieces, ids).values())[1:]) == {2048}
+
+
+def test_the_shard_size_changes_no_piece(spark):
+    docs = documents(spark, [(key, prose(key % 90, 40 + key % 30)) for key in range(120)])
+
+    def pieces(docs, **sizes):
+        settings = PackingSettings(window=500, **sizes)
+        return sorted(pack_by_retrieval(docs, tokenizer_path(), settings).collect())
+
+    assert pieces(docs, shard_bytes=2_000) == pieces(docs.coalesce(1))
