@@ -2,6 +2,7 @@ import math
 import os
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from tests.llm.samples import documents, keyed, prose, with_clashing_columns
 from tests.support import rows_of
 from tillbook.llm import packing
+from tillbook.llm.bm25 import _scores, _Search, _Shard, _Weighting
 from tillbook.llm.packing import PackingSettings, assemble_sequences, pack_by_retrieval
 from tillbook.llm.queries import TOKENIZER_FILE, retrieval_packing
 from tillbook.llm.token_ids import TokenEncoder
@@ -214,3 +216,21 @@ def test_the_shard_size_changes_no_piece(spark):
         return sorted(pack_by_retrieval(docs, tokenizer_path(), settings).collect())
 
     assert pieces(docs, shard_bytes=2_000) == pieces(docs.coalesce(1))
+
+
+def test_the_terms_of_long_seeds_do_not_add_up_in_memory():
+    ids, terms, ones = np.arange(8), np.arange(8_000, dtype=np.uint64), np.ones(8_000, np.uint8)
+    shard = _Shard(ids, np.full(8, 1_000), terms, ones, np.arange(8_000) % 8, ones)
+    weighting = _Weighting(1.2, 0.75, mean_words=1_000, unit=1.0, candidate_bits=4)
+
+    def peak_bytes(seeds):
+        codes = np.tile(terms.astype(np.int32), seeds)
+        search = _Search(terms, ones, codes, np.arange(seeds + 1) * 8_000, ids, weighting)
+        tracemalloc.start()
+        try:
+            assert np.array_equal(_scores(shard, ids, search), np.full((seeds, 8), 1_000))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(400) < 1.2 * peak_bytes(100)
