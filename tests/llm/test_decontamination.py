@@ -77,6 +77,16 @@ def test_proximity_finds_lightly_edited_phrases(spark, tmp_path):
     assert rows_of(index.search(phrases, 1)) == [(7, 0, 0, 4, 0), (7, 1, 0, 5, 1), (7, 2, 0, 4, 1)]
 
 
+def test_the_index_folds_only_a_to_z_and_translates_no_whole_text(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "materialize", lambda rows, label: rows)
+    characters = [*map(chr, range(0x250)), "Σ", "\u212a", "\uffff", "🙂", "\U0010ffff"]
+    rows = [(key, f"Ab{each}Iz {each}") for key, each in enumerate(characters)]
+    postings = PhraseIndex.build(documents(spark, rows)).postings
+    expected = [(key, *each) for key, text in rows for each in enumerate(words_of(text))]
+    assert [(key, at, term.encode()) for key, at, term in rows_of(postings)] == expected
+    assert "regexp_extract_all(translate" not in final_plan(postings)
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), items_of(spark, [(1, "a")])).collect() == []
     untouched = find_contamination(documents(spark, [(1, "a b")]), items_of(spark, []))

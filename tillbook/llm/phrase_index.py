@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.llm.corpus import lower_ascii
 from tillbook.sources.scratch import materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The ranges are tried in turn, so the commonest come first.
+_WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 # Query terms are broadcast up to this estimated size. Beyond it they are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 # The filter on candidate documents has this many 64-bit cells, whatever the size of the corpus.
@@ -20,7 +21,7 @@ _FILTER_CELLS = 1 << 21
 
 def index_words(text: Column | str) -> Column:
     """Runs of ASCII letters, digits and non-ASCII characters, A-Z lower-cased; none for null."""
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    return F.transform(_written_words(text), _as_term)
 
 
 @dataclass(frozen=True)
@@ -35,13 +36,14 @@ class PhraseIndex:
 
         The index is partitioned by document: each task writes the posting lists of the documents
         that it read. So building needs no shuffle, and the list of the commonest word is spread
-        over all files. Sorting by a term's hash groups its postings with a radix sort.
+        over all files. Sorting by 32 bits of a term's hash groups its postings with a radix sort.
         """
-        words = F.posexplode_outer(index_words("text")).alias("position", "term")
+        words = F.posexplode_outer(_written_words("text")).alias("position", "term")
         postings = (
             texts.select("doc_id", words)
             .where(F.col("term").isNotNull())
-            .sortWithinPartitions(F.xxhash64("term"))
+            .withColumn("term", _as_term(F.col("term")))
+            .sortWithinPartitions(F.shiftrightunsigned(F.xxhash64("term"), 32))
         )
         if path is None:
             return cls(materialize(postings, "postings"))
@@ -88,6 +90,16 @@ class PhraseIndex:
         return _complete(_intersect(survivors.join(side(terms), "phrase_id"), remaining, slop))
 
 
+def _written_words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+
+
+def _as_term(word: Column) -> Column:
+    """Lower-case A to Z. For an ASCII word ``lower`` does that without a lookup per character."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(lower_ascii(word))
+
+
 def _intersect(expected: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The postings within ``slop`` of where a term is ``expected`` from its phrase's start.
 
