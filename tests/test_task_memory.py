@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.support import rows_of
-from tillbook.operators import skew, summaries
+from tests.support import may, rows_of
+from tillbook.operators import skew, statements, summaries
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +42,23 @@ def test_control_totals_keep_a_bounded_number_of_users_in_a_task(spark, copies):
         ("odd", 6_000, 6_000, 600),
     ]
     assert most_groups_in_a_task(result) <= 500
+
+
+@pytest.mark.parametrize("copies", [0, 6_000], ids=["even", "a crowded wallet"])
+def test_flow_totals_keep_a_bounded_number_of_users_in_a_task(spark, copies):
+    feed = spark.range(12_000 + copies, numPartitions=2).selectExpr(
+        "if(id < 12000, id % 9000, 1) AS user_id",
+        "DATE '2025-05-02' AS event_date",
+        "'app' AS source_system",
+        "if(id < 6000 OR id >= 12000, 'DEPOSIT', NULL) AS transaction_type",
+        "if(id < 6000 OR id >= 12000, 0.1d, -0.2d) AS amount",
+    )
+    result, money_in = statements.flow_totals(feed), 600 + copies / 10
+    assert rows_of(result.collect()) == [
+        (0, None, None, None, 12_000 + copies, 9_000, money_in, -1_200),
+        (1, may(1), None, None, 12_000 + copies, 9_000, money_in, -1_200),
+        (2, may(1), "app", None, 12_000 + copies, 9_000, money_in, -1_200),
+        (3, may(1), "app", None, 6_000, 6_000, 0, -1_200),
+        (3, may(1), "app", "DEPOSIT", 6_000 + copies, 6_000, money_in, 0),
+    ]
+    assert most_groups_in_a_task(result) <= 500

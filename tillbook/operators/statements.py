@@ -17,6 +17,7 @@ from tillbook.operators.history import (
     with_previous_movement,
 )
 from tillbook.operators.interest import above_minimum, with_payout
+from tillbook.operators.skew import per_user
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
 _FLOWS = ("money_in", "money_out")
@@ -143,19 +144,27 @@ def deposit_ages(feed: DataFrame) -> DataFrame:
     )
 
 
-def flow_totals(feed: DataFrame) -> DataFrame:
-    """Rows, users and money by month, source system and type (``level`` 3), with subtotals."""
+def flow_totals(feed: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Rows, users and money by month, source system and type (``level`` 3), with subtotals.
+
+    ``sized_by`` is as in ``skew.split_crowded``.
+    """
     groups = ["month", "source_system", "transaction_type"]
     # Summed per user first, so that the rollup multiplies those sums rather than the feed.
-    per_user = (
-        feed.withColumn("month", F.trunc("event_date", "month"))
-        .groupBy(*groups, "user_id")
-        .agg(F.count("*").alias("rows"), *_sum_flows())
-    )
-    totals = per_user.rollup(*groups).agg(
-        (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
+    monthly = feed.withColumn("month", F.trunc("event_date", "month"))
+    sums = per_user(monthly, groups, F.count("*").alias("rows"), *_sum_flows(), sized_by=sized_by)
+    # At each level a user counts at their first row of a group, so no set of users is kept.
+    in_order, firsts = Window.partitionBy("user_id").orderBy(*groups), {}
+    for depth in range(len(groups) + 1):
+        group = F.struct("user_id", *groups[:depth])
+        is_first = ~group.eqNullSafe(F.lag(group).over(in_order))
+        firsts[f"first_{depth}"] = F.when(is_first, F.col("user_id"))
+    level = len(groups) - F.bit_count(F.grouping_id())
+    marked = sums.withColumns(firsts)
+    totals = marked.rollup(*groups).agg(
+        level.alias("level"),
         F.sum("rows").alias("row_count"),
-        F.count_distinct("user_id").alias("user_count"),
+        F.array(*map(F.count, firsts))[level].alias("user_count"),
         *(Money.col(flow).sum().double().alias(flow) for flow in _FLOWS),
     )
     return totals.select("level", *groups, "row_count", "user_count", *_FLOWS)
