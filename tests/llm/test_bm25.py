@@ -1,6 +1,8 @@
 """The index sheds documents that are done with, and no find depends on how it is cut."""
 
 import os
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,14 @@ def stored_ids(index):
     return sorted(key for doc_ids, *_ in bm25._unpacked(batches) for key in doc_ids.tolist())
 
 
+def with_peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_later_searches_of_packing_do_not_read_the_packed_documents(spark, monkeypatch):
     read, search = [], bm25.Bm25Index.search
 
@@ -81,3 +91,36 @@ def test_regrouping_keeps_every_posting_and_sets_languages_apart():
     assert postings(small) == expected and postings(large) == expected and len(large) == 1
     assert max(own.size() for own in small) <= 20_000
     assert sum(len(own.doc_ids) for own in small if len(set(own.doc_ids % 3)) == 1) > 380
+
+
+def test_a_search_never_holds_the_scores_of_all_queries_for_a_whole_shard():
+    chance, ids, terms = np.random.default_rng(0), np.arange(4_000), np.arange(400, dtype=np.uint64)
+    shares = np.linspace(0.4, 0.01, len(terms))
+    has, asks = (chance.random((rows, len(terms))) < shares for rows in (len(ids), 1_024))
+    ones, rarity = np.ones(has.sum(), np.uint8), chance.integers(1, 99, len(terms)).astype(float)
+    shard = bm25._Shard(ids, np.full(len(ids), 80), terms, has.sum(0), has.T.nonzero()[1], ones)
+    weighting = bm25._Weighting(1.2, 0.75, mean_words=80, unit=1.0, candidate_bits=12)
+    queries = asks.nonzero()[1], np.cumsum([0, *asks.sum(1)])
+    search = bm25._Search(terms, rarity, *queries, ids, weighting)
+
+    best, peak = with_peak_bytes(bm25._best_keys, [shard], search, 20)
+    keys = ((asks * rarity) @ has.T).astype(np.int64) << 12 | ids[::-1]
+    assert np.array_equal(np.sort(best), np.sort(keys)[:, -20:])
+    assert peak < keys.nbytes
+
+
+def test_the_words_of_a_large_shard_do_not_add_up_in_memory():
+    text = prose("long", 5_000)
+    bag = Counter(text.split())
+
+    def peak_bytes(shard_bytes):
+        copies = shard_bytes // len(text)
+        batch = pa.record_batch({"doc_id": np.arange(copies), "text": [text] * copies})
+        row, peak = with_peak_bytes(bm25._index_shard, batch, word_counts, 34)
+        shard = bm25._Shard._make(*bm25._unpacked([row]))
+        assert shard.doc_ids.tolist() == list(range(copies))
+        assert np.bincount(shard.documents, shard.counts).tolist() == [5_000] * copies
+        assert row["frequencies"].flatten().field("documents").to_pylist() == [copies] * len(bag)
+        return peak
+
+    assert peak_bytes(8 << 20) < 2 * peak_bytes(2 << 20)

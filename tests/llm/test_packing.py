@@ -5,6 +5,7 @@ import string
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,14 @@ def test_the_encoder_shortcuts_change_no_id():
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [e.ids for e in plain]
 
 
+@pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_tokens_are_counted_as_they_are_encoded(name):
+    texts = ["", prose("counted", 200, "bb"), " \t\n", "It's 12.5, WORD! a<|endoftext|>b 漢字", ""]
+    encoder, column = TokenEncoder(Path(tokenizer_path(name)).read_text("utf-8")), pa.array(texts)
+    counts = encoder.count(column, Words.between_spaces(column)) + 1
+    assert counts.tolist() == list(map(len, plain_ids(enumerate(texts), name).values()))
+
+
 def test_case_and_closing_punctuation_change_no_id():
     chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path())
     stems = ["", "Word", "WORD", "it's", "<|endoftext", *(f"a{chr(code)}" for code in range(0x180))]
