ledger_safe_overwrite: parse and sum the feed once for all writes

Symptom: Every table write, failed attempt and retry parsed the raw feed again, and most of them rebuilt the daily balances too.
Evidence: On 4.1 million feed rows the query made ten full feed scans and built the balances six times; parsing times and amounts was the largest cost.
Fix: computed_once keeps the four needed feed columns on executor disk and shares them and the flagged days among both tables, the kept state and retries. It also stops Spark from skipping cached batches, which could drop the payout of a NaN balance.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2663 -> 1833 s, shuffle 9.75 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 7.94 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 11693 -> 7747 s, shuffle 59.99 -> 45.07 GB, spill 2.82 -> 2.82 GB, read 50.05 -> 45.64 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2532 -> 1766 s, shuffle 8.78 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 7.89 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
@@ -17,10 +17,11 @@ from tillbook.jobs.steps import step
 from tillbook.operators.history import FLAGGED_COLUMNS, HISTORY_COLUMNS, flagged_days
 from tillbook.operators.interest import payouts
 from tillbook.operators.transactions import transactions_to_store
+from tillbook.session import preferring
 from tillbook.sources.database import Database
 from tillbook.sources.feed import read_feed
 from tillbook.sources.rates import load_rates
-from tillbook.sources.scratch import cached
+from tillbook.sources.scratch import cached, cached_on_disk, is_cached
 from tillbook.sources.tables import Table
 from tillbook.terms import STANDARD_TERMS, InterestTerms
 
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 
 HISTORY = "wallet_history"
 TRANSACTIONS = "transactions"
+_STATE = "state"
 
 
 class Ledger:
@@ -102,6 +104,25 @@ def run_of(table: Table) -> str | None:
     return table.read_stamp().get("run_id")
 
 
+@contextmanager
+def computed_once(
+    feed: DataFrame, for_state: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Keep what a ledger needs of a clean ``feed``, and its flagged days, and yield both.
+
+    Spark finds kept rows by their plan, so all writes from the same files, and their retries,
+    share them until the outermost block ends. ``for_state`` keeps the exact daily sums as well.
+    """
+    feed, days = _with_days(feed)
+    # Spark skips cached batches by their highest number, and would miss a NaN balance in them.
+    skipping = "spark.sql.inMemoryColumnarStorage.partitionPruning"
+    with preferring(feed.sparkSession, skipping, "false"), ExitStack() as kept:
+        if not is_cached(feed):
+            kept.enter_context(cached_on_disk(feed))
+            kept.enter_context(cached_on_disk(flagged_days(feed)) if for_state else cached(days))
+        yield feed, days
+
+
 def write_history(table: Table, days: DataFrame) -> dict:
     """Overwrite the history with flagged ``days``. Returns ``row_count`` and ``user_count``."""
     with step(f"write {HISTORY}"):
@@ -124,7 +145,8 @@ def write_transactions(table: Table, transactions: DataFrame) -> dict:
 def store_transactions(sources: LedgerSources, table: Table) -> dict:
     """Rebuild the transactions table alone. Returns the figures of :func:`write_transactions`."""
     feed, rates = sources.load(table.spark)
-    paid = payouts(flagged_days(feed), rates, sources.terms)
+    feed, days = _with_days(feed)
+    paid = payouts(days, rates, sources.terms)
     return write_transactions(table, transactions_to_store(feed, paid))
 
 
@@ -178,11 +200,10 @@ def run_ledger(
         if run_of(table) != report.run_id or table.has_unfinished_overwrite()
     ]
     log.info("run %s has to write: %s", report.run_id, ", ".join(due) or "nothing")
+    if keep_state:
+        due.append(_STATE)
     if due:
         _write_tables(sources, ledger, due, report.run_id)
-    if keep_state:
-        with step("keep state"):
-            ledger.state_of(report.run_id).receive(sources.feed(ledger.spark), "the full run")
     report.written = {name: table.read_stamp()["figures"] for name, table in tables.items()}
     if stop_after is not None:
         log.warning("run %s stops after %s", report.run_id, stop_after)
@@ -192,10 +213,14 @@ def run_ledger(
 
 
 def _write_tables(sources: LedgerSources, ledger: Ledger, due: list[str], run_id: str) -> None:
-    """Write the tables that are ``due``, stamping each with the run as soon as it is complete."""
-    feed, rates = sources.load(ledger.spark)
-    days = flagged_days(feed).select(*FLAGGED_COLUMNS)
-    with cached(days) if len(due) > 1 else nullcontext():
+    """Write what is ``due``, stamping each table with the run as soon as it is complete."""
+    whole_feed, rates = sources.load(ledger.spark)
+    feed, days = _with_days(whole_feed)
+    if len(due) > 1:
+        shared = computed_once(whole_feed, for_state=_STATE in due)
+    else:
+        shared = nullcontext()
+    with shared:
         if HISTORY in due:
             figures = write_history(ledger.history, days)
             ledger.history.stamp({"run_id": run_id, "figures": figures})
@@ -203,3 +228,12 @@ def _write_tables(sources: LedgerSources, ledger: Ledger, due: list[str], run_id
             rows = transactions_to_store(feed, payouts(days, rates, sources.terms))
             figures = write_transactions(ledger.transactions, rows)
             ledger.transactions.stamp({"run_id": run_id, "figures": figures})
+        if _STATE in due:
+            with step("keep state"):
+                ledger.state_of(run_id).receive(feed, "the full run")
+
+
+def _with_days(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns that a ledger needs of a clean ``feed``, and its flagged days."""
+    feed = feed.select("user_id", "event_date", "amount", "transaction_type")
+    return feed, flagged_days(feed).select(*FLAGGED_COLUMNS)
