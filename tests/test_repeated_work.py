@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import Stopped, assert_same_rows, entry, may, stop_after, write_table
 from tillbook.jobs.ledger import (
+    HISTORY,
     Ledger,
     LedgerSources,
     computed_once,
@@ -15,6 +16,7 @@ from tillbook.jobs.ledger import (
 )
 from tillbook.sources.keyed import KeyedTable
 from tillbook.sources.tables import Table
+from tillbook.terms import InterestTerms
 
 # Made up for the test: a repeated row, missing and unreadable values, and an amount that is NaN.
 FEED = [
@@ -114,6 +116,40 @@ def test_a_retry_shares_the_work_of_the_failed_attempt(spark, sources, ledger, r
     assert recomputing_writes == [False] * 4
 
 
+@pytest.mark.parametrize(
+    ("feed", "expected"), [(FEED, ENTRIES + PAYOUTS), ([], [])], ids=["odd rows", "no rows"]
+)
+def test_a_restart_pays_on_its_own_terms_without_summing_again(feed_file, ledger, feed, expected):
+    paths, steps, overwrite = [write_table(feed_file, feed)], set(), ledger.transactions.overwrite
+
+    def watched(rows, **measures):
+        steps.update(steps_to_compute(rows))
+        return overwrite(rows, **measures)
+
+    strict = LedgerSources(paths, terms=InterestTerms(minimum_balance=1000))
+    run_ledger(strict, ledger, run_id="stopped", stop_after=HISTORY)
+    with mock.patch.object(ledger.transactions, "overwrite", watched):
+        run_ledger(LedgerSources(paths), ledger, run_id="stopped")
+    assert_same_rows(ledger.transactions.read(), expected)
+    assert steps and not steps & {"Aggregate", "Window"}
+
+
+def test_a_restart_sums_again_if_the_feed_has_gained_a_file(feed_file, ledger):
+    sources = LedgerSources([str(feed_file)])
+    write_table(feed_file / "first.parquet", FEED[1:])
+    run_ledger(sources, ledger, run_id="stopped", stop_after=HISTORY)
+    write_table(feed_file / "late.parquet", FEED[:1])
+    run_ledger(sources, ledger, run_id="stopped")
+    assert_same_rows(ledger.transactions.read(), ENTRIES + PAYOUTS)
+
+
+def test_a_restart_sums_again_if_the_stored_days_are_gone(sources, ledger):
+    run_ledger(sources, ledger, run_id="stopped", stop_after=HISTORY)
+    ledger.history.stamp(ledger.history.read_stamp() | {"unmoved": "state/expired"})
+    run_ledger(sources, ledger, run_id="stopped")
+    assert_same_rows(ledger.transactions.read(), ENTRIES + PAYOUTS)
+
+
 def test_a_balance_of_nan_pays_although_no_other_is_above_the_minimum(feed_file, ledger):
     run_ledger(LedgerSources([write_table(feed_file, [entry(2, 1, "NaN")])]), ledger)
     assert_same_rows(ledger.transactions.read(), [NOT_A_NUMBER] * 2)
