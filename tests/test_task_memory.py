@@ -1,6 +1,7 @@
 """Totals whose tasks must not grow with the input, under a tiny limit on a task's rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import may, rows_of
 from tillbook.operators import skew, statements, summaries
@@ -62,3 +63,28 @@ def test_flow_totals_keep_a_bounded_number_of_users_in_a_task(spark, copies):
         (3, may(1), "app", "DEPOSIT", 6_000 + copies, 6_000, money_in, 0),
     ]
     assert most_groups_in_a_task(result) <= 500
+
+
+def test_control_totals_size_their_tasks_in_one_pass(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        passed.add(1)
+        return True
+
+    rows = spark.range(100, numPartitions=1).selectExpr("id AS user_id", "0.5d AS amount")
+    result = summaries.totals(rows, "amount", sized_by=rows.where(counted("user_id")))
+    assert rows_of(result) == [(100, 100, 50)]
+    assert passed.value == 100
+
+
+@pytest.mark.parametrize(
+    ("size", "user", "users"),
+    [(0, "id", 0), (4, "if(id < 0, id, NULL)", 0), (1_800, "id % 3", 3)],
+    ids=["no rows", "no users", "more crowded wallets than are listed"],
+)
+def test_control_totals_of_odd_tables(spark, monkeypatch, size, user, users):
+    monkeypatch.setattr(skew, "LISTED_GROUPS", 1)
+    rows = spark.range(size).selectExpr(f"{user} AS user_id", "0.5d AS amount")
+    assert rows_of(summaries.totals(rows, "amount")) == [(size, users, size / 2)]

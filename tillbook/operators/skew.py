transactions_backfill: size the control totals in one scan

Symptom: Totalling a stored table read it three times.
Evidence: One scan counted the rows, a second looked for crowded wallets, and the third summed them.
Fix: One aggregation now gives both the row count and the crowded wallets, with the same task sizes as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1340 -> 1188 s, shuffle 4.80 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 4.12 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5745 -> 4192 s, shuffle 29.77 -> 25.69 GB, spill 0.00 -> 0.00 GB, read 22.60 -> 23.95 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1333 -> 1167 s, shuffle 4.32 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 3.94 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -72,20 +72,34 @@ def salted_join(
     return spread.join(copies.hint("merge"), [*keys, LANE], how).drop(LANE)
 
 
+def size_and_crowded(rows: DataFrame, limit: int) -> tuple[int, list]:
+    """From one scan: the number of ``rows``, and the largest wallets with over ``limit`` rows."""
+    sizes = rows.groupBy("user_id").agg(F.count("*").alias("rows"))
+    crowded = F.when(F.isnotnull("user_id") & (F.col("rows") > limit), F.struct("rows", "user_id"))
+    largest = F.slice(F.sort_array(F.collect_list(crowded), asc=False), 1, LISTED_GROUPS)
+    size, wallets = sizes.agg(F.sum("rows"), largest).first()
+    return size or 0, [wallet.user_id for wallet in wallets]
+
+
 def split_crowded(
-    feed: DataFrame, limit: int | None = None, sized_by: DataFrame | None = None
+    feed: DataFrame,
+    limit: int | None = None,
+    sized_by: DataFrame | None = None,
+    listed: list | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary wallets, and those of wallets with over ``limit`` rows (None if none).
 
     By default the limit follows ``CROWDED_ROWS``. ``sized_by`` may give any superset of the feed's
     rows to count instead. The raw feed is the natural one, since counting it parses nothing.
+    ``listed`` spares that count: the wallets that :func:`size_and_crowded` found for ``limit``.
     """
     counted = feed if sized_by is None else sized_by
     if limit is None:
         fewest, most = CROWDED_ROWS
         limit = min(max(counted.count() // shuffle_tasks(feed), fewest), most)
     too_large = group_sizes(counted, "user_id").where(F.col("rows") > limit)
-    listed = [row.user_id for row in too_large.orderBy(F.desc("rows")).take(LISTED_GROUPS)]
+    if listed is None:
+        listed = [row.user_id for row in too_large.orderBy(F.desc("rows")).take(LISTED_GROUPS)]
     if not listed:
         return feed, None
     is_listed = F.col("user_id").isin(listed)
@@ -105,9 +119,9 @@ def per_user(
     rows are first dealt to as many tasks as their number needs, and only those of crowded wallets
     are summed where they lie. ``sized_by`` is as in :func:`split_crowded`.
     """
-    size = (rows if sized_by is None else sized_by).count()
+    size, listed = size_and_crowded(rows if sized_by is None else sized_by, TASK_ROWS)
     tasks = max(size // TASK_ROWS + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    ordinary, crowded = split_crowded(rows, TASK_ROWS, sized_by)
+    ordinary, crowded = split_crowded(rows, TASK_ROWS, sized_by, listed)
 
     def summed(part: DataFrame) -> DataFrame:
         return part.groupBy(*dict.fromkeys([*groups, "user_id"])).agg(*aggregates)
